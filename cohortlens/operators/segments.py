@@ -50,15 +50,16 @@ class SegmentModel:
         return spark.createDataFrame(rows, schema)
 
 
-def latest_model(prototypes: DataFrame, items: list[str], cats: list[str], model_id: str | None = None) -> SegmentModel:
-    """The saved model with the latest ``saved_at`` (or the one named), read into a K-row model.
+def latest_model(prototypes: DataFrame, items: list[str], cats: list[str], model_id: str | None = None,
+                 earliest: bool = False) -> SegmentModel:
+    """The saved model with the latest ``saved_at`` (the earliest, or the one named), as a K-row model.
 
     Only the chosen model's rows reach the driver: the filter runs in Spark and
     the result is one row per segment.
     """
     df = prototypes
     if model_id is None:
-        latest = df.agg(F.max("saved_at")).first()[0]
+        latest = df.agg(F.min("saved_at") if earliest else F.max("saved_at")).first()[0]
         df = df.filter(F.col("saved_at") == F.lit(latest))
     else:
         df = df.filter(F.col("model_id") == model_id)
