@@ -41,10 +41,20 @@ def audit_summary(log: DataFrame) -> DataFrame:
         "first_at", "last_at", "phases")
 
 
+# Detail keys the pipeline writes, in the order their columns are exported.
+DETAIL_KEYS = ["rows_in", "rows_out", "threshold", "decision", "reviewer", "note", "k", "metric"]
+
+
 def audit_wide(log: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """One ``detail_<key>`` column per details key; keys found from the data when not given."""
+    """One ``detail_<key>`` column per details key.
+
+    Keys are found from the data when not given (a distinct set of map keys,
+    small whatever the log size): the standard keys first in their usual order,
+    any others after them alphabetically.
+    """
     log = log.dropDuplicates(["entry_id"])
     if keys is None:
-        keys = sorted(r[0] for r in log.select(F.explode(F.map_keys("details"))).distinct().collect())
+        found = {r[0] for r in log.select(F.explode(F.map_keys("details"))).distinct().collect()}
+        keys = [k for k in DETAIL_KEYS if k in found] + sorted(found - set(DETAIL_KEYS))
     base = ["entry_id", "logged_at", "run_id", "phase", "agent", "action"]
     return log.select(*base, *[F.col("details").getItem(k).alias(f"detail_{k}") for k in keys])
