@@ -145,3 +145,40 @@ def segment_passages(spark: SparkSession, data_dir: str, per_segment: int = 6, b
     return ordered.select("construct_id", F.col("_pos").cast("int").alias("position"), "chunk_id",
                           F.col("_h.query_id").alias("query_id"), F.col("_h.score").alias("score"),
                           (F.col("_best") <= best).alias("for_persona"))
+
+
+def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON recovered from each raw text-model reply, its type, and whether parsing failed."""
+    from cohortlens.operators.replies import parse_replies
+    r = read_table(spark, data_dir, "model_replies").select("reply_id", "kind", parse_replies(F.col("raw_text")).alias("_p"))
+    return r.select("reply_id", "kind", F.col("_p.parsed").alias("parsed"), F.col("_p.value_type").alias("value_type"),
+                    F.col("_p.parsed").isNull().alias("parse_error"))
+
+
+def persona_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evidence row per segment: size, ranked high and low items, modal levels, grade and outlier share."""
+    from cohortlens.plans.validation import segment_scorecard
+    prof = segment_profiles(spark, data_dir)
+    card = segment_scorecard(spark, data_dir).select("segment", "grade", "outlier_pct")
+    pairs = F.array(*[F.struct(F.col(c).alias("z"), F.lit(i).alias("pos"), F.lit(c).alias("item"))
+                      for i, c in enumerate(ITEMS)])
+    highs = F.transform(F.array_sort(F.filter(pairs, lambda e: e["z"] > HIGH),
+                                     lambda a, b: F.when(a["z"] > b["z"], -1).when(a["z"] < b["z"], 1)
+                                     .otherwise(a["pos"] - b["pos"])), lambda e: e["item"])
+    lows = F.transform(F.array_sort(F.filter(pairs, lambda e: e["z"] < LOW),
+                                    lambda a, b: F.when(a["z"] < b["z"], -1).when(a["z"] > b["z"], 1)
+                                    .otherwise(a["pos"] - b["pos"])), lambda e: e["item"])
+    modes = F.map_from_arrays(F.array(*[F.lit(c) for c in CATS]), F.array(*[F.col(c) for c in CATS]))
+    out = prof.select("segment", "n", "pct", highs.alias("high_items"), lows.alias("low_items"), modes.alias("modes"))
+    return out.join(card, "segment", "left")
+
+
+def exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three non-outlying respondents nearest their segment's mean z vector."""
+    from cohortlens.plans.alignment import ZCOLS, baseline_assigned
+    from cohortlens.operators import validation as V
+    df = baseline_assigned(spark, data_dir)
+    out = V.flag_outliers(V.centroid_distance(df, "segment", ITEMS), "distance", 0.90, 9).select("response_id", "outlier")
+    zd = V.centroid_distance(df, "segment", ZCOLS, "zdist").join(out, "response_id")
+    top = RT.top_k(zd.filter(~F.col("outlier")), "segment", [F.col("zdist"), F.col("response_id")], 3)
+    return top.select("segment", F.col("rank").cast("int").alias("rank"), "response_id", F.col("zdist").alias("distance"))
