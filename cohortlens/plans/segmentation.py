@@ -104,3 +104,30 @@ def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     dmap = F.when(~empty, F.map_from_arrays(F.array(*[F.lit(c) for c in ITEMS]), F.array(*[dirs[c] for c in ITEMS])))
     return j.select("segment", label.alias("label"), n_high.cast("int").alias("n_high"),
                     n_low.cast("int").alias("n_low"), dmap.alias("directions"))
+
+
+def project_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates of each baseline respondent on the first two principal components of the z-scores."""
+    import numpy as np
+    from cohortlens.operators.prepare import apply_scaler, fit_scaler
+    scope = baseline_scope(spark, data_dir)
+    z = apply_scaler(scope, fit_scaler(scope, ITEMS, 0), "z_", "zero")
+    # One aggregate of the p x p covariance; the eigen-decomposition runs on those few numbers.
+    pairs = [(i, j) for i in range(len(ZCOLS)) for j in range(i, len(ZCOLS))]
+    r = z.agg(*[F.covar_samp(ZCOLS[i], ZCOLS[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
+    cov = np.zeros((len(ZCOLS), len(ZCOLS)))
+    for i, j in pairs:
+        cov[i, j] = cov[j, i] = r[f"c{i}_{j}"] or 0.0
+    vals, vecs = np.linalg.eigh(cov)
+    order = np.argsort(vals)[::-1]
+    comps = []
+    for idx in order[:2]:
+        v = vecs[:, idx]
+        if v[np.argmax(np.abs(v))] < 0:
+            v = -v
+        comps.append(v)
+    total = float(vals.sum())
+    pcs = [sum(F.col(c) * F.lit(float(w)) for c, w in zip(ZCOLS, v)) for v in comps]
+    return z.select("response_id", pcs[0].alias("pc1"), pcs[1].alias("pc2"),
+                    F.lit(float(vals[order[0]]) / total).alias("explained_1"),
+                    F.lit(float(vals[order[1]]) / total).alias("explained_2"))
