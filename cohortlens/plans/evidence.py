@@ -182,3 +182,33 @@ def exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
     zd = V.centroid_distance(df, "segment", ZCOLS, "zdist").join(out, "response_id")
     top = RT.top_k(zd.filter(~F.col("outlier")), "segment", [F.col("zdist"), F.col("response_id")], 3)
     return top.select("segment", F.col("rank").cast("int").alias("rank"), "response_id", F.col("zdist").alias("distance"))
+
+
+def evidence_prompts(spark: SparkSession, data_dir: str, max_passage_chars: int = 2000) -> DataFrame:
+    """One evidence text per segment: item z-values with direction, modal levels and grounded passages.
+
+    Passages are the rank-1 chunks of the constructs whose primary item is
+    clearly high or low in the segment, joined in construct order and capped
+    at ``max_passage_chars`` characters.
+    """
+    prof = segment_profiles(spark, data_dir)
+    item_lines = F.concat_ws("\n", *[F.format_string(f"{c}=%.3f (%s)", F.col(c),
+                                                     F.when(F.col(c) > HIGH, "high").when(F.col(c) < LOW, "low")
+                                                     .otherwise("moderate")) for c in ITEMS])
+    mode_lines = F.concat_ws("\n", *[F.concat(F.lit(f"{c}: "), F.coalesce(F.col(c), F.lit("unknown"))) for c in CATS])
+    base = prof.select("segment", "n", "pct", *ITEMS, item_lines.alias("_items"), mode_lines.alias("_modes"))
+    long = prof.select("segment", *ITEMS).unpivot(["segment"], ITEMS, "item", "z").filter(
+        (F.col("z") > HIGH) | (F.col("z") < LOW))
+    cb = read_table(spark, data_dir, "codebook").filter(F.col("is_primary")).select("construct_id", "item").distinct()
+    top = ground_constructs(spark, data_dir).filter(F.col("rank") == 1).select("construct_id", "chunk_id")
+    chunks = document_chunks(spark, data_dir).select("chunk_id", "text")
+    passages = long.join(F.broadcast(cb), "item").join(top, "construct_id").join(chunks, "chunk_id")
+    joined = passages.groupBy("segment").agg(F.array_join(
+        F.transform(F.sort_array(F.collect_list(F.struct("construct_id", "text"))), lambda e: e["text"]),
+        "\n---\n").alias("_passages"))
+    out = base.join(joined, "segment", "left")
+    text = F.concat(F.lit("Segment "), F.col("segment").cast("string"), F.lit(" ("), F.col("n").cast("string"),
+                    F.lit(" respondents, "), F.format_number("pct", 1), F.lit("%)\nItems (z):\n"), F.col("_items"),
+                    F.lit("\nTypical respondent:\n"), F.col("_modes"), F.lit("\nPolicy passages:\n"),
+                    F.coalesce(F.substring("_passages", 1, max_passage_chars), F.lit("(none)")))
+    return out.select("segment", text.alias("prompt"))
