@@ -84,3 +84,52 @@ def flatten_personas(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per parsed persona reply: identity, item values and directions, modes, mismatches."""
     p = parse_model_replies(spark, data_dir).filter((F.col("kind") == "persona") & (F.col("value_type") == "object"))
     return p.select("reply_id", *PE.flatten_persona(F.col("parsed"), ITEMS, PERSONA_MODES))
+
+
+def theme_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comment codes pooled over segments: total mentions (support) and number of segments (sources)."""
+    from cohortlens.plans.personas import comment_themes as _themes
+    t = _themes(spark, data_dir)
+    return t.groupBy(F.col("code").alias("theme")).agg(F.sum("mentions").alias("support"),
+                                                       F.count(F.lit(1)).alias("sources"))
+
+
+def classify_themes(spark: SparkSession, data_dir: str, variant_min: float = 0.80, min_support: int = 10,
+                    min_sources: int = 2) -> DataFrame:
+    """Each candidate theme as a VARIANT of a codebook construct, a NEW theme or NOISE, with class counts.
+
+    Similarity is the tf-idf cosine between the theme's terms and each
+    construct's name and definition, with idf over the constructs.
+    """
+    cands = theme_candidates(spark, data_dir)
+    cb = read_table(spark, data_dir, "codebook").groupBy("construct_id").agg(
+        F.concat(F.first("construct_name"), F.lit(" "), F.first("definition")).alias("text"))
+    vocab = RT.build_vocabulary(cb.withColumnRenamed("construct_id", "chunk_id"), 5000)
+    idx = RT.build_index(cb.withColumnRenamed("construct_id", "chunk_id"), vocab)
+    hits = RT.search_sparse(idx, cands.withColumnRenamed("theme", "query_id"), vocab, 1, "query_id", "query_id")
+    best = hits.select(F.col("query_id").alias("theme"), F.col("chunk_id").alias("construct_id"),
+                       F.col("score").alias("similarity"))
+    j = cands.join(best, "theme", "left")
+    sim = F.coalesce(F.col("similarity"), F.lit(0.0))
+    cls = (F.when(sim > variant_min, "VARIANT")
+           .when((F.col("support") < min_support) | (F.col("sources") < min_sources), "NOISE").otherwise("NEW"))
+    out = j.select("theme", "support", "sources", F.when(sim > variant_min, F.col("construct_id")).alias("construct_id"),
+                   sim.alias("similarity"), cls.alias("class"))
+    out = out.withColumn("theme_id", F.when(F.col("class") == "NEW",
+                                            F.concat(F.lit("EMR-"), F.upper(F.substring("theme", 1, 3)))))
+    return out.withColumn("class_count", F.count(F.lit(1)).over(Window.partitionBy("class")))
+
+
+def sentiment_gaps(passages: DataFrame, scores: DataFrame, high: float = 0.6, low: float = 0.4,
+                   low_mean: float = 2.5, high_mean: float = 3.5) -> DataFrame:
+    """Constructs whose policy passages sound positive while the segment scores low, or the reverse.
+
+    ``passages`` holds (construct_id, sentiment in [0, 1]); ``scores`` holds
+    (segment, construct_id, mean) with the raw mean of the construct's primary item.
+    """
+    pol = passages.groupBy("construct_id").agg(F.avg("sentiment").alias("policy_sentiment"),
+                                               F.count(F.lit(1)).alias("n_passages"))
+    j = scores.join(F.broadcast(pol), "construct_id")
+    gap = (F.when((F.col("policy_sentiment") > high) & (F.col("mean") < low_mean), "POSITIVE_POLICY_LOW_EXPERIENCE")
+           .when((F.col("policy_sentiment") < low) & (F.col("mean") > high_mean), "NEGATIVE_POLICY_HIGH_EXPERIENCE"))
+    return j.select("segment", "construct_id", "mean", "policy_sentiment", "n_passages", gap.alias("gap"))
