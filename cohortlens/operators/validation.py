@@ -171,7 +171,8 @@ def gower_silhouette(df: DataFrame, label: str, zcols: list[str], cats: list[str
     out = base
     for i, c in enumerate([*zcols, *cats]):
         numeric = c in zcols
-        per = _numeric_totals(df, label, c, ranges[c]) if numeric else _categorical_totals(df, label, c)
+        per = (_numeric_totals(df, label, c, ranges[c], segments) if numeric
+               else _categorical_totals(df, label, c, segments))
         arr = per.groupBy("v").agg(F.map_from_entries(F.collect_list(F.struct(label, "_t"))).alias("_m"))
         arr = arr.select(F.col("v").alias(c), F.transform(seg_arr, lambda s: F.coalesce(F.col("_m")[s], F.lit(0.0)))
                          .alias(f"_t{i}"))
@@ -195,7 +196,7 @@ def gower_silhouette(df: DataFrame, label: str, zcols: list[str], cats: list[str
     return out.withColumn("s", s).drop("_own")
 
 
-def _numeric_totals(df: DataFrame, label: str, col: str, rng: float) -> DataFrame:
+def _numeric_totals(df: DataFrame, label: str, col: str, rng: float, seg_list: list[int]) -> DataFrame:
     """(v, label, _t): sum over the segment's members of |v - x| / range, for each value v of ``col``.
 
     Uses prefix counts and sums over the sorted distinct values of each segment,
@@ -204,7 +205,6 @@ def _numeric_totals(df: DataFrame, label: str, col: str, rng: float) -> DataFram
     h = df.groupBy(F.col(col).alias("_x"), label).agg(F.count(F.lit(1)).alias("_n"))
     vals = df.select(F.col(col).alias("v")).distinct()
     tot = h.groupBy(label).agg(F.sum("_n").alias("_tn"), F.sum(F.col("_n") * F.col("_x")).alias("_ts"))
-    seg_list = [r[0] for r in tot.select(label).collect()]
     # Union the members' values (with counts) and the query values (count 0) per segment.
     q = vals.withColumn(label, F.explode(F.array(*[F.lit(s) for s in seg_list]))).select(
         F.col("v").alias("_x"), label, F.lit(0).cast("bigint").alias("_n"), F.lit(1).alias("_q"))
@@ -221,12 +221,11 @@ def _numeric_totals(df: DataFrame, label: str, col: str, rng: float) -> DataFram
     return u.select(F.col("_x").alias("v"), label, t.cast("double").alias("_t"))
 
 
-def _categorical_totals(df: DataFrame, label: str, col: str) -> DataFrame:
+def _categorical_totals(df: DataFrame, label: str, col: str, seg_list: list[int]) -> DataFrame:
     """(v, label, _t): members of the segment whose level differs from v, for each level v."""
     h = df.groupBy(R.norm_level(col, None).alias("v"), label).agg(F.count(F.lit(1)).alias("_n"))
     tot = h.groupBy(label).agg(F.sum("_n").alias("_tn"))
     levels = h.select("v").distinct()
-    seg_list = [r[0] for r in tot.select(label).collect()]
     grid = levels.withColumn(label, F.explode(F.array(*[F.lit(s) for s in seg_list])))
     g = grid.join(h, ["v", label], "left").join(F.broadcast(tot), label)
     return g.select("v", label, (F.col("_tn") - F.coalesce(F.col("_n"), F.lit(0))).cast("double").alias("_t"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import retrieval as RT
+from cohortlens.session import stable
 from cohortlens.sources.tables import read_table
 
 # Date against which document staleness is judged.
@@ -13,8 +14,14 @@ AS_OF = "2026-12-31"
 
 
 def document_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chunk table of the policy documents.
+
+    Chunking runs Python over every document and its table feeds the
+    vocabulary, the index and the hit lookups, so it is computed once and
+    kept (checkpointed to the shared folder when the session names one).
+    """
     docs = read_table(spark, data_dir, "policy_docs")
-    return RT.chunk_documents(docs, "doc_id", "body", 500, 100)
+    return stable(RT.chunk_documents(docs, "doc_id", "body", 500, 100))
 
 
 def build_document_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +86,8 @@ def search_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = RT.search_dense(read_table(spark, data_dir, "passage_vectors"), read_table(spark, data_dir, "topic_queries"),
                            3, 0.22)
     return hits.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "doc_id", "source_type", "score")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chunk manifest: chunk id, document, section and a 100-character preview."""
+    return RT.manifest(document_chunks(spark, data_dir), 100)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import rowstats as R
@@ -98,14 +98,52 @@ def two_hurdle_kept(df: DataFrame) -> DataFrame:
 
 
 def unit_item_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Business-unit mean z-score per item on the screened, imputed baseline wave."""
+    """Business-unit mean z-score per item on the screened, imputed baseline wave.
+
+    Everything follows from one histogram of (unit, item, value) counts over the
+    kept rows: the item medians (for imputation), the imputed sums per unit,
+    the wave mean and population SD, and each unit's mean z, which is
+    (unit mean - wave mean) / SD.  The respondent rows are scanned once and
+    only that small histogram is shuffled.
+    """
     base = responses(spark, data_dir).filter(F.col("wave") == 1)
-    kept = two_hurdle_kept(base)
-    imp = Q.impute(kept, ITEMS, [], None).table
-    z = apply_scaler(imp, fit_scaler(imp, ITEMS, 0), "z_", "zero")
-    z = z.withColumn("business_unit", R.norm_level("business_unit"))
-    g = z.groupBy("business_unit").agg(F.count(F.lit(1)).alias("n"),
-                                       *[F.avg(f"z_{c}").alias(f"z_{c}") for c in ITEMS])
-    from pyspark.sql import Window
-    return g.select("business_unit", "n", (100.0 * F.col("n") / F.sum("n").over(Window.partitionBy())).alias("pct"),
-                    *[f"z_{c}" for c in ITEMS])
+    kept = two_hurdle_kept(base).withColumn("business_unit", R.norm_level("business_unit"))
+    hist = (kept.select("business_unit", *[F.col(c).cast("double").alias(c) for c in ITEMS])
+            .unpivot(["business_unit"], ITEMS, "item", "value")
+            .groupBy("business_unit", "item", "value").agg(F.count(F.lit(1)).alias("n")))
+    med = (hist.filter(F.col("value").isNotNull()).groupBy("item", "value").agg(F.sum("n").alias("n"))
+           .groupBy("item").agg(F.percentile("value", F.lit(0.5), F.col("n")).alias("med")))
+    unit = hist.groupBy("business_unit", "item").agg(
+        F.sum("n").alias("nt"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nn"),
+        F.sum(F.coalesce(F.col("value") * F.col("n"), F.lit(0.0))).alias("s1"),
+        F.sum(F.coalesce(F.col("value") * F.col("value") * F.col("n"), F.lit(0.0))).alias("s2"))
+    unit = unit.join(F.broadcast(med), "item", "left")
+    med_c = F.coalesce(F.col("med"), F.lit(0.0))
+    unit = unit.withColumns({"S1": F.col("s1") + F.col("nn") * med_c,
+                             "S2": F.col("s2") + F.col("nn") * med_c * med_c})
+    w = Window.partitionBy("item")
+    total = F.sum("nt").over(w)
+    mean = F.sum("S1").over(w) / total
+    var = F.greatest(F.sum("S2").over(w) / total - mean * mean, F.lit(0.0))
+    unit = unit.withColumns({"_mean": mean, "_sd": F.sqrt(var), "_total": total})
+    z = F.when(F.col("_sd") == 0, F.lit(0.0)).otherwise((F.col("S1") / F.col("nt") - F.col("_mean")) / F.col("_sd"))
+    out = unit.groupBy("business_unit").agg(
+        F.first("nt").alias("n"), F.first("_total").alias("_total"),
+        *[F.max(F.when(F.col("item") == c, z)).alias(f"z_{c}") for c in ITEMS])
+    return out.select("business_unit", F.col("n").cast("bigint").alias("n"),
+                      (100.0 * F.col("n") / F.col("_total")).alias("pct"), *[f"z_{c}" for c in ITEMS])
+
+
+def screening_flag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per wave, how many responses carry 0, 1, 2, ... careless flags (five hurdles)."""
+    df = S.flag_careless(responses(spark, data_dir), SPEC, TH, S.FIVE_HURDLES, "wave")
+    return S.flag_count_histogram(df, "wave").select("wave", F.col("n_flags").cast("int").alias("n_flags"),
+                                                     F.col("count").alias("n"))
+
+
+def clean_wave_governance(spark: SparkSession, data_dir: str, wave: int = 1) -> DataFrame:
+    """Rows in and out, items kept, confidence and PASS / HALT status of cleaning one wave."""
+    return clean_wave_result(spark, data_dir, wave).governance.select(
+        "wave", "rows_in", "rows_out", F.col("items_kept").cast("bigint").alias("items_kept"), "items_total",
+        "confidence", "status")

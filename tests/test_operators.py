@@ -22,7 +22,7 @@ ROWS = [
     (5, 2, 1, 1, 2, "b", "y"), (6, 2, 2, 1, 1, "b", "y"), (7, 2, 1, 2, 1, "a", "y"), (8, 2, 3, 3, 3, "b", "x"),
     (9, 3, 3, 3, 3, "c", "x"),
 ]
-SCHEMA = "id long, seg int, i1 double, i2 double, i3 double, c1 string, c2 string"
+SCHEMA = "id long, seg int, i1 int, i2 int, i3 int, c1 string, c2 string"
 
 
 def _brute_silhouette(dist, labels):
