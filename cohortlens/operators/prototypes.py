@@ -6,7 +6,7 @@ all candidate models at once (several restarts, several K or several gamma
 values): the candidates' centres are broadcast as small arrays, each task
 assigns its rows under every candidate with NumPy on Arrow batches and emits
 only partial sums per candidate and segment (weighted count, cost, z sums,
-level counts, farthest member).  Those few numbers reach the driver, which
+level counts, farthest member).  Those few numbers reach the Spark driver, which
 forms the next centres; nothing is recompiled between iterations.
 """
 

@@ -205,18 +205,27 @@ def tokens(text: Column, stop_words: frozenset[str] = ENGLISH_STOP_WORDS) -> Col
     return F.filter(toks, lambda t: ~t.isin(*stop)) if stop else toks
 
 
-def terms(text: Column, stop_words: frozenset[str] = ENGLISH_STOP_WORDS) -> Column:
-    """Unigrams and adjacent bigrams of the remaining tokens."""
-    toks = tokens(text, stop_words)
+def terms_of_tokens(toks: Column) -> Column:
+    """Unigrams and adjacent bigrams of a token array column (pass a column, not an expression)."""
     bigrams = F.transform(F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0))),
                           lambda t, i: F.concat(F.element_at(toks, i + 1), F.lit(" "), t))
     return F.concat(toks, bigrams)
 
 
+def terms(text: Column, stop_words: frozenset[str] = ENGLISH_STOP_WORDS) -> Column:
+    """Unigrams and adjacent bigrams of the remaining tokens of ``text``.
+
+    Prefer ``chunk_terms``, which tokenises once into a column first; this
+    form re-evaluates the tokens for each bigram.
+    """
+    return terms_of_tokens(tokens(text, stop_words))
+
+
 def chunk_terms(chunks: DataFrame, key: str = "chunk_id", text_col: str = "text",
                 stop_words: frozenset[str] = ENGLISH_STOP_WORDS) -> DataFrame:
     """(key, term, tf): occurrences of each term in each chunk."""
-    ex = chunks.select(key, F.explode(terms(F.col(text_col), stop_words)).alias("term"))
+    toks = chunks.select(key, tokens(F.col(text_col), stop_words).alias("_toks"))
+    ex = toks.select(key, F.explode(terms_of_tokens(F.col("_toks"))).alias("term"))
     return ex.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 

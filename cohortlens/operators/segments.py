@@ -54,7 +54,7 @@ def latest_model(prototypes: DataFrame, items: list[str], cats: list[str], model
                  earliest: bool = False) -> SegmentModel:
     """The saved model with the latest ``saved_at`` (the earliest, or the one named), as a K-row model.
 
-    Only the chosen model's rows reach the driver: the filter runs in Spark and
+    Only the chosen model's rows reach the Spark driver: the filter runs in Spark and
     the result is one row per segment.
     """
     df = prototypes

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions import rowstats as R
+from cohortlens.session import stable
 
 
 def _sum(cols: list[Column]) -> Column:
@@ -71,6 +72,9 @@ def gower_to_point(num: list[tuple[str, Column, float]], cats: list[tuple[str, C
     return _sum(terms) / F.lit(float(len(num) + len(cats)))
 
 
+_NULL_KEY = "\u0000"
+
+
 # --- Euclidean silhouette -----------------------------------------------------------------
 
 def _weighted_vectors(df: DataFrame, label: str, items: list[str]) -> DataFrame:
@@ -155,28 +159,55 @@ def euclidean_silhouette(df: DataFrame, label: str, items: list[str], keys: list
 
 # --- Gower silhouette ----------------------------------------------------------------------
 
-def gower_silhouette(df: DataFrame, label: str, zcols: list[str], cats: list[str], keys: list[str]) -> DataFrame:
+def gower_silhouette(df: DataFrame, label: str, zcols: list[str], cats: list[str], keys: list[str],
+                     max_lookup: int = 200_000) -> DataFrame:
     """Exact silhouette under Gower distance with table-wide z ranges: (keys..., label, a, b, s).
 
     Per feature, the total distance from a value to each segment's members is
     computed from that segment's value counts; a row's total to a segment is
-    the sum of its features' totals.  No pairs of rows are formed.
+    the sum of its features' totals.  No pairs of rows are formed.  When the
+    totals have at most ``max_lookup`` entries (Likert items and levels give a
+    few dozen) they are applied as literal lookups; otherwise by joins.
     """
+    df = stable(df.select(*keys, label, *zcols, *cats))
     sizes = {int(r[0]): int(r[1]) for r in df.groupBy(label).count().collect()}
     segments = sorted(sizes)
     ranges = item_ranges(df, zcols)
     nf = float(len(zcols) + len(cats))
     seg_arr = F.array(*[F.lit(s) for s in segments])
     base = df.select(*keys, label, *zcols, *[R.norm_level(c, None).alias(c) for c in cats])
-    out = base
-    for i, c in enumerate([*zcols, *cats]):
-        numeric = c in zcols
-        per = (_numeric_totals(df, label, c, ranges[c], segments) if numeric
-               else _categorical_totals(df, label, c, segments))
-        arr = per.groupBy("v").agg(F.map_from_entries(F.collect_list(F.struct(label, "_t"))).alias("_m"))
-        arr = arr.select(F.col("v").alias(c), F.transform(seg_arr, lambda s: F.coalesce(F.col("_m")[s], F.lit(0.0)))
-                         .alias(f"_t{i}"))
-        out = out.join(arr, out[c].eqNullSafe(arr[c]), "left").drop(arr[c])
+    feats = [*zcols, *cats]
+    per_feature = [(_numeric_totals(df, label, c, ranges[c], segments) if c in zcols
+                    else _categorical_totals(df, label, c, segments))
+                   .select(F.lit(i).alias("_f"), F.coalesce(F.col("v").cast("string"), F.lit(_NULL_KEY)).alias("_v"),
+                           F.col(label).alias("_seg"), "_t")
+                   for i, c in enumerate(feats)]
+    totals = stable(reduce(lambda x, y: x.unionByName(y), per_feature))
+    # At most max_lookup + 1 rows reach the Spark driver, whatever the data.
+    head = totals.limit(max_lookup + 1).collect()
+    if len(head) <= max_lookup:
+        # Few distinct values per feature: the totals become literal lookups, one projection, no join.
+        table: dict[int, dict[str, list[float]]] = {}
+        pos = {s: j for j, s in enumerate(segments)}
+        for r in head:
+            table.setdefault(r["_f"], {}).setdefault(r["_v"], [0.0] * len(segments))[pos[r["_seg"]]] = float(r["_t"])
+        zero = F.array(*[F.lit(0.0)] * len(segments))
+        cols = {}
+        for i, c in enumerate(feats):
+            entries = []
+            for key, vals in table.get(i, {}).items():
+                entries += [F.lit(key), F.array(*[F.lit(v) for v in vals])]
+            m = F.create_map(*entries) if entries else None
+            key = F.coalesce(F.col(c).cast("string"), F.lit(_NULL_KEY))
+            cols[f"_t{i}"] = F.coalesce(m[key], zero) if m is not None else zero
+        out = base.withColumns(cols)
+    else:
+        out = base
+        for i, c in enumerate(feats):
+            arr = totals.filter(F.col("_f") == i).groupBy("_v").agg(
+                F.map_from_entries(F.collect_list(F.struct("_seg", "_t"))).alias("_m"))
+            arr = arr.select("_v", F.transform(seg_arr, lambda s: F.coalesce(F.col("_m")[s], F.lit(0.0))).alias(f"_t{i}"))
+            out = out.join(arr, F.coalesce(out[c].cast("string"), F.lit(_NULL_KEY)) == arr["_v"], "left").drop("_v")
     tcols = [f"_t{i}" for i in range(len(zcols) + len(cats))]
     totals = F.zip_with(F.col(tcols[0]), F.col(tcols[1]), lambda x, y: x + y)
     out = out.withColumn("_sum", totals)

@@ -143,3 +143,11 @@ def test_score_histogram_puts_maximum_in_last_bin(spark):
     h = {(r["segment"], r["bin"]): r["n"] for r in V.score_histogram(df, "d", "seg", 10).collect()}
     assert h[(1, 10)] == 2 and sum(v for (s, _), v in h.items() if s == 1) == 11
     assert h[(2, 1)] == 2 and all(h[(2, b)] == 0 for b in range(2, 11))
+
+
+def test_gower_silhouette_join_path_agrees_with_lookup_path(spark):
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    small = {r["id"]: r["s"] for r in V.gower_silhouette(df, "seg", ITEMS, CATS, ["id"]).collect()}
+    joined = {r["id"]: r["s"] for r in V.gower_silhouette(df, "seg", ITEMS, CATS, ["id"], max_lookup=2).collect()}
+    assert small.keys() == joined.keys()
+    assert all(small[k] == pytest.approx(joined[k], abs=1e-12) for k in small)
