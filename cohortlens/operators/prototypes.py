@@ -342,6 +342,7 @@ def to_model(c: Candidate, items: list[str], cats: list[str], model_id: str) ->
 def fit_prototypes(df: DataFrame, items: list[str], cats: list[str], k: int, id_col: str, gamma: float | None = None,
                    restarts: int = 10, max_iter: int = 100, model_id: str | None = None) -> PrototypeFit:
     """Fit K prototypes: restart 0 from density seeds, the others from hashed picks; keep the cheapest."""
+    df = stable(df.select(id_col, *items, *cats))
     prof, sc = prepare_profiles(df, items, cats)
     zcols = [f"z_{c}" for c in items]
     g = weighted_gamma(prof, zcols) if gamma is None else gamma

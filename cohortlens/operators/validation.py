@@ -123,7 +123,8 @@ def euclidean_silhouette(df: DataFrame, label: str, items: list[str], keys: list
     on the workers, then the blocks' partial sums are added.  With Likert items
     there is one block.
     """
-    vec = _weighted_vectors(df, label, items)
+    df = stable(df.select(*keys, label, *items))
+    vec = stable(_weighted_vectors(df, label, items))
     sizes = {int(r[0]): int(r[1]) for r in df.groupBy(label).count().collect()}
     segments = sorted(sizes)
     n_vec = vec.count()

@@ -47,8 +47,9 @@ def _norm_value(v):
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None and hasattr(v, "astimezone"):
         import datetime as dt
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if v is pd.NaT:
-        return None
+    import datetime as dt
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 
