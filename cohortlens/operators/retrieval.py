@@ -379,3 +379,19 @@ def corpus_stats(chunks: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _union_all(dfs: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
+
+
+def save_index(chunks: DataFrame, vocab: DataFrame, postings: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write the chunk table, vocabulary, postings and manifest under ``path`` as Parquet tables."""
+    base = path.rstrip("/")
+    chunks.write.mode(mode).parquet(f"{base}/chunks")
+    vocab.write.mode(mode).parquet(f"{base}/vocabulary")
+    postings.write.mode(mode).parquet(f"{base}/postings")
+    manifest(chunks).write.mode(mode).parquet(f"{base}/manifest")
+
+
+def load_index(spark, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(chunks, vocabulary, postings) written by ``save_index``."""
+    base = path.rstrip("/")
+    return (spark.read.parquet(f"{base}/chunks"), spark.read.parquet(f"{base}/vocabulary"),
+            spark.read.parquet(f"{base}/postings"))

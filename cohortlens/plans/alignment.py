@@ -31,7 +31,7 @@ def saved_model(spark: SparkSession, data_dir: str) -> SG.SegmentModel:
 
 def baseline_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wave-1 responses with every item and categorical present."""
-    base = responses(spark, data_dir).filter(F.col("wave") == 1)
+    base = responses(spark, data_dir, 1)
     return SG.complete_rows(base, ITEMS + CATS)
 
 
@@ -50,20 +50,20 @@ def assign_prototypes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_scaler_raw(spark: SparkSession, data_dir: str):
     """Mean and sample SD of each item over all wave-1 values."""
-    base = responses(spark, data_dir).filter(F.col("wave") == 1)
+    base = responses(spark, data_dir, 1)
     return fit_scaler(base, ITEMS, 1)
 
 
 def standardize_to_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wave-2 answers in wave-1 standard units (sample SD; raw value when the SD is 0)."""
     sc = baseline_scaler_raw(spark, data_dir)
-    fol = responses(spark, data_dir).filter(F.col("wave") == 2)
+    fol = responses(spark, data_dir, 2)
     return apply_scaler(fol, sc, "z_", "raw").select("response_id", *ZCOLS)
 
 
 def _followup_complete_z(spark: SparkSession, data_dir: str) -> DataFrame:
     sc = baseline_scaler_raw(spark, data_dir)
-    fol = SG.complete_rows(responses(spark, data_dir).filter(F.col("wave") == 2), ITEMS)
+    fol = SG.complete_rows(responses(spark, data_dir, 2), ITEMS)
     return apply_scaler(fol, sc, "z_", "raw")
 
 
@@ -86,9 +86,8 @@ def followup_aligned(spark: SparkSession, data_dir: str, model: SG.SegmentModel
     baseline's mean and sample SD, follow-up gaps take the kept follow-up median.
     """
     model = model or saved_model(spark, data_dir)
-    resp = responses(spark, data_dir)
-    base = two_hurdle_kept(resp.filter(F.col("wave") == 1))
-    fol = two_hurdle_kept(resp.filter(F.col("wave") == 2))
+    base = two_hurdle_kept(responses(spark, data_dir, 1))
+    fol = two_hurdle_kept(responses(spark, data_dir, 2))
     sc = fit_scaler(base, ITEMS, 1)
     fol = Q.impute(fol, ITEMS, [], None).table
     z = apply_scaler(fol, sc, "z_", "raw")

@@ -20,12 +20,12 @@ CATS = list(SPEC.cats)
 
 def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov test of each item between waves 1 and 2."""
-    return L.ks_drift(responses(spark, data_dir), ITEMS, "wave", 1, 2)
+    return L.ks_drift(responses(spark, data_dir, (1, 2)), ITEMS, "wave", 1, 2)
 
 
 def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square test of each demographic's level mix between waves; warn when most variables drift."""
-    resp = responses(spark, data_dir).filter(F.col("wave").isin(1, 2))
+    resp = responses(spark, data_dir, (1, 2))
     chi = FA.association_test(resp, "wave", CATS, alpha=0.01)
     chi = chi.select("column_name", "chi2", "dof", "p", F.coalesce(F.col("p") < 0.01, F.lit(False)).alias("drift"))
     num = L.ks_drift(resp, ITEMS, "wave", 1, 2).select(F.col("drift"))
@@ -62,7 +62,7 @@ def weak_fit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def pool_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demographic shares of the weak-fit pool against the baseline wave, where the difference is significant."""
     al = followup_aligned(spark, data_dir).filter(F.col("weak_fit")).select(*CATS, F.lit("pool").alias("_grp"))
-    base = responses(spark, data_dir).filter(F.col("wave") == 1).select(*CATS, F.lit("baseline").alias("_grp"))
+    base = responses(spark, data_dir, 1).select(*CATS, F.lit("baseline").alias("_grp"))
     both = al.unionByName(base)
     chi = FA.association_test(both, "_grp", CATS, alpha=0.01).select("column_name", "p")
     counts = FA.crosstab(both, "_grp", CATS)
@@ -82,12 +82,12 @@ def pool_composition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def construct_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohen's d of each codebook construct between waves, banded and ranked by magnitude."""
-    return L.construct_shift(responses(spark, data_dir), read_table(spark, data_dir, "codebook"), ITEMS, "wave", 1, 2)
+    return L.construct_shift(responses(spark, data_dir, (1, 2)), read_table(spark, data_dir, "codebook"), ITEMS, "wave", 1, 2)
 
 
 def unit_wave_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of each item per business unit in each wave and the change between them."""
-    df = responses(spark, data_dir).filter(F.col("wave").isin(1, 2)).withColumn(
+    df = responses(spark, data_dir, (1, 2)).withColumn(
         "business_unit", R.norm_level("business_unit"))
     long = df.select("business_unit", "wave", *[F.col(c).cast("double").alias(c) for c in ITEMS]).unpivot(
         ["business_unit", "wave"], ITEMS, "item", "value")

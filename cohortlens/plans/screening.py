@@ -82,7 +82,7 @@ def composition_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_wave_result(spark: SparkSession, data_dir: str, wave: int = 1, run_id: str = "clean") -> C.CleanResult:
-    df = responses(spark, data_dir).filter(F.col("wave") == wave)
+    df = responses(spark, data_dir, wave)
     return C.clean_survey(df, SPEC, TH, S.FIVE_HURDLES, run_id, "wave")
 
 
@@ -106,7 +106,7 @@ def unit_item_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     (unit mean - wave mean) / SD.  The respondent rows are scanned once and
     only that small histogram is shuffled.
     """
-    base = responses(spark, data_dir).filter(F.col("wave") == 1)
+    base = responses(spark, data_dir, 1)
     kept = two_hurdle_kept(base).withColumn("business_unit", R.norm_level("business_unit"))
     hist = (kept.select("business_unit", *[F.col(c).cast("double").alias(c) for c in ITEMS])
             .unpivot(["business_unit"], ITEMS, "item", "value")

@@ -15,7 +15,7 @@ from cohortlens.streaming import align as ST
 
 
 def frozen_baseline(spark: SparkSession, data_dir: str) -> ST.FrozenBaseline:
-    base = responses(spark, data_dir).filter(F.col("wave") == 1)
+    base = responses(spark, data_dir, 1)
     return ST.freeze_baseline(base, saved_model(spark, data_dir))
 
 

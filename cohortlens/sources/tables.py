@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,10 +15,37 @@ def one_per_key(df: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Survey responses, one row per response_id (export repeats removed)."""
-    return one_per_key(read_table(spark, data_dir, "responses"), ["response_id"])
+def responses(spark: SparkSession, data_dir: str, waves: int | tuple[int, ...] | None = None) -> DataFrame:
+    """Survey responses, one row per response_id (export repeats removed), optionally of some waves only.
+
+    Repeats of an id are exact copies, so the wave filter is applied before the
+    de-duplication: it reaches the Parquet scan and only those waves are shuffled.
+    """
+    df = read_table(spark, data_dir, "responses")
+    if waves is not None:
+        ws = (waves,) if isinstance(waves, int) else tuple(waves)
+        df = df.filter(F.col("wave").isin(*ws))
+    return one_per_key(df, ["response_id"])
 
 
 def wave(df: DataFrame, w: int, wave_col: str = "wave") -> DataFrame:
     return df.filter(df[wave_col] == w)
+
+
+def read_survey(spark: SparkSession, path: str, schema: str | None = None, fmt: str = "csv") -> DataFrame:
+    """A survey export with a header row: CSV with an explicit schema (empty cells read as NULL), or Parquet.
+
+    Multi-line quoted fields are not enabled, because that stops Spark from
+    splitting large files across tasks; pass ``fmt="csv-multiline"`` for exports
+    that need them.
+    """
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    reader = spark.read.option("header", True).option("escape", '"')
+    if fmt == "csv-multiline":
+        reader = reader.option("multiLine", True)
+    if schema:
+        reader = reader.schema(schema)
+    else:
+        reader = reader.option("inferSchema", True)
+    return reader.csv(path)
