@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators import retrieval as RT
-from cohortlens.plans.alignment import CATS, ITEMS
+from cohortlens.operators import validation as V
+from cohortlens.operators.replies import parse_replies
+from cohortlens.plans.alignment import CATS, ITEMS, ZCOLS, baseline_assigned
 from cohortlens.plans.retrieval import document_chunks, vocabulary
 from cohortlens.plans.segmentation import HIGH, LOW, segment_profiles
+from cohortlens.plans.validation import segment_scorecard
 from cohortlens.sources.tables import read_table
 
 
@@ -149,7 +152,6 @@ def segment_passages(spark: SparkSession, data_dir: str, per_segment: int = 6, b
 
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON recovered from each raw text-model reply, its type, and whether parsing failed."""
-    from cohortlens.operators.replies import parse_replies
     r = read_table(spark, data_dir, "model_replies").select("reply_id", "kind", parse_replies(F.col("raw_text")).alias("_p"))
     return r.select("reply_id", "kind", F.col("_p.parsed").alias("parsed"), F.col("_p.value_type").alias("value_type"),
                     F.col("_p.parsed").isNull().alias("parse_error"))
@@ -157,7 +159,6 @@ def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def persona_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evidence row per segment: size, ranked high and low items, modal levels, grade and outlier share."""
-    from cohortlens.plans.validation import segment_scorecard
     prof = segment_profiles(spark, data_dir)
     card = segment_scorecard(spark, data_dir).select("segment", "grade", "outlier_pct")
     pairs = F.array(*[F.struct(F.col(c).alias("z"), F.lit(i).alias("pos"), F.lit(c).alias("item"))
@@ -175,8 +176,6 @@ def persona_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three non-outlying respondents nearest their segment's mean z vector."""
-    from cohortlens.plans.alignment import ZCOLS, baseline_assigned
-    from cohortlens.operators import validation as V
     df = baseline_assigned(spark, data_dir)
     out = V.flag_outliers(V.centroid_distance(df, "segment", ITEMS), "distance", 0.90, 9).select("response_id", "outlier")
     zd = V.centroid_distance(df, "segment", ZCOLS, "zdist").join(out, "response_id")

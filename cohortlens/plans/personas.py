@@ -88,8 +88,7 @@ def flatten_personas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theme_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comment codes pooled over segments: total mentions (support) and number of segments (sources)."""
-    from cohortlens.plans.personas import comment_themes as _themes
-    t = _themes(spark, data_dir)
+    t = comment_themes(spark, data_dir)
     return t.groupBy(F.col("code").alias("theme")).agg(F.sum("mentions").alias("support"),
                                                        F.count(F.lit(1)).alias("sources"))
 
