@@ -136,10 +136,31 @@ def jensen_shannon(a: list[Column], b: list[Column]) -> Column:
     return F.sqrt(F.greatest(inner, F.lit(0.0)))
 
 
-def shape_distance_expr(zcols: list[str], model: SegmentModel, p: Prototype) -> tuple[Column, Column]:
-    """(jsd, distance) with the Jensen-Shannon distance as the numeric part."""
+def _distribution_of(values: tuple[float, ...]) -> list[float]:
+    lo = min(values)
+    shifted = [v - lo + 1e-10 for v in values]
+    total = sum(shifted)
+    return [x / total for x in shifted]
+
+
+def shape_distance_expr(zcols: list[str], model: SegmentModel, p: Prototype,
+                        dist_cols: list[str] | None = None) -> tuple[Column, Column]:
+    """(jsd, distance) with the Jensen-Shannon distance as the numeric part.
+
+    With ``dist_cols`` naming columns that already hold the row's distribution,
+    the prototype side is folded to constants and the expression stays small.
+    """
     np_, nc = len(zcols), len(model.cats)
-    jsd = jensen_shannon([F.col(z) for z in zcols], [F.lit(float(c)) for c in p.centre])
+    if dist_cols is None:
+        jsd = jensen_shannon([F.col(z) for z in zcols], [F.lit(float(c)) for c in p.centre])
+    else:
+        q = _distribution_of(p.centre)
+        terms = []
+        for pc, qv in zip(dist_cols, q):
+            pcol = F.col(pc)
+            m = (pcol + F.lit(qv)) / 2
+            terms.append(pcol * F.log(pcol / m) + F.lit(qv) * F.log(F.lit(qv) / m))
+        jsd = F.sqrt(F.greatest(_sum(terms) / 2, F.lit(0.0)))
     mis = mismatches(model.cats, p.modes).cast("double") / F.lit(float(nc)) if nc else F.lit(0.0)
     return jsd, F.lit(np_ / (np_ + nc)) * jsd + F.lit(nc / (np_ + nc)) * mis
 
@@ -148,9 +169,13 @@ def distances_long(df: DataFrame, keys: list[str], zcols: list[str], model: Segm
                    kind: str = "composite") -> DataFrame:
     """One row per (keys, segment) with the distance to that segment's prototype."""
     structs = []
+    dist_cols = None
+    if kind == "shape":
+        dist_cols = [f"_p{i}" for i in range(len(zcols))]
+        df = df.withColumns({c: v for c, v in zip(dist_cols, _distribution([F.col(z) for z in zcols]))})
     for p in model.prototypes:
         if kind == "shape":
-            jsd, d = shape_distance_expr(zcols, model, p)
+            jsd, d = shape_distance_expr(zcols, model, p, dist_cols)
             structs.append(F.struct(F.lit(p.segment).alias("segment"), jsd.alias("jsd"), d.alias("distance")))
         else:
             structs.append(F.struct(F.lit(p.segment).alias("segment"),
