@@ -19,7 +19,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -303,25 +303,57 @@ def fit_candidates(prof: DataFrame, zcols: list[str], cats: list[str], cands: li
     return list(live.values())
 
 
+def hash_picks(df: DataFrame, order_cols: list[str], requests: list[tuple[int, int, int]]) -> dict[int, list]:
+    """For each (request id, salt, k): the k rows of smallest salted hash (ties by ``order_cols``), in one job.
+
+    Rows are repeated once per request and ranked per request; the rank filter
+    lets Spark keep k rows per request on each partition before the shuffle.
+    """
+    if not requests:
+        return {}
+    tagged = F.explode(F.array(*[F.struct(F.lit(rid).alias("rid"), F.xxhash64(F.lit(salt), *order_cols).alias("h"),
+                                          F.lit(k).alias("k")) for rid, salt, k in requests]))
+    ex = df.select(*order_cols, tagged.alias("_req")).select(*order_cols, "_req.rid", "_req.h", "_req.k")
+    w = Window.partitionBy("rid").orderBy("h", *order_cols)
+    ranked = ex.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= F.col("k"))
+    out: dict[int, list] = {}
+    for r in ranked.orderBy("rid", "_rn").collect():
+        out.setdefault(r["rid"], []).append(r)
+    return out
+
+
 def initial_candidates(prof: DataFrame, zcols: list[str], cats: list[str], k: int, gamma: float,
                        restarts: int, seed_rows: list[dict] | None = None, first_id: int = 0) -> list[Candidate]:
     """Restart 0 from the given seed rows (if any); the others from hash-chosen distinct profiles."""
+    return initial_candidates_grid(prof, zcols, cats, [(k, gamma, restarts, seed_rows, first_id)])
+
+
+def initial_candidates_grid(prof: DataFrame, zcols: list[str], cats: list[str],
+                            grid: list[tuple[int, float, int, list[dict] | None, int]]) -> list[Candidate]:
+    """Starting candidates for every (k, gamma, restarts, seed rows, first id) of a grid, with one job for all hash picks."""
+    requests, plan = [], []
+    for k, gamma, restarts, seed_rows, first_id in grid:
+        for r in range(restarts):
+            cid = first_id + r
+            if r == 0 and seed_rows:
+                plan.append((cid, k, gamma, seed_rows))
+            else:
+                requests.append((cid, xxhash.xxh64_intdigest(f"restart-{k}-{r}") % (2 ** 31), k))
+                plan.append((cid, k, gamma, None))
+    picks = hash_picks(prof, [*zcols, *cats], requests)
     cands = []
-    for r in range(restarts):
-        if r == 0 and seed_rows:
+    for cid, k, gamma, seed_rows in plan:
+        if seed_rows:
             pts = []
             for s in seed_rows:
                 cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(s[c])) for c in cats])
                 agg = prof.filter(cond).agg(*[(F.sum(F.col("_w") * F.col(z)) / F.sum("_w")).alias(z) for z in zcols]).first()
                 pts.append((tuple(float(agg[z] or 0.0) for z in zcols), tuple(s[c] for c in cats)))
         else:
-            salt = xxhash.xxh64_intdigest(f"restart-{k}-{r}") % (2 ** 31)
-            h = F.xxhash64(F.lit(salt), *zcols, *cats)
-            picked = prof.orderBy(h, *zcols).limit(k).collect()
-            pts = [(tuple(float(p[z]) for z in zcols), tuple(p[c] for c in cats)) for p in picked]
+            pts = [(tuple(float(p[z]) for z in zcols), tuple(p[c] for c in cats)) for p in picks.get(cid, [])]
         if len(pts) < k:
             continue
-        cands.append(Candidate(first_id + r, k, gamma, [p[0] for p in pts], [p[1] for p in pts]))
+        cands.append(Candidate(cid, k, gamma, [p[0] for p in pts], [p[1] for p in pts]))
     return cands
 
 
@@ -364,14 +396,12 @@ def sweep(prof: DataFrame, items: list[str], cats: list[str], grid: list[tuple[i
           max_iter: int = 100) -> dict[tuple[int, float], Candidate]:
     """Fit every (K, gamma) of the grid in shared scans; the best restart of each."""
     zcols = [f"z_{c}" for c in items]
-    cands, owner = [], {}
-    next_id = 0
-    for k, g in grid:
-        cs = initial_candidates(prof, zcols, cats, k, g, restarts, None, next_id)
-        for c in cs:
-            owner[c.cand_id] = (k, g)
-        cands += cs
-        next_id += restarts
+    owner, specs = {}, []
+    for i, (k, g) in enumerate(grid):
+        specs.append((k, g, restarts, None, i * restarts))
+        for r in range(restarts):
+            owner[i * restarts + r] = (k, g)
+    cands = initial_candidates_grid(prof, zcols, cats, specs)
     fitted = fit_candidates(prof, zcols, cats, cands, max_iter)
     out: dict[tuple[int, float], list[Candidate]] = {}
     for c in fitted:
