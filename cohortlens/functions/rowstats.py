@@ -38,41 +38,26 @@ def longstring_break(items: list[str]) -> Column:
     return F.greatest(*runs) if len(runs) > 1 else runs[0]
 
 
-def longstring_skip_columns(items: list[str], prefix: str = "_ls") -> list[tuple[str, Column]]:
-    """Columns computing the longest run after dropping NULL answers (0 when all NULL).
+def longstring_skip(items: list[str]) -> Column:
+    """Longest run of equal adjacent answers after dropping NULL answers (0 when all are NULL).
 
-    Returned as (name, expression) steps, each referring to the previous step's
-    columns, so the expression tree stays linear in the number of items.
+    One fold over the compacted answer array carrying (previous value, current
+    run, best run), so the whole measure is a single expression.
     """
-    steps: list[tuple[str, Column]] = []
-    for j, c in enumerate(items):
-        x = F.col(c)
-        if j == 0:
-            steps.append((f"{prefix}_prev{j}", x))
-            steps.append((f"{prefix}_run{j}", F.when(x.isNull(), F.lit(0)).otherwise(F.lit(1))))
-            steps.append((f"{prefix}_best{j}", F.col(f"{prefix}_run{j}")))
-            continue
-        prev = F.col(f"{prefix}_prev{j - 1}")
-        run_prev = F.col(f"{prefix}_run{j - 1}")
-        best_prev = F.col(f"{prefix}_best{j - 1}")
-        run = (F.when(x.isNull(), run_prev)
-               .when(prev.isNotNull() & (x == prev), run_prev + 1)
-               .otherwise(F.lit(1)))
-        steps.append((f"{prefix}_run{j}", run))
-        steps.append((f"{prefix}_prev{j}", F.coalesce(x, prev)))
-        steps.append((f"{prefix}_best{j}", F.greatest(best_prev, F.col(f"{prefix}_run{j}"))))
-    return steps
+    arr = F.filter(F.array(*[F.col(c) for c in items]), lambda x: x.isNotNull())
+    first = F.try_element_at(arr, F.lit(1))
+    start = F.struct(first.alias("prev"), F.lit(0).alias("run"), F.lit(0).alias("best"))
+
+    def step(acc, x):
+        run = F.when(x == acc["prev"], acc["run"] + 1).otherwise(F.lit(1))
+        return F.struct(x.alias("prev"), run.alias("run"), F.greatest(acc["best"], run).alias("best"))
+
+    return F.when(F.size(arr) == 0, F.lit(0)).otherwise(F.aggregate(arr, start, step, lambda acc: acc["best"]))
 
 
 def with_longstring_skip(df, items: list[str], out: str):
     """Add ``out`` = longest run of equal adjacent non-null answers."""
-    prefix = f"_ls_{out}"
-    steps = longstring_skip_columns(items, prefix)
-    # Each item contributes prev/run/best columns; add them one item at a time.
-    for name, expr in steps:
-        df = df.withColumn(name, expr)
-    df = df.withColumn(out, F.col(f"{prefix}_best{len(items) - 1}"))
-    return df.drop(*[n for n, _ in steps])
+    return df.withColumn(out, longstring_skip(items))
 
 
 def row_mean(items: list[str]) -> Column:
