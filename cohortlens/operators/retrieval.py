@@ -12,7 +12,6 @@ per-query top-k.
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -377,10 +376,6 @@ def corpus_stats(chunks: DataFrame, docs: DataFrame) -> DataFrame:
                  F.count_if(F.col("section") == "General").alias("general_chunks"))
 
 
-def _union_all(dfs: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), dfs)
-
-
 def save_index(chunks: DataFrame, vocab: DataFrame, postings: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the chunk table, vocabulary, postings and manifest under ``path`` as Parquet tables."""
     base = path.rstrip("/")
