@@ -119,10 +119,14 @@ def weighted_gamma(prof: DataFrame, zcols: list[str]) -> float:
 
 def level_lists(prof: DataFrame, cats: list[str]) -> dict[str, list[str]]:
     """Distinct levels of each categorical (a few per column), sorted."""
-    out = {}
-    for c in cats:
-        out[c] = sorted(r[0] for r in prof.select(c).distinct().collect() if r[0] is not None)
-    return out
+    out: dict[str, list[str]] = {c: [] for c in cats}
+    if not cats:
+        return out
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cats]))
+    for r in prof.select(pairs.alias("e")).select("e.c", "e.v").distinct().collect():
+        if r["v"] is not None:
+            out[r["c"]].append(r["v"])
+    return {c: sorted(v) for c, v in out.items()}
 
 
 def density_seed_rows(df: DataFrame, cats: list[str], k: int, id_col: str) -> list[dict]:
@@ -337,11 +341,16 @@ def initial_candidates_grid(prof: DataFrame, zcols: list[str], cats: list[str],
     cands = []
     for cid, k, gamma, seed_rows in plan:
         if seed_rows:
+            # Mean z of the profiles sharing each seed's levels, for all seeds in one aggregate.
+            cond = reduce(lambda a, b: a | b, [reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.lit(s[c])) for c in cats])
+                                               for s in seed_rows])
+            means = {tuple(r[c] for c in cats): r for r in prof.filter(cond).groupBy(*cats).agg(
+                *[(F.sum(F.col("_w") * F.col(z)) / F.sum("_w")).alias(z) for z in zcols]).collect()}
             pts = []
             for s in seed_rows:
-                cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(s[c])) for c in cats])
-                agg = prof.filter(cond).agg(*[(F.sum(F.col("_w") * F.col(z)) / F.sum("_w")).alias(z) for z in zcols]).first()
-                pts.append((tuple(float(agg[z] or 0.0) for z in zcols), tuple(s[c] for c in cats)))
+                row = means.get(tuple(s[c] for c in cats))
+                pts.append((tuple(float(row[z] or 0.0) if row is not None else 0.0 for z in zcols),
+                            tuple(s[c] for c in cats)))
         else:
             pts = [(tuple(float(p[z]) for z in zcols), tuple(p[c] for c in cats)) for p in picks.get(cid, [])]
         if len(pts) < k:
