@@ -15,7 +15,7 @@ from heapq import heapify, heappop, heappush
 from tokenizers import Tokenizer
 
 #: Chunks a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 1_500_000
 #: White space as Unicode defines it (Python's own class also takes four control characters).
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")

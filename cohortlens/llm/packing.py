@@ -9,7 +9,7 @@ fill the sequences in that order.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortlens.llm.bpe import CHUNK, REMEMBERED
+from cohortlens.llm.bpe import REMEMBERED
 from cohortlens.session import stable
 
 DIMENSIONS, BITS = 3, 16
@@ -51,34 +51,76 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 class _Encoder:
-    """Token ids of texts, remembered by chunk of text."""
+    """Token ids of texts, remembered by word where spaces leave no trace in the ids."""
+
+    #: Stands between new words that are encoded as one text.
+    CUT = "\x01"
+    STOPS = (".", ",")
 
     def __init__(self, tokenizer_json: str):
         self.library = Tokenizer.from_str(tokenizer_json)
         self.library.no_truncation()
         self.library.no_padding()
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        #: Texts that hold one of these are encoded whole.
+        self.whole = [self.CUT, *(t.content for t in self.library.get_added_tokens_decoder().values())]
         size = self.library.get_vocab_size(with_added_tokens=True)
         #: Ids are stored in two bytes where the vocabulary allows it.
         self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.by_word = self._ids(f" a {self.CUT}").tolist() == [*self._ids("a"), *self._ids(self.CUT)]
         self.known: dict[str, bytes] = {}
+        self.is_cut = np.arange(size) == self._ids(self.CUT)[0]
+        self.word_ends = np.zeros(size, bool)
+        if suffix := self.library.model.end_of_word_suffix:
+            self.word_ends[[i for w, i in self.library.get_vocab().items() if w.endswith(suffix)]] = True
         hashed = np.arange(1, size * DIMENSIONS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         hashed = (hashed ^ hashed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(40)
         self.directions = (hashed.astype(np.float32) / (1 << 23) - 1).reshape(size, DIMENSIONS)
 
-    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for e in self.library.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(e.ids, self.kind)
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
+
+    def _words(self, text: str) -> list[str] | None:
+        """The text cut at spaces, or None if it must stay whole."""
+        if not self.by_word or any(s in text for s in self.whole):
+            return None
+        return text.replace("\n", " ").split(" ")
+
+    def _learn(self, words: list[str], ends: np.ndarray, between: str) -> bool:
+        """Encode words as one text, with ``between`` between them, and tell them apart by the ids that end a word."""
+        ids = self._ids(between.join([*words, ""]))
+        last = np.flatnonzero(ends[ids]) + 1
+        if len(last) != len(words):
+            return False
+        if between != " ":
+            ids, last = np.delete(ids, last - 1), last - np.arange(1, len(last) + 1)
+        stored, at = ids.tobytes(), (last * self.kind.itemsize).tolist()
+        self.known.update(zip(words, [stored[a:b] for a, b in zip([0, *at], at)]))
+        return True
+
+    def _learn_all(self, words: Iterable[str]) -> None:
+        """Learn new words, a thousand at a time.  A word of letters is one word to the tokenizer as well; others
+        may be several, so a mark stands between them."""
+        letters, mixed = [], []
+        for w in words:
+            (letters if w.isalpha() else mixed).append(w)
+        for i in range(0, len(letters), 1000):
+            if not self._learn(letters[i:i + 1000], self.word_ends, " "):
+                mixed += letters[i:i + 1000]
+        for i in range(0, len(mixed), 1000):
+            self._learn(mixed[i:i + 1000], self.is_cut, f" {self.CUT} ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        chunks = [None if any(s in t for s in self.special) else CHUNK.findall(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*filter(None, chunks)) - self.known.keys())
-        for i in range(0, len(new), 10_000):
-            self.known.update(zip(new[i:i + 10_000], (x.tobytes() for x in self._ids(new[i:i + 10_000]))))
-        return [next(self._ids([t])).tobytes() if c is None else b"".join(map(self.known.__getitem__, c))
-                for t, c in zip(texts, chunks)]
+        words, known = [*map(self._words, texts)], self.known
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = {w for w in set().union(*filter(None, words)) if w not in known}
+        # A full stop or comma after letters is a word of its own, so only the letters need encoding.
+        stopped = {w for w in new if w[-1:] in self.STOPS and w[:-1].isalpha()}
+        self._learn_all((new - stopped).union(w for s in stopped for w in (s[:-1], s[-1]) if w not in known))
+        for w in stopped:
+            known[w] = known[w[:-1]] + known[w[-1]]
+        return [self._ids(t).tobytes() if w is None else b"".join(map(known.__getitem__, w))
+                for t, w in zip(texts, words)]
 
     def curve_keys(self, rows: list[bytes]) -> np.ndarray:
         """Curve position of documents given as ids, of which each has one or more."""
