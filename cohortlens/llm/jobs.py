@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import codec, packing
+from cohortlens.llm import codec, packing, topk_search
 from cohortlens.llm import token_counts as counts
 from cohortlens.sources.tables import read_table
 
@@ -40,3 +40,11 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Every document packed into sequences of 2,048 tokens, similar documents side by side."""
     return packing.pack(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings, by inner product in steps of 1/256, of every embedding whose id is divisible by 50."""
+    rows = read_table(spark, data_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = rows.filter(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return topk_search.top_k(rows.filter(F.col("vec_id") % 50 == 0), rows, k=5)
