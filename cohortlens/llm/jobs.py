@@ -9,10 +9,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import codec, packing, topk_search
+from cohortlens.llm import codec, fingerprints, language_id, packing, topk_search
 from cohortlens.llm import token_counts as counts
 from cohortlens.sources.tables import read_table
 
@@ -22,6 +22,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def fold(n: int) -> Column:
+    """One of n folds for each ``doc_id``, the same in every run: its CRC-32 as text, modulo n."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % n
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, with those of more than 2,048 tokens marked."""
     return counts.token_counts(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers))
@@ -48,3 +53,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.filter(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     return topk_search.top_k(rows.filter(F.col("vec_id") % 50 == 0), rows, k=5)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, compared with that of an edited text and of the next document."""
+    return fingerprints.edit_sensitivity(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those with a known one."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language_id.fit(docs.filter(fold(4) != 2))
+    return language_id.predict(docs, model).select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")

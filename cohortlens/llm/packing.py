@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cohortlens.llm.batches import groups
 from cohortlens.llm.bpe import REMEMBERED
 from cohortlens.session import stable
 
@@ -135,18 +136,6 @@ def _encoder(tokenizer_json: str) -> _Encoder:
     return _Encoder(tokenizer_json)
 
 
-def _groups(texts: list[str]) -> Iterator[list[str]]:
-    group, size = [], 0
-    for t in texts:
-        group.append(t)
-        size += len(t)
-        if size > TOGETHER:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def _lay_out(batches: Iterator[pa.RecordBatch], length: int, kind: np.dtype) -> Iterator[pa.RecordBatch]:
     """Fill one task's sequences with its documents in order."""
     names = [c.split()[0] for c in PIECES.split(", ")]
@@ -218,7 +207,7 @@ def pack(docs: DataFrame, tokenizer_json: str, length: int = 2048, end_id: int =
         end = np.array(end_id, encoder.kind).tobytes()
         for batch in batches:
             ids, keys = [], []
-            for group in _groups(batch["text"].to_pylist()):
+            for group in groups(batch["text"].to_pylist(), TOGETHER):
                 rows = [r + end for r in encoder.encode(group)]
                 ids += rows
                 keys.append(encoder.curve_keys(rows))
