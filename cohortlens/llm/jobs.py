@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import codec, fingerprints, language_id, packing, topk_search
+from cohortlens.llm import codec, fingerprints, jaccard_join, language_id, packing, topk_search
 from cohortlens.llm import token_counts as counts
 from cohortlens.sources.tables import read_table
 
@@ -65,3 +65,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     model = language_id.fit(docs.filter(fold(4) != 2))
     return language_id.predict(docs, model).select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word n-grams overlap by 85% or more."""
+    return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"), width=4, percent=85)
