@@ -10,7 +10,7 @@ these are looked up in the long lists by binary search.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import merge
 from itertools import groupby
@@ -57,32 +57,31 @@ def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.ListA
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), pa.array(values, kind))
 
 
-def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """``key, size, grams`` of every document that has words."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, texts = batch["key"].to_numpy(), batch["text"].cast(pa.binary())
-            for at in range(0, len(keys), TOGETHER):
-                found = [shingles(t.as_py(), width) for t in texts[at:at + TOGETHER]]
-                sizes = np.array([len(f) for f in found])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[at:at + TOGETHER]), pa.array(sizes), _lists(np.concatenate(found), sizes, pa.int64())],
-                    ["key", "size", "grams"]).filter(pa.array(sizes > 0))
-
-    return docs.mapInArrow(find, "key long, size long, grams array<long>")
+def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """``key, size, grams`` of every document that has words, from ``key, text``."""
+    for batch in batches:
+        keys, texts = batch["key"].to_numpy(), batch["text"].cast(pa.binary())
+        for at in range(0, len(keys), TOGETHER):
+            found = [shingles(t.as_py(), width) for t in texts[at:at + TOGETHER]]
+            sizes = np.array([len(f) for f in found])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[at:at + TOGETHER]), pa.array(sizes), _lists(np.concatenate(found), sizes, pa.int64())],
+                ["key", "size", "grams"]).filter(pa.array(sizes > 0))
 
 
-def _shared(sets: DataFrame) -> DataFrame:
+def _shared(source: DataFrame, sets: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter) -> DataFrame:
     """The n-grams of each set that other sets hold too: ``key, size, grams, spread``.
 
+    ``sets`` makes the sets, ``key, size, grams``, from the rows of ``source``.
+
     ``spread`` has the number of sets that hold each n-gram.  The n-grams are
     dealt out by ranges of their hash, so that each range is counted on its own.
     Ranges are of equal size whatever the documents hold in common.
     """
-    ranges = 2 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 2 * int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
+        for whole in sets(batches):
             for at in range(0, whole.num_rows, TOGETHER):
                 batch = whole.slice(at, TOGETHER)
                 lengths, grams = batch["grams"].value_lengths().to_numpy(), batch["grams"].flatten().to_numpy()
@@ -115,7 +114,7 @@ def _shared(sets: DataFrame) -> DataFrame:
         return pa.table([pa.array(keys[starts]), pa.array(size), _lists(grams[common], held, pa.int64()),
                          _lists(spread[common], held, pa.int64())], ["key", "size", "grams", "spread"])
 
-    return (sets.select("key", "size", "grams").mapInArrow(deal, "part int, keys array<long>, grams array<long>, sizes array<long>")
+    return (source.mapInArrow(deal, "part int, keys array<long>, grams array<long>, sizes array<long>")
             .groupBy("part").applyInArrow(count, "key long, size long, grams array<long>, spread array<long>")
             .groupBy("key").agg(F.max("size").alias("size"), F.flatten(F.collect_list("grams")).alias("grams"),
                                 F.flatten(F.collect_list("spread")).alias("spread")))
@@ -196,7 +195,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("key"))
     enough = F.size("grams") >= _least_overlap(percent)
-    sets = stable(_shared(_sets(rows.filter("text is not null").select("key", "text"), width))
+    sets = stable(_shared(rows.filter("text is not null").select("key", "text"), lambda batches: _sets(batches, width))
                   .select("key", "size", F.when(enough, F.col("grams")).alias("grams")))
 
     # Equal sets share all their n-grams.  The smallest key stands for them in the search.
