@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import merge
 from itertools import groupby
-from math import log2
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -57,67 +57,110 @@ def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.ListA
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), pa.array(values, kind))
 
 
-def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """``key, size, grams`` of every document that has words, from ``key, text``."""
+def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Keys and n-gram sets of documents, some at a time, from ``key, text``."""
     for batch in batches:
         keys, texts = batch["key"].to_numpy(), batch["text"].cast(pa.binary())
         for at in range(0, len(keys), TOGETHER):
-            found = [shingles(t.as_py(), width) for t in texts[at:at + TOGETHER]]
-            sizes = np.array([len(f) for f in found])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[at:at + TOGETHER]), pa.array(sizes), _lists(np.concatenate(found), sizes, pa.int64())],
-                ["key", "size", "grams"]).filter(pa.array(sizes > 0))
+            yield keys[at:at + TOGETHER], [shingles(t.as_py(), width) for t in texts[at:at + TOGETHER]]
 
 
-def _shared(source: DataFrame, sets: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter) -> DataFrame:
-    """The n-grams of each set that other sets hold too: ``key, size, grams, spread``.
+def _dealt(keys: np.ndarray, sets: list[np.ndarray], ranges: int) -> list[pa.ListArray]:
+    """The keys and n-grams of some sets, split into ranges of the n-grams' hash.
+
+    The ranges hold about as many n-grams each, whatever the documents have in common.
+    """
+    owners, grams = np.repeat(keys, [len(s) for s in sets]), np.concatenate(sets)
+    part = ((grams.view(np.uint64) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    sizes = np.bincount(part, minlength=ranges)
+    return [_lists(x[order], sizes, pa.int64()) for x in (owners, grams)]
+
+
+def _flat(table: pa.Table, *columns: str) -> list[np.ndarray]:
+    return [table[c].combine_chunks().flatten().to_numpy() for c in columns]
+
+
+def _starts(x: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start."""
+    return np.flatnonzero(np.concatenate([np.ones(min(1, len(x)), bool), x[1:] != x[:-1]]))
+
+
+def _held_by_several(keys: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those (key, n-gram) entries whose n-gram has other keys too, by key, and how many keys it has."""
+    order = np.lexsort((keys, grams))
+    keys, grams = keys[order], grams[order]
+    new = np.ones(len(keys), bool)  # a repeated row counts once
+    new[1:] = (grams[1:] != grams[:-1]) | (keys[1:] != keys[:-1])
+    keys, grams = keys[new], grams[new]
+    lengths = np.diff(_starts(grams), append=len(grams))
+    spread = np.repeat(lengths, lengths)
+    keys, grams, spread = keys[spread > 1], grams[spread > 1], spread[spread > 1]
+    order = np.argsort(keys, kind="stable")
+    return keys[order], grams[order], spread[order]
 
-    ``sets`` makes the sets, ``key, size, grams``, from the rows of ``source``.
 
-    ``spread`` has the number of sets that hold each n-gram.  The n-grams are
-    dealt out by ranges of their hash, so that each range is counted on its own.
-    Ranges are of equal size whatever the documents hold in common.
+def _ranges(df: DataFrame) -> int:
+    """Ranges of n-grams to count apart, so that each fits a task: two for each shuffle partition."""
+    return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _screened(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Size and content hash of every document's set, and whether it may have partners: ``key, size, content, likely``.
+
+    Linked sets hold nearly all of each other's n-grams, so they lack few in any
+    part of them, too.  A look at a part chosen by hash is therefore enough to see
+    that a document has too many n-grams of its own to link with any other.
     """
-    ranges = 2 * int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges, kept = _ranges(docs), min(256, ceil(256 * 1.6 * (100 - percent) / 100))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, sets in _sets(batches, width):
+            seen = [s[(s & 255) < kept] for s in sets]
+            part = keys % ranges
+            order, counts = np.argsort(part, kind="stable"), np.bincount(part, minlength=ranges)
+            about = (keys, np.array([len(s) for s in sets]), np.array([len(s) for s in seen]),
+                     np.array([xxhash.xxh3_64_intdigest(s) for s in sets], np.uint64).view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(ranges)), *_dealt(keys, seen, ranges),
+                                              *(_lists(x[order], counts, pa.int64()) for x in about)],
+                                             ["part", "keys", "grams", "ids", "sizes", "seen", "contents"])
+
+    def count(table: pa.Table) -> pa.Table:
+        keys, _, _ = _held_by_several(*_flat(table, "keys", "grams"))
+        starts = _starts(keys)
+        about, none = _flat(table, "ids", "sizes", "seen", "contents"), pa.nulls(len(starts), pa.int64())
+        held = pa.concat_arrays([pa.nulls(len(about[0]), pa.int64()), pa.array(np.diff(starts, append=len(keys)))])
+        return pa.table([pa.array(np.concatenate([about[0], keys[starts]])),
+                         *(pa.concat_arrays([pa.array(x), none]) for x in about[1:]), held],
+                        ["key", "size", "seen", "content", "held"])
+
+    lists = ", ".join(f"{c} array<long>" for c in ("keys", "grams", "ids", "sizes", "seen", "contents"))
+    may_lack = F.col("size") - _least_overlap(percent)
+    return (docs.mapInArrow(deal, f"part long, {lists}").groupBy("part")
+            .applyInArrow(count, "key long, size long, seen long, content long, held long").groupBy("key")
+            .agg(F.max("size").alias("size"), F.max("seen").alias("seen"), F.max("content").alias("content"),
+                 F.coalesce(F.sum("held"), F.lit(0)).alias("held"))
+            .select("key", "size", "content", ((F.col("size") > 0) & (F.col("seen") - F.col("held") <= may_lack)).alias("likely")))
+
+
+def _shared(docs: DataFrame, width: int) -> DataFrame:
+    """The n-grams that each document shares with others: ``key, grams, spread``, with the number of holders of each."""
+    ranges = _ranges(docs)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in sets(batches):
-            for at in range(0, whole.num_rows, TOGETHER):
-                batch = whole.slice(at, TOGETHER)
-                lengths, grams = batch["grams"].value_lengths().to_numpy(), batch["grams"].flatten().to_numpy()
-                keys, sizes = np.repeat(batch["key"].to_numpy(), lengths), np.zeros(len(grams), np.int64)
-                sizes[np.cumsum(lengths) - lengths] = batch["size"].to_numpy()  # once for each set
-                part = ((grams.view(np.uint64) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
-                order = np.argsort(part, kind="stable")
-                parts, counts = np.unique(part, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(parts), *(_lists(x[order], counts, pa.int64()) for x in (keys, grams, sizes))],
-                    ["part", "keys", "grams", "sizes"])
+        for keys, sets in _sets(batches, width):
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(ranges)), *_dealt(keys, sets, ranges)], ["part", "keys", "grams"])
 
     def count(table: pa.Table) -> pa.Table:
-        keys, grams, sizes = (table[c].combine_chunks().flatten().to_numpy() for c in ("keys", "grams", "sizes"))
-        order = np.lexsort((keys, grams))
-        keys, grams, sizes = keys[order], grams[order], sizes[order]
-        new = np.r_[True, (grams[1:] != grams[:-1]) | (keys[1:] != keys[:-1])]  # a repeated row counts once
-        keys, grams, sizes = keys[new], grams[new], sizes[new]
-        starts = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
-        lengths = np.diff(starts, append=len(grams))
-        spread = np.repeat(lengths, lengths)
-        kept = (spread > 1) | (sizes > 0)
-        keys, grams, sizes, spread = keys[kept], grams[kept], sizes[kept], spread[kept]
-        order = np.argsort(keys, kind="stable")
-        keys, grams, sizes, spread = keys[order], grams[order], sizes[order], spread[order]
-        starts = np.flatnonzero(np.r_[np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]])
-        size = np.maximum.reduceat(sizes, starts) if len(starts) else sizes
-        common = spread > 1
-        held = np.add.reduceat(common, starts, dtype=np.int64) if len(starts) else sizes
-        return pa.table([pa.array(keys[starts]), pa.array(size), _lists(grams[common], held, pa.int64()),
-                         _lists(spread[common], held, pa.int64())], ["key", "size", "grams", "spread"])
-
-    return (source.mapInArrow(deal, "part int, keys array<long>, grams array<long>, sizes array<long>")
-            .groupBy("part").applyInArrow(count, "key long, size long, grams array<long>, spread array<long>")
-            .groupBy("key").agg(F.max("size").alias("size"), F.flatten(F.collect_list("grams")).alias("grams"),
-                                F.flatten(F.collect_list("spread")).alias("spread")))
+        keys, grams, spread = _held_by_several(*_flat(table, "keys", "grams"))
+        starts = _starts(keys)
+        sizes = np.diff(starts, append=len(keys))
+        return pa.table([pa.array(keys[starts]), _lists(grams, sizes, pa.int64()), _lists(spread, sizes, pa.int32())],
+                        ["key", "grams", "spread"])
+
+    return (docs.mapInArrow(deal, "part long, keys array<long>, grams array<long>").groupBy("part")
+            .applyInArrow(count, "key long, grams array<long>, spread array<int>").groupBy("key")
+            .agg(F.flatten(F.collect_list("grams")).alias("grams"), F.flatten(F.collect_list("spread")).alias("spread")))
 
 
 def _search(percent: int):
@@ -194,17 +237,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     bounded size, and each tile returns one row per document, never the pairs.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("key"))
-    enough = F.size("grams") >= _least_overlap(percent)
-    sets = stable(_shared(rows.filter("text is not null").select("key", "text"), lambda batches: _sets(batches, width))
-                  .select("key", "size", F.when(enough, F.col("grams")).alias("grams")))
-
-    # Equal sets share all their n-grams.  The smallest key stands for them in the search.
-    content = F.when(F.size("grams") == F.col("size"), F.xxhash64(F.array_sort("grams"), "size")).otherwise(F.col("key"))
-    likely = sets.filter("grams is not null").withColumn("content", content)
-    first = likely.groupBy("content").agg(F.min("key").alias("stands_for"), F.count("*").alias("copies"))
-    stands = stable(likely.select("key", "content").join(first, "content").select("key", "stands_for", "copies"))
-    single = likely.select("key", "size", "grams").join(stands.filter("key = stands_for").select("key"), "key")
-    single = stable(_shared(single).filter(enough))
+    # The smallest key stands for all documents with the same set.
+    sets = stable(_screened(rows.select("key", F.coalesce("text", F.lit("")).alias("text")), width, percent))
+    first = sets.groupBy("content", "size").agg(F.min("key").alias("stands_for"), F.count("*").alias("copies"))
+    sets = stable(sets.join(first, ["content", "size"]).drop("content"))
+    searched = sets.filter("likely and key = stands_for").select("key", "size", "copies")
+    single = stable(_shared(rows.join(searched, "key").select("key", "text"), width).join(searched, "key")
+                    .filter(F.size("grams") >= _least_overlap(percent)))
 
     # Linked documents share one of their rarest n-grams, as many as they may lack in common and one more.
     by_spread = F.array_sort(F.arrays_zip("spread", "grams"))
@@ -215,7 +254,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     parts = (single.select("key", F.size("grams").alias("n")).join(blocks, "key").groupBy("block")
              .agg(F.ceil(F.sum("n") / TILE).cast("int").alias("parts")))
-    tiles = (single.join(blocks, "key").join(stands.select("key", "copies"), "key").join(parts, "block")
+    tiles = (single.join(blocks.join(parts, "block"), "key")
              .withColumn("side", F.pmod(F.xxhash64("key"), "parts").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")}))
@@ -223,16 +262,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
                    .groupBy("block", "low", "high").applyInArrow(_search(percent), "key long, tied long, links long"))
     groups = connected_components(found.select(F.col("key").alias("a"), F.col("tied").alias("b")))
 
-    # Back to documents: those that stand for others, then all.
-    links = found.groupBy("key").agg(F.sum("links").alias("links"))
-    stands = (stands.join(groups.withColumnRenamed("node", "stands_for"), "stands_for", "left")
-              .join(links.withColumnRenamed("key", "stands_for"), "stands_for", "left")
-              .select("key", F.coalesce("component", "stands_for").alias("component"),
-                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    ids = rows.select("doc_id", "key")
-    members = ids.join(stands, "key")
+    # Back from sets to documents.  An empty set links with nothing.
+    links = found.groupBy("key").agg(F.sum("links").alias("links")).withColumnRenamed("key", "stands_for")
+    nodes = groups.withColumnRenamed("node", "stands_for").join(links, "stands_for", "full")
+    empty = F.col("size") == 0
+    sets = (sets.join(nodes, "stands_for", "left")
+            .select("key", "size", F.when(empty, F.col("key")).otherwise(F.coalesce("component", "stands_for")).alias("component"),
+                    F.when(empty, 0).otherwise(F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    members = stable(rows.select("doc_id", "key").join(sets, "key"))
     least = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = members.join(least, "component").select("key", "component_id", "n_links").distinct()
-    return (ids.join(sets.select("key", "size"), "key", "left").join(named, "key", "left")
-            .select("doc_id", F.coalesce("size", F.lit(0)).alias("n_shingles"),
-                    F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    return members.join(least, "component").select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
