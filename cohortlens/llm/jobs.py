@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import codec, fingerprints, jaccard_join, language_id, packing, topk_search, toxicity
+from cohortlens.llm import codec, fingerprints, jaccard_join, language_id, packing, quality, topk_search, toxicity
 from cohortlens.llm import token_counts as counts
 from cohortlens.sources.tables import read_table
 
@@ -79,3 +79,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit(docs, labels.filter(fold(5) != 0))
     return (toxicity.score(docs.select("doc_id", "text"), model)
             .select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is good, learned from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit(docs, labels.filter(fold(5) != 0))
+    return (quality.score(docs.select("doc_id", "text", "source", "lang"), model)
+            .select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
