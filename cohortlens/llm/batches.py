@@ -1,10 +1,11 @@
-"""Helpers for NumPy code that works on many texts at once."""
+"""Helpers for code that works on many texts at once, and for tables with any columns."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -33,3 +34,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
     return x ^ x >> np.uint64(31)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

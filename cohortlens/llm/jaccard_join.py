@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import MIX, mixed
+from cohortlens.llm.batches import MIX, mixed, unused_name
 from cohortlens.llm.bpe import Remembered
 from cohortlens.llm.components import connected_components
 from cohortlens.session import stable
@@ -217,26 +217,9 @@ def _least_overlap(percent: int) -> Column:
     return F.ceil(F.col("size") * percent / 100)
 
 
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of documents that are linked by similar sets of word n-grams.
-
-    Two documents link when the overlap of their sets of ``width``-word n-grams
-    is at least ``percent`` of their union.  ``docs`` has ``doc_id`` and
-    ``text``; other columns are ignored.  The result has a row per input row:
-    ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links
-    lead to) and ``n_links`` (documents it links with).  All links are found.
-
-    A null text, or one without words, has an empty set and links with nothing.
-    A repeated row counts as one document, and its repeats get the same result.
-    Rows that share an id but not the text are documents of their own.  Rows
-    without an id are searched too; a group of such rows alone has a null
-    ``component_id``.
-
-    Within one block of documents that are all alike but not equal, the work
-    grows with the square of the block's size.  It is split into tiles of
-    bounded size, and each tile returns one row per document, never the pairs.
-    """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("key"))
+def _linked(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Every row with its key, the size of its set, its links, its component, and the key that stays of that."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64(F.col("doc_id").cast("long"), "text").alias("key"))
     # The smallest key stands for all documents with the same set.
     sets = stable(_screened(rows.select("key", F.coalesce("text", F.lit("")).alias("text")), width, percent))
     first = sets.groupBy("content", "size").agg(F.min("key").alias("stands_for"), F.count("*").alias("copies"))
@@ -270,5 +253,37 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
             .select("key", "size", F.when(empty, F.col("key")).otherwise(F.coalesce("component", "stands_for")).alias("component"),
                     F.when(empty, 0).otherwise(F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     members = stable(rows.select("doc_id", "key").join(sets, "key"))
-    least = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return members.join(least, "component").select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
+    named = members.groupBy("component").agg(
+        F.min("doc_id").alias("component_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("stays"))
+    return members.join(named, "component")
+
+
+def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Groups of documents that are linked by similar sets of word n-grams.
+
+    Two documents link when the overlap of their sets of ``width``-word n-grams
+    is at least ``percent`` of their union.  ``docs`` has ``doc_id`` and
+    ``text``; other columns are ignored.  The result has a row per input row:
+    ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links
+    lead to) and ``n_links`` (documents it links with).  All links are found.
+
+    A null text, or one without words, has an empty set and links with nothing.
+    A repeated row counts as one document, and its repeats get the same result.
+    Rows that share an id but not the text are documents of their own.  Rows
+    without an id are searched too; a group of such rows alone has a null
+    ``component_id``.
+
+    Within one block of documents that are all alike but not equal, the work
+    grows with the square of the block's size.  It is split into tiles of
+    bounded size, and each tile returns one row per document, never the pairs.
+    """
+    return (_linked(docs, width, percent)
+            .select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links"))
+
+
+def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of similar documents, that with the smallest id; all columns stay."""
+    key = unused_name(docs, "key")
+    stay = _linked(docs, width, percent).filter("key = stays").select(F.col("key").alias(key))
+    return (docs.withColumn(key, F.xxhash64(F.col("doc_id").cast("long"), "text")).join(stay.distinct(), key, "left_semi")
+            .dropDuplicates([key]).select(*(F.col(f"`{c}`") for c in docs.columns)))

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import codec, fingerprints, jaccard_join, language_id, packing, quality, topk_search, toxicity
+from cohortlens.llm import codec, fingerprints, jaccard_join, language_id, packing, quality, subword_lm, topk_search, toxicity
 from cohortlens.llm import token_counts as counts
 from cohortlens.sources.tables import read_table
 
@@ -88,3 +88,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit(docs, labels.filter(fold(5) != 0))
     return (quality.score(docs.select("doc_id", "text", "source", "lang"), model)
             .select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Log10 probability of every document under a subword model learned from nine tenths of them."""
+    vocabulary = Path(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    return subword_lm.score(read_table(spark, data_dir, "documents"), vocabulary, fold(10) == 0)

@@ -74,7 +74,8 @@ def fit(docs: DataFrame, clusters: int = 4, per_language: int = 2000) -> Languag
 
     The weights of the n-grams come from all rows.  The centroids of a language
     come from a bounded sample, about ``per_language`` of its rows, chosen by a
-    hash of the text.
+    hash of the text.  The model holds every language, so there are few enough
+    to send their counts to all tasks.
     """
     docs = docs.select("text", F.col("lang").alias("language")).filter(F.col("text").isNotNull() & F.col("language").isNotNull())
 
@@ -97,7 +98,7 @@ def fit(docs: DataFrame, clusters: int = 4, per_language: int = 2000) -> Languag
 
     shares = docs.groupBy("language").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
     hashed = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = docs.join(shares, "language").filter(hashed < F.col("share"))
+    sample = docs.join(F.broadcast(shares), "language").filter(hashed < F.col("share"))
     found = sorted(map(tuple, sample.groupBy("language").applyInPandas(centroids, "language string, centroid binary").collect()))
     return LanguageModel(weights, np.array([np.frombuffer(c, np.float32) for _, c in found]).reshape(-1, GRAMS),
                          [language for language, _ in found])
