@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -36,6 +37,33 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
+def dealt(parts: np.ndarray, n: int, columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
+    """Entries split into parts 0 to n - 1: a row for each part, with its entries as lists.
+
+    Spark then moves a few long rows instead of many short ones.
+    """
+    order, sizes = np.argsort(parts, kind="stable"), np.bincount(parts, minlength=n)
+    ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, c.take(pa.array(order)) if isinstance(c, pa.Array) else pa.array(c[order]))
+             for c in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(n)), *lists], ["part", *columns])
+
+
+def entries(table: pa.Table, *columns: str) -> list[np.ndarray]:
+    """All entries of list columns made by ``dealt``."""
+    return [table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in columns]
+
+
+def hash_ranges(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Which of n equal ranges each 64-bit hash lies in."""
+    return ((hashes.view(np.uint64) >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
+
+
+def starts(x: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start."""
+    return np.flatnonzero(np.concatenate([np.ones(min(1, len(x)), bool), x[1:] != x[:-1]]))
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until ``df`` has no such column."""
     taken = {c.lower() for c in df.columns}

@@ -15,7 +15,7 @@ from heapq import heapify, heappop, heappush
 from tokenizers import Tokenizer
 
 #: Chunks a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
 #: White space as Unicode defines it (Python's own class also takes four control characters).
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
@@ -87,15 +87,27 @@ class MergeRules:
         return merges
 
 
+_in_use: dict = {}
+
+
+def only(memory: dict, limit: int = REMEMBERED) -> None:
+    """Keep no more than ``limit`` entries in ``memory``, and none in what another operator has left in this worker."""
+    global _in_use
+    if _in_use is not memory:
+        _in_use.clear()
+        _in_use = memory
+    if len(memory) >= limit:
+        memory.clear()
+
+
 class Remembered(dict):
     """Results by chunk, worked out by ``find`` when a chunk is new."""
 
-    def __init__(self, find, limit: int = REMEMBERED):
-        self.find, self.limit = find, limit
+    def __init__(self, find):
+        self.find = find
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
+        only(self)
         value = self[key] = self.find(key)
         return value
 

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import MIX, mixed, unused_name
+from cohortlens.llm.batches import MIX, dealt, entries, hash_ranges, mixed, starts, unused_name
 from cohortlens.llm.bpe import Remembered
 from cohortlens.llm.components import connected_components
 from cohortlens.session import stable
@@ -53,10 +53,6 @@ def shingles(text: bytes, width: int) -> np.ndarray:
     return np.unique(grams.view(np.int64))
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), pa.array(values, kind))
-
-
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
     """Keys and n-gram sets of documents, some at a time, from ``key, text``."""
     for batch in batches:
@@ -65,25 +61,9 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.nd
             yield keys[at:at + TOGETHER], [shingles(t.as_py(), width) for t in texts[at:at + TOGETHER]]
 
 
-def _dealt(keys: np.ndarray, sets: list[np.ndarray], ranges: int) -> list[pa.ListArray]:
-    """The keys and n-grams of some sets, split into ranges of the n-grams' hash.
-
-    The ranges hold about as many n-grams each, whatever the documents have in common.
-    """
-    owners, grams = np.repeat(keys, [len(s) for s in sets]), np.concatenate(sets)
-    part = ((grams.view(np.uint64) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    sizes = np.bincount(part, minlength=ranges)
-    return [_lists(x[order], sizes, pa.int64()) for x in (owners, grams)]
-
-
-def _flat(table: pa.Table, *columns: str) -> list[np.ndarray]:
-    return [table[c].combine_chunks().flatten().to_numpy() for c in columns]
-
-
-def _starts(x: np.ndarray) -> np.ndarray:
-    """Where runs of equal values start."""
-    return np.flatnonzero(np.concatenate([np.ones(min(1, len(x)), bool), x[1:] != x[:-1]]))
+def _entries(keys: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams of some sets, and the key of each."""
+    return np.repeat(keys, [len(s) for s in sets]), np.concatenate(sets)
 
 
 def _held_by_several(keys: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,7 +73,7 @@ def _held_by_several(keys: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, n
     new = np.ones(len(keys), bool)  # a repeated row counts once
     new[1:] = (grams[1:] != grams[:-1]) | (keys[1:] != keys[:-1])
     keys, grams = keys[new], grams[new]
-    lengths = np.diff(_starts(grams), append=len(grams))
+    lengths = np.diff(starts(grams), append=len(grams))
     spread = np.repeat(lengths, lengths)
     keys, grams, spread = keys[spread > 1], grams[spread > 1], spread[spread > 1]
     order = np.argsort(keys, kind="stable")
@@ -117,29 +97,36 @@ def _screened(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, sets in _sets(batches, width):
             seen = [s[(s & 255) < kept] for s in sets]
-            part = keys % ranges
-            order, counts = np.argsort(part, kind="stable"), np.bincount(part, minlength=ranges)
-            about = (keys, np.array([len(s) for s in sets]), np.array([len(s) for s in seen]),
-                     np.array([xxhash.xxh3_64_intdigest(s) for s in sets], np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(ranges)), *_dealt(keys, seen, ranges),
-                                              *(_lists(x[order], counts, pa.int64()) for x in about)],
-                                             ["part", "keys", "grams", "ids", "sizes", "seen", "contents"])
+            owners, grams = _entries(keys, seen)
+            about = {"ids": keys, "sizes": np.array([len(s) for s in sets]), "seen": np.array([len(s) for s in seen]),
+                     "contents": np.array([xxhash.xxh3_64_intdigest(s) for s in sets], np.uint64).view(np.int64)}
+            shown, told = dealt(hash_ranges(grams, ranges), ranges, {"keys": owners, "grams": grams}), dealt(keys % ranges, ranges, about)
+            yield pa.RecordBatch.from_arrays([*shown.columns, *told.columns[1:]], [*shown.schema.names, *about])
 
     def count(table: pa.Table) -> pa.Table:
-        keys, _, _ = _held_by_several(*_flat(table, "keys", "grams"))
-        starts = _starts(keys)
-        about, none = _flat(table, "ids", "sizes", "seen", "contents"), pa.nulls(len(starts), pa.int64())
-        held = pa.concat_arrays([pa.nulls(len(about[0]), pa.int64()), pa.array(np.diff(starts, append=len(keys)))])
-        return pa.table([pa.array(np.concatenate([about[0], keys[starts]])),
-                         *(pa.concat_arrays([pa.array(x), none]) for x in about[1:]), held],
-                        ["key", "size", "seen", "content", "held"])
-
-    lists = ", ".join(f"{c} array<long>" for c in ("keys", "grams", "ids", "sizes", "seen", "contents"))
+        keys, _, _ = _held_by_several(*entries(table, "keys", "grams"))
+        at = starts(keys)
+        ids, sizes, seen, contents = entries(table, "ids", "sizes", "seen", "contents")
+        none, held = np.zeros(len(at), np.int64), np.diff(at, append=len(keys))
+        found = {"keys": np.concatenate([ids, keys[at]]), "held": np.concatenate([np.zeros(len(ids), np.int64), held])}
+        found |= {c: np.concatenate([x, none]) for c, x in (("sizes", sizes), ("seen", seen), ("contents", contents))}
+        return pa.Table.from_batches([dealt(found["keys"] % ranges, ranges, found)])
+
+    def finish(table: pa.Table) -> pa.Table:
+        # A key has one entry about itself, or equal ones for repeated rows, and one for each range; the others are 0.
+        keys, held, sizes, seen, contents = entries(table, "keys", "held", "sizes", "seen", "contents")
+        order = np.lexsort((-sizes, keys))
+        keys, held = keys[order], held[order]
+        at = starts(keys)
+        first = order[at]
+        held = np.add.reduceat(held, at) if len(at) else held
+        return pa.table({"key": keys[at], "size": sizes[first], "seen": seen[first], "content": contents[first], "held": held})
+
+    lists = "part long, " + ", ".join(f"{c} array<long>" for c in ("keys", "grams", "ids", "sizes", "seen", "contents"))
+    counts = "part long, " + ", ".join(f"{c} array<long>" for c in ("keys", "held", "sizes", "seen", "contents"))
     may_lack = F.col("size") - _least_overlap(percent)
-    return (docs.mapInArrow(deal, f"part long, {lists}").groupBy("part")
-            .applyInArrow(count, "key long, size long, seen long, content long, held long").groupBy("key")
-            .agg(F.max("size").alias("size"), F.max("seen").alias("seen"), F.max("content").alias("content"),
-                 F.coalesce(F.sum("held"), F.lit(0)).alias("held"))
+    return (docs.mapInArrow(deal, lists).groupBy("part").applyInArrow(count, counts)
+            .groupBy("part").applyInArrow(finish, "key long, size long, seen long, content long, held long")
             .select("key", "size", "content", ((F.col("size") > 0) & (F.col("seen") - F.col("held") <= may_lack)).alias("likely")))
 
 
@@ -149,18 +136,24 @@ def _shared(docs: DataFrame, width: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, sets in _sets(batches, width):
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(ranges)), *_dealt(keys, sets, ranges)], ["part", "keys", "grams"])
+            owners, grams = _entries(keys, sets)
+            yield dealt(hash_ranges(grams, ranges), ranges, {"keys": owners, "grams": grams})
 
     def count(table: pa.Table) -> pa.Table:
-        keys, grams, spread = _held_by_several(*_flat(table, "keys", "grams"))
-        starts = _starts(keys)
-        sizes = np.diff(starts, append=len(keys))
-        return pa.table([pa.array(keys[starts]), _lists(grams, sizes, pa.int64()), _lists(spread, sizes, pa.int32())],
+        keys, grams, spread = _held_by_several(*entries(table, "keys", "grams"))
+        return pa.Table.from_batches([dealt(keys % ranges, ranges, {"keys": keys, "grams": grams, "spread": spread})])
+
+    def finish(table: pa.Table) -> pa.Table:
+        keys, grams, spread = entries(table, "keys", "grams", "spread")
+        order = np.argsort(keys, kind="stable")
+        at = starts(keys[order])
+        ends = pa.array(np.append(at, len(keys)), pa.int32())
+        return pa.table([pa.array(keys[order][at]), *(pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (grams, spread))],
                         ["key", "grams", "spread"])
 
     return (docs.mapInArrow(deal, "part long, keys array<long>, grams array<long>").groupBy("part")
-            .applyInArrow(count, "key long, grams array<long>, spread array<int>").groupBy("key")
-            .agg(F.flatten(F.collect_list("grams")).alias("grams"), F.flatten(F.collect_list("spread")).alias("spread")))
+            .applyInArrow(count, "part long, keys array<long>, grams array<long>, spread array<long>").groupBy("part")
+            .applyInArrow(finish, "key long, grams array<long>, spread array<long>"))
 
 
 def _search(percent: int):
@@ -174,8 +167,8 @@ def _search(percent: int):
         one_side = side.min() == side.max()
         listed = np.ones(len(grams), bool) if one_side else side[owner] == side.min()
         places = np.sort(grams[listed] * len(keys) + owner[listed])  # all inverted lists in a row
-        starts = np.searchsorted(places, np.arange(grams.max() + 2) * len(keys))
-        spread = np.diff(starts)
+        begins = np.searchsorted(places, np.arange(grams.max() + 2) * len(keys))
+        spread = np.diff(begins)
         links, root = np.zeros(len(keys), np.int64), np.arange(len(keys))
 
         def top(i: int) -> int:
@@ -193,7 +186,7 @@ def _search(percent: int):
                 continue
             n_long = min(need - 1, int(need / (0.0085 * log2(spread[own[-1]] + 1) + 1)))
             short, long = own[:len(own) - n_long], own[len(own) - n_long:]
-            merged = merge(*((places[starts[g]:starts[g + 1]] % len(keys)).tolist() for g in short))
+            merged = merge(*((places[begins[g]:begins[g + 1]] % len(keys)).tolist() for g in short))
             found = [(j, n) for j, n in ((j, sum(1 for _ in run)) for j, run in groupby(merged))
                      if n >= need - n_long and (j < i or not one_side)]
             if not found:

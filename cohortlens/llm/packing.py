@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortlens.llm.batches import groups
-from cohortlens.llm.bpe import REMEMBERED
+from cohortlens.llm.bpe import only
 from cohortlens.session import stable
 
 DIMENSIONS, BITS = 3, 16
@@ -112,8 +112,7 @@ class _Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words, known = [*map(self._words, texts)], self.known
-        if len(known) > REMEMBERED:
-            known.clear()
+        only(known)
         new = {w for w in set().union(*filter(None, words)) if w not in known}
         # A full stop or comma after letters is a word of its own, so only the letters need encoding.
         stopped = {w for w in new if w[-1:] in self.STOPS and w[:-1].isalpha()}

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cohortlens.llm.batches import groups
+from cohortlens.llm.batches import dealt, entries, groups, hash_ranges
 from cohortlens.session import stable
 
 #: Words spelled at once, characters read at once, and words that a worker remembers.
@@ -129,10 +129,6 @@ class _Words:
         return np.fromiter((p for t in texts for p in map(self.place.__getitem__, t)), np.int64, sum(map(len, texts)))
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), pa.array(values))
-
-
 def score(docs: DataFrame, vocabulary: bytes, held_out: Column, novel: float = 0.05) -> DataFrame:
     """Log10 probability of every document, under this model and under plain word counts.
 
@@ -170,52 +166,53 @@ def score(docs: DataFrame, vocabulary: bytes, held_out: Column, novel: float = 0
                 entries, counts = np.unique(np.repeat(np.arange(len(texts)), sizes) << 32 | places, return_counts=True)
                 text, places = entries >> 32, entries & 0xFFFFFFFF
                 hashes = known.hashes[places]
-                part = ((hashes.view(np.uint64) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-                order, dealt = np.argsort(part, kind="stable"), np.bincount(part, minlength=ranges)
                 rows = np.arange(row, row + len(texts))
-                home = rows % ranges
-                by_home, at_home = np.argsort(home, kind="stable"), np.bincount(home, minlength=ranges)
-                about = pa.StructArray.from_arrays([pa.array(rows), ids[at:at + len(texts)], pa.array(held[at:at + len(texts)]),
-                                                    pa.array(sizes + 1)], ["row", "doc_id", "held_out", "n_tokens"])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(ranges)),
-                     *(_lists(x[order], dealt) for x in (rows[text], hashes, counts.astype(np.int32), ~held[at:at + len(texts)][text], known.logs[places])),
-                     pa.ListArray.from_arrays(np.r_[0, np.cumsum(at_home)].astype(np.int32), about.take(pa.array(by_home)))],
-                    ["part", "rows", "words", "counts", "trained", "logs", "about"])
+                told = dealt(rows % ranges, ranges, {"ids": rows, "about": pa.StructArray.from_arrays(
+                    [ids[at:at + len(texts)], pa.array(held[at:at + len(texts)]), pa.array(sizes + 1)], ["doc_id", "held_out", "n_tokens"])})
+                shown = dealt(hash_ranges(hashes, ranges), ranges, {
+                    "rows": rows[text], "words": hashes, "counts": counts.astype(np.int32), "trained": ~held[at:at + len(texts)][text],
+                    "logs": known.logs[places]})
+                yield pa.RecordBatch.from_arrays([*shown.columns, *told.columns[1:]], [*shown.schema.names, *told.schema.names[1:]])
                 row, at = row + len(texts), at + len(texts)
 
     def add_up(table: pa.Table) -> pa.Table:
-        rows, words, counts, trained, logs = (table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-                                              for c in ("rows", "words", "counts", "trained", "logs"))
+        rows, words, counts, trained, logs = entries(table, "rows", "words", "counts", "trained", "logs")
         _, word = np.unique(words, return_inverse=True)
         seen = np.bincount(word, counts * trained)
         c = seen[word]
         with np.errstate(divide="ignore"):
             own = np.logaddexp(np.log(c) + counted, logs + spelled) / np.log(10)
         rows, at = np.unique(rows, return_inverse=True)
-        sums = [np.bincount(at, counts * x, len(rows)) for x in (c > 0, np.log10(c + 0.1), own)]
-        about = pa.chunked_array([table["about"].combine_chunks().flatten()]).combine_chunks()
-        n, total = len(rows), len(rows) + len(about) + 1
-        fill = lambda kind, k: pa.nulls(k, kind)
-        columns = {"row": pa.concat_arrays([pa.array(rows), about.field("row"), pa.array([-1])])}
-        for c, kind in (("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64())):
-            columns[c] = pa.concat_arrays([fill(kind, n), about.field(c), fill(kind, 1)])
-        for c, x in zip(("n_known", "base_score", "score"), sums):
-            columns[c] = pa.concat_arrays([pa.array(x), fill(pa.float64(), total - n)])
-        columns["distinct"] = pa.concat_arrays([fill(pa.int64(), total - 1), pa.array([int((seen > 0).sum())])])
-        return pa.table(columns)
-
-    parts = (docs.mapInArrow(deal, "part long, rows array<long>, words array<long>, counts array<int>, trained array<boolean>, "
-                                   "logs array<float>, about array<struct<row:long,doc_id:long,held_out:boolean,n_tokens:long>>")
-             .groupBy("part").applyInArrow(add_up, "row long, doc_id long, held_out boolean, n_tokens long, n_known double, "
-                                                   "base_score double, score double, distinct long"))
-    sums = stable(parts.groupBy("row").agg(*(F.max(c).alias(c) for c in ("doc_id", "held_out", "n_tokens")),
-                                           *(F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("n_known", "base_score", "score")),
-                                           F.sum("distinct").alias("distinct")))
-    distinct = (sums.filter("row = -1").agg(F.sum("distinct")).first()[0] or 0) + (ends > 0)
+        sums = {n: np.bincount(at, counts * x, len(rows)).astype(float) for n, x in (("known", c > 0), ("base", np.log10(c + 0.1)), ("own", own))}
+        sent = dealt(rows % ranges, ranges, {"rows": rows} | sums)
+        # What is known about the documents of this part, and its number of distinct words, stay in it.
+        here = np.arange(ranges) == table["part"][0].as_py()
+        about = [table[c].combine_chunks().flatten() for c in ("ids", "about")]
+        ends = pa.array(np.append(0, np.cumsum(here * len(about[0]))), pa.int32())
+        return pa.Table.from_arrays([*sent.columns, *(pa.ListArray.from_arrays(ends, c) for c in about), pa.array(here * int((seen > 0).sum()))],
+                                    [*sent.schema.names, "ids", "about", "distinct"])
+
+    def finish(table: pa.Table) -> pa.Table:
+        """A row for each document, and one without ``n_tokens`` for the number of distinct words."""
+        rows, ids, *sums = entries(table, "rows", "ids", "known", "base", "own")
+        about = table["about"].combine_chunks().flatten()
+        order = np.argsort(ids)
+        at = order[np.searchsorted(ids, rows, sorter=order)] if len(ids) else rows
+        documents = pa.table([about.field("doc_id"), about.field("held_out"), about.field("n_tokens"),
+                              *(pa.array(np.bincount(at, x, len(ids)).astype(float)) for x in sums), pa.nulls(len(ids), pa.int64())], names)
+        return pa.concat_tables([documents, pa.table([*(pa.nulls(1, t) for t in documents.schema.types[:-1]),
+                                                      pa.array([table["distinct"].to_numpy().sum()])], names)])
+
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "distinct"]
+    about = "ids array<long>, about array<struct<doc_id:long,held_out:boolean,n_tokens:long>>"
+    sums = stable(
+        docs.mapInArrow(deal, f"part long, rows array<long>, words array<long>, counts array<int>, trained array<boolean>, logs array<float>, {about}")
+        .groupBy("part").applyInArrow(add_up, f"part long, rows array<long>, known array<double>, base array<double>, own array<double>, {about}, distinct long")
+        .groupBy("part").applyInArrow(finish, "doc_id long, held_out boolean, n_tokens long, n_known double, base_score double, score double, distinct long"))
+    distinct = (sums.agg(F.sum("distinct")).first()[0] or 0) + (ends > 0)
     tokens = ends + words
     each = float(np.log10(tokens + 0.1 * (distinct + 1)))
-    return sums.filter("row >= 0").select(
+    return sums.filter("n_tokens is not null").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + int(ends > 0)).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base_score") + float(np.log10(ends + 0.1)) - F.col("n_tokens") * each).alias("base_score"),

@@ -60,7 +60,7 @@ def _marks(word: bytes, learned: frozenset[str]) -> int:
     if plain in INSULTS or not learned.isdisjoint(_stems(plain)):
         found |= INSULT
     elif not plain.isalpha():
-        bare = re.sub(r"[\W\d_]+", "", text.lower().translate(DISGUISES))
+        bare = re.sub(r"[\W\d_]+", "", text.lower().rstrip("!?.,").translate(DISGUISES))
         if bare in INSULTS and not plain.isdigit():
             found |= INSULT | DISGUISED
     return found | (SHOUTED if len(plain) > 2 and text.isupper() else 0)
