@@ -7,6 +7,7 @@ labels, which cover other languages and inflected forms.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.bpe import Remembered
+from cohortlens.llm.bpe import Remembered, only
 from cohortlens.session import stable
 
 #: Insults, looked for in any inflected text once digits and signs that stand for letters are undone.
@@ -108,11 +109,11 @@ def learn_stems(rows: DataFrame, most: int = 5000) -> frozenset[str]:
     texts (by Chernoff's bound on the binomial tail).
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stems = Remembered(lambda word: _stems(_plain(word)))
         found = Counter(), Counter()
+        only(found[0], limit=sys.maxsize)
         for batch in batches:
             for text, label in zip(batch["text"].cast(pa.binary()), batch["label"].to_pylist()):
-                found[label].update(set().union(*map(stems.__getitem__, set(text.as_py().split()))))
+                found[label].update(set().union(*map(_stems, map(_plain, set(text.as_py().split())))))
         for label, counts in enumerate(found):
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array([label] * len(counts), pa.int64()),
                                               pa.array(counts.values(), pa.int64())], ["stem", "label", "texts"])
