@@ -12,6 +12,7 @@ per-query top-k.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -49,30 +50,36 @@ TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 # --- chunking ------------------------------------------------------------------------------
 
+class BreakPoints:
+    """Where a text may be cut: the offset after every separator, by separator."""
+
+    def __init__(self, text: str):
+        # The lookahead also finds separators that overlap, as in three line breaks in a row.
+        self.offsets = [([m.start() + len(s) for m in re.finditer(f"(?={re.escape(s)})", text)], len(s)) for s in SEPARATORS]
+
+    def last(self, start: int, end: int, beyond: int) -> int | None:
+        """The last cut up to ``end`` for the first separator that has one in the window and past ``beyond``."""
+        for cuts, width in self.offsets:
+            i = bisect_right(cuts, end) - 1
+            if i >= 0 and cuts[i] - width > start and cuts[i] > beyond:
+                return cuts[i]
+        return None
+
+
 def window_cuts(text: str, size: int = 500, overlap: int = 100) -> list[tuple[int, int]]:
-    """(start, end) of each window of the sliding chunker.
+    """(start, end) of overlapping windows that end at a separator where there is one.
 
-    A window ends at the last separator inside it (tried in order) whose cut
-    passes the previous cut; the next window starts ``overlap`` characters
-    before the cut but always moves forward, and the walk stops at the end.
+    Each window ends past the one before, and starts ``overlap`` characters
+    before that one's end, but always after its start.
     """
-    out = []
-    n = len(text)
-    start, prev = 0, 0
-    while start < n:
-        end = start + size
-        if end < n:
-            for sep in SEPARATORS:
-                brk = text.rfind(sep, start, end)
-                if brk != -1 and brk + len(sep) > prev:
-                    end = brk + len(sep)
-                    break
-        out.append((start, min(end, n)))
-        prev = end
-        if end >= n:
-            break
-        start = max(start + 1, end - overlap)
-    return out
+    windows = [(0, 0)]
+    breaks = BreakPoints(text) if len(text) > size else None
+    while windows[-1][1] < len(text):
+        before, cut = windows[-1]
+        start = max(before + 1, cut - overlap) if cut else 0
+        limit = start + size
+        windows.append((start, len(text) if limit >= len(text) else breaks.last(start, limit, cut) or limit))
+    return windows[1:]
 
 
 _HEADING = re.compile(r"^#[^\n]*", re.MULTILINE)
@@ -100,8 +107,8 @@ def chunk_document(text: str, size: int = 500, overlap: int = 100) -> list[tuple
 
 CHUNK_SCHEMA = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("chunk_index", T.IntegerType()),
-    T.StructField("offset", T.IntegerType()), T.StructField("text", T.StringType()),
-    T.StructField("section", T.StringType())])
+    T.StructField("total_chunks", T.IntegerType()), T.StructField("offset", T.IntegerType()),
+    T.StructField("text", T.StringType()), T.StructField("section", T.StringType())])
 
 
 def chunk_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "body", size: int = 500,
@@ -113,59 +120,37 @@ def chunk_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "bo
             for did, body in zip(pdf[id_col], pdf[text_col]):
                 if body is None:
                     continue
-                for i, (off, txt, sec) in enumerate(chunk_document(body, size, overlap)):
-                    rows.append((int(did), i, off, txt, sec))
+                chunks = chunk_document(body, size, overlap)
+                for i, (off, txt, sec) in enumerate(chunks):
+                    rows.append((int(did), i, len(chunks), off, txt, sec))
             yield pd.DataFrame(rows, columns=[f.name for f in CHUNK_SCHEMA.fields])
 
     chunks = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias(text_col)) \
         .mapInPandas(run, CHUNK_SCHEMA)
-    w = Window.partitionBy("doc_id")
     return chunks.select(
         "doc_id", "chunk_index", F.concat(F.col("doc_id").cast("string"), F.lit("_chunk_"),
                                           F.col("chunk_index").cast("string")).alias("chunk_id"),
-        F.count(F.lit(1)).over(w).cast("int").alias("total_chunks"), "section", "text", "offset")
-
-
-def _pack(text: str, budget: int, seps: tuple[str, ...]) -> list[str]:
-    """Pieces of at most ``budget`` characters: split on the first separator, pack greedily,
-    and split any piece still too long on the next separator (finally per character)."""
-    if len(text) <= budget:
-        return [text] if text.strip() else []
-    sep, rest = seps[0], seps[1:]
-    parts = text.split(sep) if sep else list(text)
-    pieces: list[str] = []
-    cur = None
-    for part in parts:
-        joined = part if cur is None else cur + sep + part
-        if len(joined) <= budget:
-            cur = joined
-            continue
-        if cur is not None:
-            pieces.append(cur)
-        cur = part
-    if cur is not None:
-        pieces.append(cur)
-    out: list[str] = []
-    for piece in pieces:
-        if len(piece) > budget and rest:
-            out.extend(_pack(piece, budget, rest))
-        elif piece.strip():
-            out.append(piece)
-    return out
+        "total_chunks", "section", "text", "offset")
 
 
 def recursive_split(text: str, size: int = 500, overlap: int = 100, min_chars: int = 30) -> list[str]:
-    """Alternative chunker: recursive split on paragraph, line, sentence and word boundaries.
+    """Chunks that end at the strongest boundary within reach: paragraph, line, sentence, then word.
 
-    Pieces are packed to leave room for the previous chunk's last ``overlap``
-    characters, which prefix every chunk after the first, so no chunk exceeds
-    ``size`` and no text is cut off.  Chunks under ``min_chars`` are dropped.
+    Every chunk after the first starts with the last ``overlap`` characters of
+    the one before and a space.  Room is left for them, so no chunk exceeds
+    ``size`` and no text is lost.  A word too long for a chunk is cut.  Chunks
+    under ``min_chars`` are dropped.
     """
-    budget = max(1, size - overlap - 1)
-    out: list[str] = []
-    for piece in _pack(text, budget, (*SEPARATORS, "")):
-        out.append(piece if not out else out[-1][-overlap:] + " " + piece)
-    return [c for c in out if len(c.strip()) >= min_chars]
+    room, breaks = max(1, size - overlap - 1), BreakPoints(text)
+    chunks: list[str] = []
+    start = 0
+    while start < len(text):
+        reach = start + room
+        end = len(text) if reach >= len(text) else breaks.last(start, reach, start) or reach
+        if body := text[start:end].strip():
+            chunks.append(f"{chunks[-1][-overlap:]} {body}" if chunks and overlap else body)
+        start = end
+    return [c for c in chunks if len(c.strip()) >= min_chars]
 
 
 def chunk_documents_recursive(docs: DataFrame, id_col: str = "doc_id", text_col: str = "body", size: int = 500,
@@ -308,19 +293,17 @@ def cosine_scores(vectors: DataFrame, queries: DataFrame, vkeys: list[str], qkey
                   col: str = "vector", min_score: float | None = None, max_queries: int = 10_000) -> DataFrame:
     """(vkeys..., query key, score) for every usable vector and query at or above ``min_score``.
 
-    The query table is checked to hold at most ``max_queries`` rows, gathered
-    into one array and broadcast; each vector is scored against the whole array
-    in one projection and only the pairs that clear ``min_score`` are emitted.
+    Queries are gathered into blocks of about ``max_queries``.  Each vector is
+    scored against a whole block in one projection, and only the pairs that
+    clear ``min_score`` are emitted.  A single block is broadcast.
     """
-    nq = queries.count()
-    if nq > max_queries:
-        raise ValueError(f"{nq} queries exceed the broadcast limit of {max_queries}; search in batches")
+    blocks = queries.count() // max_queries + 1
     v = vectors.filter(usable_vector(F.col(col)))
     v = v.select(*vkeys, F.col(col).alias("_v"), F.sqrt(_dot(F.col(col), F.col(col))).alias("_vn"))
     q = queries.select(F.struct(F.col(qkey).alias("qk"), F.col(col).alias("qv"),
                                 F.sqrt(_dot(F.col(col), F.col(col))).alias("qn")).alias("_q"))
-    qa = q.agg(F.collect_list("_q").alias("_qs")).withColumn("_key", F.lit(1))
-    j = v.withColumn("_key", F.lit(1)).join(F.broadcast(qa), "_key")
+    qa = q.groupBy(F.pmod(F.xxhash64("_q.qk"), F.lit(blocks)).alias("_block")).agg(F.collect_list("_q").alias("_qs"))
+    j = v.crossJoin(F.broadcast(qa) if blocks == 1 else qa)
     scored = F.transform(F.col("_qs"), lambda e: F.struct(e["qk"].alias(qkey),
                                                           (_dot(e["qv"], F.col("_v")) / (e["qn"] * F.col("_vn"))).alias("score")))
     if min_score is not None:

@@ -85,16 +85,15 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files:
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def aligned_stream(stream: DataFrame, frozen: FrozenBaseline, wave: int = 2, delay: str = "30 days",
+def aligned_stream(stream: DataFrame, frozen: FrozenBaseline, wave: int = 2,
                    spec: SurveySpec = DEFAULT_SPEC, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Aligned follow-up rows of a response stream, repeats of a response id dropped.
 
-    Repeats are exact copies, so they share the arrival time; keying the
-    de-duplication on (id, arrival time) under a watermark lets Spark forget
-    ids once the watermark has passed them.
+    Files may arrive in any order and any time late, so no watermark applies:
+    the state keeps the id of every response of the wave, and no row is lost.
     """
     rows = stream.filter(F.col(spec.wave_col) == wave)
-    rows = rows.withWatermark(spec.arrival_col, delay).dropDuplicates([spec.id_col, spec.arrival_col])
+    rows = rows.dropDuplicates([spec.id_col])
     out = align_rows(rows, frozen, spec, th)
     return out.select(spec.id_col, spec.time_col, spec.arrival_col, "segment", "distance", "weak_fit")
 

@@ -80,3 +80,16 @@ def test_empty_and_blank_documents_give_no_chunks():
 def test_stop_word_list_is_complete():
     assert len(ENGLISH_STOP_WORDS) == 318 and {"the", "and", "yourselves", "amoungst"} <= ENGLISH_STOP_WORDS
     assert not math.isnan(len(ENGLISH_STOP_WORDS))
+
+
+def test_cuts_lie_after_the_first_character_of_a_window():
+    assert window_cuts("\n" + "x" * 30, 10, 2)[0] == (0, 10)
+    assert window_cuts("ab\n\n" + "x" * 30, 10, 2)[0] == (0, 4)
+
+
+def test_recursive_split_loses_no_word():
+    text = "\n\n".join(" ".join(f"w{i}x{j}." for j in range(i % 9)) for i in range(60)) + " " + "y" * 500
+    chunks = recursive_split(text, 90, 20, min_chars=0)
+    assert max(map(len, chunks)) <= 90
+    bodies = [chunks[0], *(c[len(before[-20:]) + 1:] for before, c in zip(chunks, chunks[1:]))]
+    assert "".join("".join(bodies).split()) == "".join(text.split())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.plans import alignment, streams
@@ -11,14 +12,14 @@ from cohortlens.streaming import align as ST
 from tests.helpers import data_root
 
 
-def _split_by_arrival(spark, src: str, parts: int) -> str:
+def _split_by_arrival(spark, src: str, parts: int, in_order: bool = True) -> str:
     """Copy the responses into ``parts`` files in arrival order, then re-deliver some rows in one more file."""
     out = tempfile.mkdtemp(prefix="stream-src-")
     df = spark.read.parquet(f"{src}/responses.parquet")
     ts = df.select(F.unix_micros("received_at").alias("t")).agg(F.min("t"), F.max("t")).first()
     step = (ts[1] - ts[0]) / parts + 1
     part = F.floor((F.unix_micros("received_at") - F.lit(ts[0])) / F.lit(step)).cast("int")
-    for p in range(parts):
+    for p in (range(parts) if in_order else reversed(range(parts))):
         df.filter(part == p).write.mode("overwrite").parquet(f"{out}/responses.parquet/part{p}")
     # Copies of already delivered rows arriving again, as an export retried later would send them.
     df.filter(F.pmod(F.col("response_id"), F.lit(7)) == 0).write.mode("overwrite").parquet(
@@ -28,9 +29,10 @@ def _split_by_arrival(spark, src: str, parts: int) -> str:
     return out
 
 
-def test_stream_alignment_equals_batch_rule_after_restart(spark):
+@pytest.mark.parametrize("in_order", [True, False])
+def test_stream_alignment_equals_batch_rule_after_restart(spark, in_order):
     src = str(data_root() / "sf0.001")
-    folder = _split_by_arrival(spark, src, 3)
+    folder = _split_by_arrival(spark, src, 3, in_order)
     # The source folder is read in sub-folders; the stream reads every part below it.
     sink, ck = ST.new_run_dirs(spark, "align-test")
     frozen = streams.frozen_baseline(spark, src)
