@@ -15,7 +15,7 @@ from heapq import heapify, heappop, heappush
 from tokenizers import Tokenizer
 
 #: Chunks a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 #: White space as Unicode defines it (Python's own class also takes four control characters).
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
@@ -35,18 +35,32 @@ class MergeRules:
         self.merged = [self.vocab[a + b] for a, b in pairs]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._library = Tokenizer.from_str(tokenizer_json)
+        self._folds_case = self._words("A") == self._words("a")
+        self._space = self._words(" a")[0][:-1]
         self._cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
     def parts(self, text: str) -> list[str]:
         """The text cut around special tokens, which stand at the odd places."""
         return self._cut.split(text) if self._cut else [text]
 
-    def pieces(self, chunk: str) -> list[list[int]]:
-        """The chunk as words of initial symbols, one symbol per byte."""
+    def _words(self, chunk: str) -> list[str]:
         t = self._library
         if t.normalizer:
             chunk = t.normalizer.normalize_str(chunk)
-        words = [w for w, _ in t.pre_tokenizer.pre_tokenize_str(chunk)]
+        return [w for w, _ in t.pre_tokenizer.pre_tokenize_str(chunk)]
+
+    def pieces(self, chunk: str) -> list[list[int]]:
+        """The chunk as words of initial symbols, one symbol per byte.
+
+        Most chunks are one word of ASCII letters, perhaps after a space; what
+        the library makes of these is known without asking it.
+        """
+        letters = chunk[1:] if chunk[0] == " " else chunk
+        if letters.isascii() and letters.isalpha():
+            word = letters.lower() if self._folds_case else letters
+            words = [word if letters is chunk else self._space + word]
+        else:
+            words = self._words(chunk)
         return [[*map(self.vocab.__getitem__, w[:-1]), self.vocab[w[-1] + self.word_end]] for w in words]
 
     def merge(self, symbols: list[int]) -> int:
@@ -112,6 +126,14 @@ class Remembered(dict):
         return value
 
 
+def ends_in_stop(chunk: str) -> bool:
+    """Whether the chunk is a word with a full stop or comma, which is then a word of its own.
+
+    The letter before it must be ASCII: the lower case of some others ends in a mark, which joins the stop.
+    """
+    return len(chunk) > 1 and chunk[-1] in ".," and chunk[-2].isascii() and chunk[-2].isalpha()
+
+
 @lru_cache(maxsize=4)
 def merge_rules(tokenizer_json: str) -> MergeRules:
     return MergeRules(tokenizer_json)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlens.llm.bpe import CHUNK, MergeRules, Remembered, merge_rules
+from cohortlens.llm.bpe import CHUNK, MergeRules, Remembered, ends_in_stop, merge_rules
 
 
 def _byte_letters() -> dict[str, int]:
@@ -29,13 +29,16 @@ def _chunk_ids(tokenizer_json: str) -> Remembered:
     rules: MergeRules = merge_rules(tokenizer_json)
 
     def ids(chunk: str) -> bytes:
+        if ends_in_stop(chunk):
+            return known[chunk[:-1]] + known[chunk[-1]]
         found = []
         for word in rules.pieces(chunk):
             rules.merge(word)
             found += [s for s in word if s >= 0]
         return np.array(found, np.int32).tobytes()
 
-    return Remembered(ids)
+    known = Remembered(ids)
+    return known
 
 
 def encode_text(text: str, tokenizer_json: str) -> bytes:

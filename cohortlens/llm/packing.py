@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortlens.llm.batches import groups
-from cohortlens.llm.bpe import only
+from cohortlens.llm.bpe import ends_in_stop, only
 from cohortlens.session import stable
 
 DIMENSIONS, BITS = 3, 16
@@ -56,7 +56,6 @@ class _Encoder:
 
     #: Stands between new words that are encoded as one text.
     CUT = "\x01"
-    STOPS = (".", ",")
 
     def __init__(self, tokenizer_json: str):
         self.library = Tokenizer.from_str(tokenizer_json)
@@ -112,10 +111,10 @@ class _Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words, known = [*map(self._words, texts)], self.known
-        only(known)
+        only(known, limit=800_000)
         new = {w for w in set().union(*filter(None, words)) if w not in known}
         # A full stop or comma after letters is a word of its own, so only the letters need encoding.
-        stopped = {w for w in new if w[-1:] in self.STOPS and w[:-1].isalpha()}
+        stopped = {w for w in new if ends_in_stop(w) and w[:-1].isalpha()}
         self._learn_all((new - stopped).union(w for s in stopped for w in (s[:-1], s[-1]) if w not in known))
         for w in stopped:
             known[w] = known[w[:-1]] + known[w[-1]]

@@ -9,13 +9,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.bpe import CHUNK, Remembered, merge_rules
+from cohortlens.llm.bpe import CHUNK, Remembered, ends_in_stop, merge_rules
 
 
 @lru_cache(maxsize=4)
 def _chunk_counts(tokenizer_json: str) -> Remembered:
     rules = merge_rules(tokenizer_json)
-    return Remembered(lambda chunk: sum(len(word) - rules.merge(word) for word in rules.pieces(chunk)))
+
+    def count(chunk: str) -> int:
+        if ends_in_stop(chunk):
+            return counts[chunk[:-1]] + counts[chunk[-1]]
+        return sum([len(word) - rules.merge(word) for word in rules.pieces(chunk)])
+
+    counts = Remembered(count)
+    return counts
 
 
 def count_tokens(text: str, tokenizer_json: str) -> int:
