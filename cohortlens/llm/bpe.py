@@ -16,6 +16,8 @@ from tokenizers import Tokenizer
 
 #: Chunks a worker remembers before it starts afresh; bounds its memory.
 REMEMBERED = 600_000
+#: The same for chunks, whose merges take longer to work out again.
+CHUNKS = 1_500_000
 #: White space as Unicode defines it (Python's own class also takes four control characters).
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
@@ -117,11 +119,11 @@ def only(memory: dict, limit: int = REMEMBERED) -> None:
 class Remembered(dict):
     """Results by chunk, worked out by ``find`` when a chunk is new."""
 
-    def __init__(self, find):
-        self.find = find
+    def __init__(self, find, limit: int = REMEMBERED):
+        self.find, self.limit = find, limit
 
     def __missing__(self, key):
-        only(self)
+        only(self, self.limit)
         value = self[key] = self.find(key)
         return value
 

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlens.llm.bpe import CHUNK, MergeRules, Remembered, ends_in_stop, merge_rules
+from cohortlens.llm.bpe import CHUNK, CHUNKS, MergeRules, Remembered, ends_in_stop, merge_rules
 
 
 def _byte_letters() -> dict[str, int]:
@@ -37,7 +37,7 @@ def _chunk_ids(tokenizer_json: str) -> Remembered:
             found += [s for s in word if s >= 0]
         return np.array(found, np.int32).tobytes()
 
-    known = Remembered(ids)
+    known = Remembered(ids, CHUNKS)
     return known
 
 

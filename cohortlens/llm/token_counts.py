@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.bpe import CHUNK, Remembered, ends_in_stop, merge_rules
+from cohortlens.llm.bpe import CHUNK, CHUNKS, Remembered, ends_in_stop, merge_rules
 
 
 @lru_cache(maxsize=4)
@@ -21,7 +21,7 @@ def _chunk_counts(tokenizer_json: str) -> Remembered:
             return counts[chunk[:-1]] + counts[chunk[-1]]
         return sum([len(word) - rules.merge(word) for word in rules.pieces(chunk)])
 
-    counts = Remembered(count)
+    counts = Remembered(count, CHUNKS)
     return counts
 
 
