@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ def entries_from(summary: DataFrame, run_id: str, phase: str, agent: str,
         F.map_from_arrays(F.array(*kv[0::2]), F.array(*kv[1::2])).alias("details"))
 
 
+def step_entries(run_id: str, phase: str, steps: dict[str, tuple[DataFrame, dict[str, F.Column]]]) -> DataFrame:
+    """The entries of several steps: for each step's name, its small summary table and the details to keep."""
+    return reduce(DataFrame.unionByName,
+                  [entries_from(summary, run_id, phase, step, details) for step, (summary, details) in steps.items()])
+
+
 def append_entries(entries: DataFrame, path: str) -> None:
     """Append entries to the audit table at ``path`` (Parquet)."""
     entries.write.mode("append").parquet(path)

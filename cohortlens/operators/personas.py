@@ -51,6 +51,36 @@ def flatten_persona(parsed: Column, items: list[str], mode_cols: list[str]) -> l
     return cols
 
 
+def verify_claims(personas: DataFrame, segments: DataFrame, items: list[str], mode_cols: list[str]) -> DataFrame:
+    """One row per persona and stated claim: what it says, the segment's value and whether they agree.
+
+    Sizes must be equal, shares may differ by 0.05 and item values by 0.0005;
+    texts are compared trimmed and without case. ``segments`` has a row per
+    segment with the facts and a map of item ``directions``.
+    """
+    numbers = [("size", F.col("n"), 0.0), ("pct", F.col("s.pct"), 0.05),
+               *[(f"{c}_value", F.col(f"s.{c}"), 0.0005) for c in items]]
+    texts = [*[(f"{c}_direction", F.col("directions")[c]) for c in items],
+             *[(f"mode_{c}", F.col(f"s.{c}")) for c in mode_cols]]
+
+    def claim(name: str, number: Column, actual: Column, text: Column, actual_text: Column, tolerance: float) -> Column:
+        return F.struct(F.lit(name).alias("claim"), number.cast("double").alias("stated_number"),
+                        actual.cast("double").alias("actual_number"), text.cast("string").alias("stated_text"),
+                        actual_text.cast("string").alias("actual_text"), F.lit(tolerance).alias("_tolerance"))
+
+    none = F.lit(None)
+    claims = [claim(name, F.col(f"p.{name}"), fact, none, none, tol) for name, fact, tol in numbers]
+    claims += [claim(name, none, none, F.col(f"p.{name}"), fact, 0.0) for name, fact in texts]
+    joined = personas.alias("p").join(segments.alias("s"), F.col("p.cluster_id") == F.col("s.segment"), "left")
+    rows = joined.select("p.reply_id", F.col("s.segment").isNotNull().alias("_known"), F.inline(F.array(*claims))) \
+        .filter("stated_number is not null or stated_text is not null")
+    gap = F.round(F.abs(F.col("stated_number") - F.col("actual_number")), 9)
+    agrees = F.coalesce(gap <= F.col("_tolerance"),
+                        F.lower(F.trim("stated_text")) == F.lower(F.trim("actual_text")), F.lit(False))
+    return rows.withColumn("status", F.when(~F.col("_known"), "UNKNOWN_SEGMENT").when(agrees, "SUPPORTED")
+                           .otherwise("CONTRADICTED")).drop("_known", "_tolerance")
+
+
 def comment_codes(df: DataFrame, label: str, key: str, text: str, min_comments: int = 10, min_mentions: int = 3,
                   n_quotes: int = 3, stop_words: frozenset[str] = ENGLISH_STOP_WORDS) -> DataFrame:
     """Recurring tokens of each segment's comments with mentions, support and the earliest quotes.

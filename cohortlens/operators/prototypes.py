@@ -70,8 +70,8 @@ class PrototypeFit:
                                         for x in (F.lit(c), F.lit(s))])})
 
     def save(self, spark, path: str) -> None:
-        """Write the model table (Parquet) so a later wave can be scored with it."""
-        self.to_frame(spark).write.mode("overwrite").parquet(path)
+        """Write the model table (Parquet) to a new folder so a later wave can be scored with it."""
+        self.to_frame(spark).write.parquet(path)
 
 
 def load_fit(spark, path: str, items: list[str], cats: list[str]) -> tuple[SG.SegmentModel, Scaler]:

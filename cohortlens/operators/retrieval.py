@@ -359,7 +359,7 @@ def corpus_stats(chunks: DataFrame, docs: DataFrame) -> DataFrame:
                  F.count_if(F.col("section") == "General").alias("general_chunks"))
 
 
-def save_index(chunks: DataFrame, vocab: DataFrame, postings: DataFrame, path: str, mode: str = "overwrite") -> None:
+def save_index(chunks: DataFrame, vocab: DataFrame, postings: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the chunk table, vocabulary, postings and manifest under ``path`` as Parquet tables."""
     base = path.rstrip("/")
     chunks.write.mode(mode).parquet(f"{base}/chunks")

@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from cohortlens.operators import fairness as FA
 from cohortlens.operators import quality as Q
 from cohortlens.operators import segments as SG
-from cohortlens.operators.prepare import apply_scaler, fit_scaler
-from cohortlens.plans.screening import two_hurdle_kept
+from cohortlens.operators import screening as S
+from cohortlens.operators.audit import step_entries
+from cohortlens.operators.prepare import Scaler, apply_scaler, fit_scaler
+from cohortlens.plans.screening import two_hurdle_flags, two_hurdle_kept
+from cohortlens.session import new_run_folder
+from cohortlens.sources.outputs import write_outputs
 from cohortlens.sources.tables import read_table, responses
 from cohortlens.spec import DEFAULT_SPEC as SPEC, DEFAULT_THRESHOLDS as TH
 
@@ -79,24 +83,75 @@ def shape_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return SG.distances_long(_followup_complete_z(spark, data_dir), ["response_id"], ZCOLS, model, "shape")
 
 
-def followup_aligned(spark: SparkSession, data_dir: str, model: SG.SegmentModel | None = None) -> DataFrame:
-    """Kept follow-up rows aligned to the saved model.
+def kept_scaler(spark: SparkSession, data_dir: str) -> Scaler:
+    """Mean and sample SD of each item over the baseline rows that pass the two-hurdle screen."""
+    return fit_scaler(two_hurdle_kept(responses(spark, data_dir, 1)), ITEMS, 1)
 
-    Both waves are screened by the two-hurdle rule; the scaler is the kept
-    baseline's mean and sample SD, follow-up gaps take the kept follow-up median.
-    """
-    model = model or saved_model(spark, data_dir)
-    base = two_hurdle_kept(responses(spark, data_dir, 1))
-    fol = two_hurdle_kept(responses(spark, data_dir, 2))
-    sc = fit_scaler(base, ITEMS, 1)
-    fol = Q.impute(fol, ITEMS, [], None).table
-    z = apply_scaler(fol, sc, "z_", "raw")
-    return SG.align(z, ZCOLS, model, TH.weak_fit_distance)
+
+def aligned(kept: DataFrame, scaler: Scaler, model: SG.SegmentModel) -> DataFrame:
+    """One wave's screened rows aligned to the model; gaps take the median of these rows."""
+    filled = Q.impute(kept, ITEMS, [], None).table
+    return SG.align(apply_scaler(filled, scaler, "z_", "raw"), ZCOLS, model, TH.weak_fit_distance)
+
+
+def wave_aligned(spark: SparkSession, data_dir: str, wave: int, model: SG.SegmentModel | None = None) -> DataFrame:
+    """A wave's kept rows in kept-baseline units, each with its nearest saved segment."""
+    return aligned(two_hurdle_kept(responses(spark, data_dir, wave)), kept_scaler(spark, data_dir),
+                   model or saved_model(spark, data_dir))
+
+
+def followup_aligned(spark: SparkSession, data_dir: str, model: SG.SegmentModel | None = None) -> DataFrame:
+    """Kept follow-up rows aligned to the saved model."""
+    return wave_aligned(spark, data_dir, 2, model)
 
 
 def align_followup_wave(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearest saved segment of each kept follow-up response, its distance and weak-fit flag."""
-    return followup_aligned(spark, data_dir).select("response_id", "segment", "distance", "weak_fit")
+    """Nearest saved segment of each kept follow-up response, its distance and weak-fit flag.
+
+    The run's folder also gets the careless rows with their flags, the weak fits
+    with their answers, the segments' share shift and the audit entries.
+    """
+    folder = new_run_folder(spark, "align_followup_wave")
+    model = saved_model(spark, data_dir)
+    flagged = two_hurdle_flags(responses(spark, data_dir, 2))
+    columns = ["response_id", "segment", "distance", "weak_fit"]
+    answers = [*ITEMS, *CATS]
+    write_outputs({"aligned": followup_aligned(spark, data_dir, model).select(*columns, *answers),
+                   "quarantine": flagged.filter("removed").select("response_id", *S.TWO_HURDLES, *answers)},
+                  folder, run_id=folder)
+    done = spark.read.parquet(f"{folder}/aligned")
+    removed = spark.read.parquet(f"{folder}/quarantine")
+    counts = done.agg(F.count(F.lit(1)).alias("kept"), F.count_if("weak_fit").alias("weak")) \
+        .crossJoin(removed.agg(F.count(F.lit(1)).alias("removed")))
+    write_outputs({
+        "weak_fit_pool": done.filter("weak_fit").select(*columns, *answers),
+        "share_shift": shares_compared(baseline_assigned(spark, data_dir, model), done, model),
+        "audit": step_entries(folder, "align", {
+            "screening": (counts, {"rows_in": F.col("kept") + F.col("removed"), "rows_out": F.col("kept")}),
+            "alignment": (counts, {"rows_in": F.col("kept"), "threshold": F.lit(TH.weak_fit_distance),
+                                   "metric": F.concat(F.lit("weak_fits="), F.col("weak").cast("string"))})})},
+        folder, run_id=folder)
+    return done.select(*columns)
+
+
+def calibrate_weak_fit(spark: SparkSession, data_dir: str, percentile: float = 0.90) -> DataFrame:
+    """A weak-fit cut taken from the baseline's own distances, and what it changes for the follow-up wave.
+
+    Per segment and overall (segment NULL): follow-up rows, and weak fits under
+    this cut and under the default one. Distances are compared at nine decimals.
+    """
+    model = saved_model(spark, data_dir)
+    near = F.round("distance", 9)
+    cut = wave_aligned(spark, data_dir, 1, model).agg(F.round(F.percentile(near, F.lit(percentile)), 9).alias("cut"))
+    counts = (wave_aligned(spark, data_dir, 2, model).crossJoin(F.broadcast(cut)).groupBy("segment").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(near > F.col("cut")).alias("weak_n"),
+        F.count_if(near > TH.weak_fit_distance).alias("default_weak_n")))
+    segments = spark.createDataFrame([(s,) for s in model.segments], "segment int")
+    rows = segments.join(counts, "segment", "left").rollup("segment").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "weak_n", "default_weak_n")])
+    return rows.crossJoin(F.broadcast(cut)).select(
+        "segment", "cut", "n", "weak_n", F.try_divide(100.0 * F.col("weak_n"), F.col("n")).alias("weak_pct"),
+        "default_weak_n")
 
 
 def alignment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +191,14 @@ def _round_half_up_1(c):
 def share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment share per wave (one decimal, halves away from zero) and its change."""
     model = saved_model(spark, data_dir)
-    b = baseline_assigned(spark, data_dir, model).groupBy("segment").agg(F.count(F.lit(1)).alias("nb"))
-    f = followup_aligned(spark, data_dir, model).groupBy("segment").agg(F.count(F.lit(1)).alias("nf"))
+    return shares_compared(baseline_assigned(spark, data_dir, model), followup_aligned(spark, data_dir, model), model)
+
+
+def shares_compared(baseline: DataFrame, followup: DataFrame, model: SG.SegmentModel) -> DataFrame:
+    """Per segment of the model, its share in two tables of assigned rows and the difference."""
+    spark = baseline.sparkSession
+    b = baseline.groupBy("segment").agg(F.count(F.lit(1)).alias("nb"))
+    f = followup.groupBy("segment").agg(F.count(F.lit(1)).alias("nf"))
     segs = spark.createDataFrame([(s,) for s in model.segments], "segment int")
     j = segs.join(b, "segment", "full").join(f, "segment", "full")
     w = Window.partitionBy()

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import retrieval as RT
 from cohortlens.operators import validation as V
+from cohortlens.operators.audit import step_entries
 from cohortlens.operators.replies import parse_replies
 from cohortlens.plans.alignment import CATS, ITEMS, ZCOLS, baseline_assigned
-from cohortlens.plans.retrieval import document_chunks, vocabulary
+from cohortlens.plans.retrieval import document_chunks, saved_index, vocabulary
 from cohortlens.plans.segmentation import HIGH, LOW, segment_profiles
 from cohortlens.plans.validation import segment_scorecard
+from cohortlens.sources.outputs import write_outputs
 from cohortlens.sources.tables import read_table
 
 
@@ -110,10 +112,13 @@ def search_by_source(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
 
 
 def ground_constructs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top three chunks per codebook construct by tf-idf cosine; unsupported constructs get one rank-0 row."""
-    chunks = document_chunks(spark, data_dir)
-    vocab = vocabulary(spark, data_dir, chunks)
-    index = RT.build_index(chunks, vocab)
+    """Top three chunks per codebook construct by tf-idf cosine; unsupported constructs get one rank-0 row.
+
+    The search runs on a saved index. The passages, the constructs without
+    support and an audit entry are written beside it.
+    """
+    folder = saved_index(spark, data_dir)
+    chunks, vocab, index = RT.load_index(spark, folder)
     cb = read_table(spark, data_dir, "codebook").groupBy("construct_id").agg(
         F.concat(F.first("construct_name"), F.lit(" "), F.first("definition")).alias("query_text"))
     hits = RT.search_sparse(index, cb, vocab, 3, "construct_id", "query_text")
@@ -124,7 +129,16 @@ def ground_constructs(spark: SparkSession, data_dir: str) -> DataFrame:
         "construct_id", F.lit(0).alias("rank"), F.lit(None).cast("string").alias("chunk_id"),
         F.lit(None).cast("bigint").alias("doc_id"), F.lit(None).cast("string").alias("section"),
         F.lit(None).cast("double").alias("score"), F.lit(False).alias("grounded"))
-    return found.unionByName(missing)
+    write_outputs({"passages": found.unionByName(missing)}, f"{folder}/grounding", run_id=folder)
+    passages = spark.read.parquet(f"{folder}/grounding/passages").select(*found.columns)
+    counts = passages.agg(F.count_distinct(F.when(F.col("grounded"), F.col("construct_id"))).alias("grounded"),
+                          F.count_if(~F.col("grounded")).alias("ungrounded"))
+    write_outputs({"ungrounded": passages.filter("not grounded").select("construct_id"),
+                   "audit": step_entries(folder, "grounding", {"constructs": (counts, {
+                       "rows_in": F.col("grounded") + F.col("ungrounded"), "rows_out": F.col("grounded"),
+                       "metric": F.concat(F.lit("ungrounded="), F.col("ungrounded").cast("string"))})})},
+                  f"{folder}/grounding", run_id=folder)
+    return passages
 
 
 def segment_passages(spark: SparkSession, data_dir: str, per_segment: int = 6, best: int = 3) -> DataFrame:

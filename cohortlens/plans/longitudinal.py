@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,12 @@ from cohortlens.functions import rowstats as R
 from cohortlens.operators import fairness as FA
 from cohortlens.operators import longitudinal as L
 from cohortlens.operators import segments as SG
-from cohortlens.plans.alignment import ZCOLS, followup_aligned, saved_model
+from cohortlens.operators.audit import step_entries
+from cohortlens.plans.alignment import ZCOLS, aligned, followup_aligned, kept_scaler, saved_model
+from cohortlens.plans.screening import two_hurdle_kept
+from cohortlens.session import new_run_folder
+from cohortlens.sources import upload as U
+from cohortlens.sources.outputs import write_outputs
 from cohortlens.sources.tables import read_table, responses
 from cohortlens.spec import DEFAULT_SPEC as SPEC
 
@@ -97,3 +104,37 @@ def unit_wave_change(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.when(F.col("wave") == 1, F.col("value"))).alias("mean_1"),
         F.avg(F.when(F.col("wave") == 2, F.col("value"))).alias("mean_2"))
     return g.withColumn("change", F.col("mean_2") - F.col("mean_1"))
+
+
+def three_wave_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, share, fit and item means of every saved segment in waves 1, 2 and the raw third-wave export.
+
+    The run's folder keeps the invalid lines of the export, the aligned responses
+    of all waves and an audit entry per wave.
+    """
+    folder = new_run_folder(spark, "three_wave_trend")
+    model, scaler = saved_model(spark, data_dir), kept_scaler(spark, data_dir)
+    upload = U.ingest(read_table(spark, data_dir, "followup_upload"))
+    waves = {1: responses(spark, data_dir, 1), 2: responses(spark, data_dir, 2), 3: upload.responses}
+    columns = ["segment", "distance", "weak_fit", *ITEMS]
+    rows, read = [], []
+    for wave, df in waves.items():
+        row_id = F.concat_ws(":", "source_file", "line_no") if wave == 3 else F.col("response_id").cast("string")
+        rows.append(aligned(two_hurdle_kept(df), scaler, model).select(
+            F.lit(wave).alias("wave"), row_id.alias("response"), *columns))
+        read.append(df.agg(F.lit(wave).alias("wave"), F.count(F.lit(1)).alias("rows_in")))
+    write_outputs({"quarantine": upload.quarantine, "aligned": reduce(DataFrame.unionByName, rows)}, folder, run_id=folder)
+    done = spark.read.parquet(f"{folder}/aligned")
+
+    frame = spark.createDataFrame([(w, s) for w in waves for s in model.segments], "wave int, segment int")
+    sizes = frame.join(done.groupBy("wave", "segment").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.round("distance", 9)).alias("mean_distance"),
+        *[F.avg(c).alias(c) for c in ITEMS]), ["wave", "segment"], "left").fillna(0, ["n"])
+    counts = reduce(DataFrame.unionByName, read).join(sizes.groupBy("wave").agg(F.sum("n").alias("rows_out")), "wave")
+    write_outputs({"audit": step_entries(folder, "trend", {"alignment": (counts, {
+        "rows_in": F.col("rows_in"), "rows_out": F.col("rows_out"),
+        "metric": F.concat(F.lit("removed="), (F.col("rows_in") - F.col("rows_out")).cast("string")),
+        "note": F.concat(F.lit("wave="), F.col("wave").cast("string"))})})}, folder, run_id=folder)
+    shares = sizes.withColumn("share", F.try_divide("n", F.sum("n").over(Window.partitionBy("wave"))))
+    change = F.col("share") - F.lag("share").over(Window.partitionBy("segment").orderBy("wave"))
+    return shares.select("wave", "segment", "n", "share", change.alias("share_change"), "mean_distance", *ITEMS)

@@ -11,7 +11,7 @@ from cohortlens.operators import validation as V
 from cohortlens.plans.alignment import CATS, ITEMS, ZCOLS, baseline_assigned, saved_model
 from cohortlens.plans.evidence import ground_constructs, parse_model_replies
 from cohortlens.plans.retrieval import document_chunks
-from cohortlens.plans.segmentation import fingerprints
+from cohortlens.plans.segmentation import fingerprints, segment_profiles
 from cohortlens.plans.validation import _pilot_labelled
 from cohortlens.sources.tables import read_table
 
@@ -86,6 +86,13 @@ def flatten_personas(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("reply_id", *PE.flatten_persona(F.col("parsed"), ITEMS, PERSONA_MODES))
 
 
+def verify_persona_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure and label that generated personas state, beside the survey's own value and a verdict."""
+    segments = segment_profiles(spark, data_dir).join(fingerprints(spark, data_dir).select("segment", "directions"),
+                                                      "segment", "left")
+    return PE.verify_claims(flatten_personas(spark, data_dir), segments, ITEMS, PERSONA_MODES)
+
+
 def theme_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comment codes pooled over segments: total mentions (support) and number of segments (sources)."""
     t = comment_themes(spark, data_dir)

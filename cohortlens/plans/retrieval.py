@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import retrieval as RT
-from cohortlens.session import stable
+from cohortlens.operators.audit import step_entries
+from cohortlens.session import new_run_folder, stable
+from cohortlens.sources.outputs import write_outputs
 from cohortlens.sources.tables import read_table
 
 # Date against which document staleness is judged.
@@ -25,8 +27,27 @@ def document_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_document_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlapping 500-character chunks of every policy document with ids, totals and sections."""
-    return document_chunks(spark, data_dir).select("doc_id", "chunk_index", "chunk_id", "total_chunks", "section", "text")
+    """Overlapping 500-character chunks of every policy document with ids, totals and sections, from a saved index."""
+    return RT.load_index(spark, saved_index(spark, data_dir))[0].select(
+        "doc_id", "chunk_index", "chunk_id", "total_chunks", "section", "text")
+
+
+def saved_index(spark: SparkSession, data_dir: str) -> str:
+    """Build the document index and return its new folder.
+
+    It holds the chunks, vocabulary, postings and manifest, the documents' paths
+    and sizes, and an audit entry with the counts.
+    """
+    folder = new_run_folder(spark, "document_index")
+    docs = read_table(spark, data_dir, "policy_docs")
+    chunks = document_chunks(spark, data_dir)
+    vocab = vocabulary(spark, data_dir, chunks)
+    RT.save_index(chunks, vocab, RT.build_index(chunks, vocab), folder)
+    counts = chunks.agg(F.count(F.lit(1)).alias("chunks")).crossJoin(docs.agg(F.count(F.lit(1)).alias("documents")))
+    write_outputs({"documents": docs.select("doc_id", "path", F.length("body").alias("size_chars")),
+                   "audit": step_entries(folder, "retrieval", {"index": (counts, {
+                       "rows_in": F.col("documents"), "rows_out": F.col("chunks")})})}, folder, run_id=folder)
+    return folder
 
 
 def chunk_recursive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from cohortlens.operators import cleaning as C
 from cohortlens.operators import quality as Q
 from cohortlens.operators import screening as S
 from cohortlens.operators.prepare import apply_scaler, fit_scaler
+from cohortlens.session import new_run_folder
 from cohortlens.sources.tables import responses
 from cohortlens.spec import DEFAULT_SPEC as SPEC, DEFAULT_THRESHOLDS as TH
 
@@ -87,13 +88,25 @@ def clean_wave_result(spark: SparkSession, data_dir: str, wave: int = 1, run_id:
 
 
 def clean_wave(spark: SparkSession, data_dir: str, wave: int = 1) -> DataFrame:
-    """The clean respondent table of one wave: careless rows removed, gaps imputed."""
-    return clean_wave_result(spark, data_dir, wave).clean
+    """The clean respondent table of one wave: careless rows removed, gaps imputed.
+
+    The run's folder also gets the removed rows with their flags, the screening,
+    gate and composition reports, the confidence score and the audit entries.
+    """
+    folder = new_run_folder(spark, "clean_wave")
+    result = clean_wave_result(spark, data_dir, wave, folder)
+    result.write(folder, folder)
+    return spark.read.parquet(f"{folder}/clean").select(*result.clean.columns)
+
+
+def two_hurdle_flags(df: DataFrame) -> DataFrame:
+    """Rows with the flags of the two-hurdle screen; ``removed`` where both hold (straight run of 4+, SD under 0.2)."""
+    return S.flag_careless(df, SPEC, TH, S.TWO_HURDLES, None, min_flags=2)
 
 
 def two_hurdle_kept(df: DataFrame) -> DataFrame:
-    """Rows kept by the two-hurdle screen (straight run of 4+ and SD under 0.2 together)."""
-    f = S.flag_careless(df, SPEC, TH, S.TWO_HURDLES, None, min_flags=2)
+    """Rows kept by the two-hurdle screen."""
+    f = two_hurdle_flags(df)
     return f.filter(~F.col("removed")).drop(*S.TWO_HURDLES, "n_flags", "removed")
 
 

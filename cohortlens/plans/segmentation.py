@@ -9,6 +9,8 @@ from cohortlens.functions import rowstats as R
 from cohortlens.operators import prototypes as P
 from cohortlens.operators import validation as V
 from cohortlens.plans.alignment import CATS, ITEMS, ZCOLS, baseline_assigned, baseline_scope, saved_model
+from cohortlens.session import new_run_folder
+from cohortlens.sources.outputs import write_outputs
 
 HIGH, LOW = 0.5, -0.5
 
@@ -26,8 +28,16 @@ def fitted_prototypes(spark: SparkSession, data_dir: str, k: int = 3, restarts:
 
 
 def fit_prototypes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """K = 3 mixed-type prototypes of the complete baseline (best of 10 restarts)."""
+    """K = 3 mixed-type prototypes of the complete baseline (best of 10 restarts).
+
+    The run's folder keeps the model with its scaler and categorical weight, and
+    every respondent's segment and cost.
+    """
     fit = fitted_prototypes(spark, data_dir, 3, 10)
+    folder = new_run_folder(spark, "fit_prototypes")
+    fit.save(spark, f"{folder}/model")
+    labels = P.label_rows(baseline_scope(spark, data_dir), fit).select("response_id", "segment", "cost")
+    write_outputs({"labels": labels}, folder, run_id=folder)
     return fit.to_frame(spark).select("segment", "n", *ITEMS, *CATS, "total_cost")
 
 

@@ -35,11 +35,23 @@ def stream_align_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_share_stream(spark: SparkSession, aligned_sink: str, sink: str, checkpoint: str,
-                     segments: list[int]) -> None:
-    """Daily segment counts over the aligned sink, read as a stream, with 21 days of allowed lateness."""
-    schema = spark.read.parquet(aligned_sink).schema
-    aligned = spark.readStream.schema(schema).parquet(aligned_sink)
-    ST.run_window_counts(ST.daily_share_counts(aligned, segments, "21 days"), sink, checkpoint)
+                     segments: list[int], input_ended: bool = False) -> None:
+    """Daily segment counts over the aligned sink, read as a stream, with 21 days of allowed lateness.
+
+    A window is written once, when it closes. Windows that are still open when
+    the input ends are closed by a last row without a segment, so far ahead in
+    time that their lateness has passed; its own window never closes.
+    """
+    rows = spark.read.parquet(aligned_sink).select("submitted_at", "segment", "weak_fit")
+    ends = f"{checkpoint}-input-end"
+    rows.limit(0).write.mode("append").parquet(ends)
+    if input_ended:
+        rows.agg((F.max("submitted_at") + F.expr("INTERVAL 23 DAYS")).alias("submitted_at")).select(
+            "submitted_at", F.lit(None).cast("int").alias("segment"), F.lit(None).cast("boolean").alias("weak_fit")) \
+            .filter("submitted_at is not null").write.mode("append").parquet(ends)
+    aligned = spark.readStream.schema(spark.read.parquet(aligned_sink).schema).parquet(aligned_sink).select(*rows.columns)
+    stream = aligned.unionByName(spark.readStream.schema(rows.schema).parquet(ends))
+    ST.run_available(ST.daily_share_counts(stream, segments, "21 days"), sink, checkpoint)
 
 
 def stream_segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,5 +60,5 @@ def stream_segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     a_sink, a_ck = ST.new_run_dirs(spark, "align")
     run_align_stream(spark, data_dir, a_sink, a_ck)
     s_sink, s_ck = ST.new_run_dirs(spark, "shares")
-    run_share_stream(spark, a_sink, s_sink, s_ck, model.segments)
-    return ST.shares_long(ST.latest_window_counts(spark, s_sink), model.segments)
+    run_share_stream(spark, a_sink, s_sink, s_ck, model.segments, input_ended=True)
+    return ST.shares_long(spark.read.parquet(s_sink), model.segments)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +36,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def new_run_folder(spark: SparkSession, job: str) -> str:
+    """Path of a fresh folder for what one run of ``job`` writes, on storage that all executors share.
+
+    It lies in the session's checkpoint folder, or in the warehouse if there is none.
+    """
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/{job}/{uuid4().hex}"
+
+
 def stable(df: DataFrame) -> DataFrame:
     """Cut the lineage of a table that iterative fits scan many times.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,17 +22,22 @@ def _flat(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_outputs(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet", mode: str = "overwrite",
+def write_outputs(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet", mode: str = "errorifexists",
                   run_id: str | None = None, version: str = "1") -> None:
-    """Write each table to ``out_dir/<name>``, stamped with the write time, run and version."""
-    for name, df in tables.items():
+    """Write each table to ``out_dir/<name>``, stamped with the write time, run and version.
+
+    The tables of a run are many and mostly small, so a few are written at a time.
+    """
+    def write(name: str, df: DataFrame) -> None:
         df = df.select(*[c for c in df.columns if not c.startswith("_")])
         df = df.withColumns({"written_at": F.current_timestamp(), "run_id": F.lit(run_id),
                              "version": F.lit(version)})
         path = f"{out_dir.rstrip('/')}/{name}"
         if fmt == "csv":
             _flat(df).write.mode(mode).option("header", True).csv(path)
-        elif fmt == "json":
-            df.write.mode(mode).json(path)
         else:
-            df.write.mode(mode).parquet(path)
+            df.write.mode(mode).format(fmt).save(path)
+
+    with ThreadPoolExecutor(4) as pool:
+        for done in [pool.submit(write, name, df) for name, df in tables.items()]:
+            done.result()

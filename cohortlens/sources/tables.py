@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,3 +52,22 @@ def read_survey(spark: SparkSession, path: str, schema: str | None = None, fmt:
     else:
         reader = reader.option("inferSchema", True)
     return reader.csv(path)
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The Markdown and text files at any depth below an absolute ``folder``: name, path in it, text, size and source.
+
+    Bytes that are not UTF-8 become U+FFFD; files that cannot be read are skipped.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.{md,txt}").option("ignoreCorruptFiles", "true").load(folder))
+    scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    path = F.substring(F.regexp_replace("path", scheme, ""), len(re.sub(scheme, "", folder).rstrip("/")) + 2, 1 << 30)
+    texts = files.select(path.alias("path"), F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
+    # Spark lists empty files but leaves them out when it reads, so they are the listed ones that have no row.
+    listed = spark.createDataFrame([(unquote(p),) for p in files.inputFiles()], "path string").select(path.alias("path"))
+    empty = listed.join(files.select(path.alias("path")), "path", "left_anti").withColumn("content", F.lit(""))
+    return texts.union(empty).select(
+        F.element_at(F.split("path", "/"), -1).alias("name"), "path", "content",
+        F.length("content").cast("bigint").alias("size_chars"),
+        F.when(F.col("path").contains("codebook"), "codebook").otherwise("org").alias("source_type"))

@@ -10,8 +10,6 @@ response ids (to drop repeats) and one counter row per open day window.
 from __future__ import annotations
 
 import os
-import tempfile
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +19,7 @@ from cohortlens.operators import quality as Q
 from cohortlens.operators import screening as S
 from cohortlens.operators import segments as SG
 from cohortlens.operators.prepare import Scaler, apply_scaler, fit_scaler
+from cohortlens.session import new_run_folder
 from cohortlens.spec import DEFAULT_SPEC, DEFAULT_THRESHOLDS, SurveySpec, Thresholds
 
 
@@ -60,19 +59,6 @@ def align_rows(df: DataFrame, frozen: FrozenBaseline, spec: SurveySpec = DEFAULT
     return SG.align(z, [f"z_{c}" for c in items], frozen.model, th.weak_fit_distance)
 
 
-def work_dir(spark: SparkSession) -> str:
-    """Folder for stream checkpoints and sinks: the shared checkpoint folder the session names.
-
-    A local session without one (a test or a laptop) gets a fresh temporary folder.
-    """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if d:
-        return d.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for stream checkpoints")
-    return tempfile.mkdtemp(prefix="cohortlens-stream-")
-
-
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A table of the data folder (a Parquet file or a folder of them) read as a file stream."""
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -126,28 +112,7 @@ def shares_long(counts: DataFrame, segments: list[int]) -> DataFrame:
                       (F.col("n") / F.col("total")).alias("share"), F.col("weak_fit_n").cast("bigint").alias("weak_fit_n"))
 
 
-def run_window_counts(counts: DataFrame, sink: str, checkpoint: str) -> None:
-    """Run the day-window counts in update mode; each micro-batch's changed windows go to their own folder.
-
-    A batch rewrites only its own folder, so a batch replayed after a failure
-    replaces its earlier output instead of adding to it.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-
-    q = (counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-def latest_window_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest counts of every window written by ``run_window_counts``."""
-    df = spark.read.parquet(sink)
-    last = df.groupBy("w").agg(F.max("batch_id").alias("batch_id"))
-    return df.join(last, ["w", "batch_id"]).drop("batch_id")
-
-
 def new_run_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     """(sink, checkpoint) folders for a fresh run of the named stream."""
-    base = f"{work_dir(spark)}/streams/{name}/{uuid.uuid4().hex}"
+    base = new_run_folder(spark, f"streams/{name}")
     return f"{base}/sink", f"{base}/checkpoint"
