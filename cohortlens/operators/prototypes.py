@@ -13,7 +13,7 @@ forms the next centres; nothing is recompiled between iterations.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 import numpy as np
@@ -31,7 +31,7 @@ from cohortlens.session import stable
 
 @dataclass
 class Candidate:
-    """One model being fitted: K centres (z values and modal levels) under one gamma."""
+    """One model being fitted: K centres (z values and modal levels) under one gamma and one column of row weights."""
 
     cand_id: int
     k: int
@@ -42,6 +42,7 @@ class Candidate:
     converged: bool = False
     iterations: int = 0
     sizes: list[float] = field(default_factory=list)
+    weight: str = "_w"
 
 
 @dataclass
@@ -180,7 +181,7 @@ def _iterate(coded: DataFrame, zcols: list[str], cats: list[str], levels: dict[s
         cent = np.array(c.centres, dtype="float64")
         modes = np.array([[levels[cc].index(m) if m in levels[cc] else -1 for cc, m in zip(cats, ms)]
                           for ms in c.modes], dtype="int64").reshape(c.k, len(cats))
-        payload.append((c.cand_id, c.k, float(c.gamma), cent, modes))
+        payload.append((c.cand_id, c.weight, float(c.gamma), cent, modes))
     bc = spark.sparkContext.broadcast(payload)
     nlev = [len(levels[c]) for c in cats]
     code_cols = [f"_code_{c}" for c in cats]
@@ -197,8 +198,8 @@ def _iterate(coded: DataFrame, zcols: list[str], cats: list[str], levels: dict[s
         for pdf in batches:
             z = pdf[zcols].to_numpy(dtype="float64")
             codes = pdf[code_cols].to_numpy(dtype="int64") if code_cols else np.zeros((len(pdf), 0), dtype="int64")
-            w = pdf["_w"].to_numpy(dtype="float64")
-            for cand_id, k, gamma, cent, modes in bc.value:
+            for cand_id, weight, gamma, cent, modes in bc.value:
+                w = pdf[weight].to_numpy(dtype="float64")
                 d = ((z[:, None, :] - cent[None, :, :]) ** 2).sum(axis=2)
                 if code_cols:
                     d = d + gamma * (codes[:, None, :] != modes[None, :, :]).sum(axis=2)
@@ -223,7 +224,7 @@ def _iterate(coded: DataFrame, zcols: list[str], cats: list[str], levels: dict[s
         rows = [(k[0], k[1], v[0], v[1], v[2].tolist(), v[3].tolist(), v[4], v[5], v[6]) for k, v in acc.items()]
         yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
 
-    parts = coded.select(*zcols, *code_cols, "_w").mapInPandas(run, schema).collect()
+    parts = coded.select(*zcols, *code_cols, *sorted({c.weight for c in cands})).mapInPandas(run, schema).collect()
     bc.unpersist()
     merged: dict[tuple[int, int], dict] = {}
     for r in parts:
@@ -411,6 +412,58 @@ def sweep(prof: DataFrame, items: list[str], cats: list[str], grid: list[tuple[i
     return {key: best_fit(v) for key, v in out.items()}
 
 
+def resampled(prof: DataFrame, replicates: int) -> DataFrame:
+    """The profiles with weights ``_w0``, ``_w1``, ... of as many resamples of their rows.
+
+    A row is drawn Poisson(1) times, so a profile of w rows is drawn Poisson(w)
+    times. The generator starts from the profile itself: a rerun draws the same.
+    """
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def draws(seed: pd.Series, weight: pd.Series) -> pd.Series:
+        return pd.Series([np.random.default_rng(s & 0x7FFFFFFFFFFFFFFF).poisson(w, replicates).astype("float64")
+                          for s, w in zip(seed, weight)])
+
+    keys = [c for c in prof.columns if c != "_w"]
+    drawn = prof.withColumn("_draws", draws(F.xxhash64(*keys), F.col("_w")))
+    return stable(drawn.select(*prof.columns, *[F.col("_draws")[b].alias(f"_w{b}") for b in range(replicates)]))
+
+
+def refit_agreement(df: DataFrame, items: list[str], cats: list[str], k: int, replicates: int,
+                    restarts: int = 5) -> list[float]:
+    """Adjusted Rand index between the rows' segments in a fit of all rows and in a fit of every resample.
+
+    All fits share the scaler and gamma of the full data and advance in the same scans.
+    """
+    prof, _ = prepare_profiles(df, items, cats)
+    zcols = [f"z_{c}" for c in items]
+    gamma = weighted_gamma(prof, zcols)
+    drawn = resampled(prof, replicates)
+    starts = initial_candidates(prof, zcols, cats, k, gamma, restarts)
+    weights = ["_w", *[f"_w{b}" for b in range(replicates)]]
+    cands = [replace(s, cand_id=i * restarts + r, weight=w) for i, w in enumerate(weights) for r, s in enumerate(starts)]
+    fits: dict[str, list[Candidate]] = {}
+    for c in fit_candidates(drawn, zcols, cats, cands):
+        fits.setdefault(c.weight, []).append(c)
+    models = {w: to_model(best_fit(fits[w]), items, cats, w)[0] for w in weights}
+    full = SG.assign_by_cost(prof, zcols, models["_w"]).withColumnRenamed("segment", "full").drop("cost")
+    labels = [SG.assign_by_cost(full, zcols, models[w]).select(F.lit(w).alias("fit"), "full", "segment", "_w")
+              for w in weights[1:]]
+    counts = {w: np.zeros((k, k)) for w in weights[1:]}
+    for r in reduce(DataFrame.union, labels).groupBy("fit", "full", "segment").agg(F.sum("_w").alias("n")).collect():
+        counts[r["fit"]][r["full"] - 1, r["segment"] - 1] = r["n"]
+    return [rand_of_counts(c) for c in counts.values()]
+
+
+def rand_of_counts(counts: np.ndarray) -> float:
+    """Adjusted Rand index of two labellings from the counts of their label pairs."""
+    def pairs(x: np.ndarray) -> float:
+        return float((x * (x - 1) / 2).sum())
+
+    a, b, total = pairs(counts.sum(axis=1)), pairs(counts.sum(axis=0)), pairs(counts.sum())
+    expected, most = (a * b / total if total else 0.0), (a + b) / 2
+    return 1.0 if most == expected else (pairs(counts) - expected) / (most - expected)
+
+
 def elbow(ks: list[int], costs: list[float]) -> int | None:
     """K two places past the pair of cost drops with the smallest ratio of successive drops."""
     if len(ks) < 3:

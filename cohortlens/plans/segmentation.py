@@ -46,7 +46,7 @@ def sweep_k(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (2, 3, 4,
     scope = baseline_scope(spark, data_dir)
     prof, sc = P.prepare_profiles(scope, ITEMS, CATS)
     gamma = P.weighted_gamma(prof, ZCOLS)
-    best = P.sweep(prof, ITEMS, CATS, [(k, gamma) for k in ks], restarts=5)
+    best = P.sweep(prof, ITEMS, CATS, [(k, gamma) for k in ks], restarts=10)
     rows = []
     for k in ks:
         c = best[(k, gamma)]
@@ -69,7 +69,7 @@ def sweep_gamma(spark: SparkSession, data_dir: str, gammas: tuple[float, ...] =
     """Prototype fits at several categorical weights, scored by the exact Gower silhouette."""
     scope = baseline_scope(spark, data_dir)
     prof, sc = P.prepare_profiles(scope, ITEMS, CATS)
-    best = P.sweep(prof, ITEMS, CATS, [(k, g) for g in gammas], restarts=5)
+    best = P.sweep(prof, ITEMS, CATS, [(k, g) for g in gammas], restarts=10)
     rows = []
     for g in gammas:
         c = best[(k, g)]

@@ -69,6 +69,18 @@ def test_sweep_and_gamma_grid_share_scans(spark, table):
     assert all(c.converged for c in best.values())
 
 
+def test_resamples_of_clear_groups_give_the_same_segments(spark):
+    rows = [(i, *((5, 5, 4) if i % 2 else (1, 1, 2)), "a" if i % 2 else "b", "x") for i in range(120)]
+    clear = spark.createDataFrame(rows, "rid long, q1 int, q2 int, q3 int, g1 string, g2 string")
+    assert P.refit_agreement(clear, ITEMS, CATS, 2, 4) == [1.0] * 4
+
+
+def test_rand_index_of_counts():
+    assert P.rand_of_counts(np.array([[5, 0], [0, 5]])) == 1.0
+    # Six rows make 15 pairs: 6 are together in each labelling, 2 in both.
+    assert P.rand_of_counts(np.array([[1, 2], [2, 1]])) == pytest.approx((2 - 6 * 6 / 15) / (6 - 6 * 6 / 15))
+
+
 def test_mixture_posteriors_and_likelihood(spark, table):
     vec = table.select(*[F.col(c).cast("double").alias(c) for c in ITEMS]).groupBy(*ITEMS).agg(
         F.count(F.lit(1)).cast("double").alias("_w"))
