@@ -444,14 +444,27 @@ def refit_agreement(df: DataFrame, items: list[str], cats: list[str], k: int, re
     fits: dict[str, list[Candidate]] = {}
     for c in fit_candidates(drawn, zcols, cats, cands):
         fits.setdefault(c.weight, []).append(c)
-    models = {w: to_model(best_fit(fits[w]), items, cats, w)[0] for w in weights}
-    full = SG.assign_by_cost(prof, zcols, models["_w"]).withColumnRenamed("segment", "full").drop("cost")
-    labels = [SG.assign_by_cost(full, zcols, models[w]).select(F.lit(w).alias("fit"), "full", "segment", "_w")
-              for w in weights[1:]]
-    counts = {w: np.zeros((k, k)) for w in weights[1:]}
-    for r in reduce(DataFrame.union, labels).groupBy("fit", "full", "segment").agg(F.sum("_w").alias("n")).collect():
-        counts[r["fit"]][r["full"] - 1, r["segment"] - 1] = r["n"]
-    return [rand_of_counts(c) for c in counts.values()]
+    return [rand_of_counts(c) for c in label_pairs(prof, zcols, cats, [best_fit(fits[w]) for w in weights])]
+
+
+def label_pairs(prof: DataFrame, zcols: list[str], cats: list[str], cands: list[Candidate]) -> list[np.ndarray]:
+    """For every candidate after the first: rows per pair of the first one's segment and its own, in one scan."""
+    levels, k = level_lists(prof, cats), cands[0].k
+    fits = [(np.array(c.centres), np.array([[levels[n].index(m) if m in levels[n] else -1 for n, m in zip(cats, modes)]
+                                            for modes in c.modes]), c.gamma) for c in cands]
+
+    def run(batches):
+        for pdf in batches:
+            z, codes = pdf[zcols].to_numpy(dtype="float64"), pdf[[f"_code_{c}" for c in cats]].to_numpy()
+            segs = [(((z[:, None] - centres) ** 2).sum(axis=2)
+                     + gamma * (codes[:, None] != modes).sum(axis=2)).argmin(axis=1) for centres, modes, gamma in fits]
+            yield pd.DataFrame({"fit": range(len(segs) - 1), "n": [
+                np.bincount(segs[0] * k + seg, weights=pdf["_w"], minlength=k * k) for seg in segs[1:]]})
+
+    counts = [np.zeros((k, k)) for _ in cands[1:]]
+    for r in _coded(prof, cats, levels).mapInPandas(run, "fit int, n array<double>").collect():
+        counts[r["fit"]] += np.reshape(r["n"], (k, k))
+    return counts
 
 
 def rand_of_counts(counts: np.ndarray) -> float:
