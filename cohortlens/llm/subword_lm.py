@@ -101,7 +101,8 @@ def _weights(texts: DataFrame, vocabulary: bytes) -> tuple[np.ndarray, int, int]
                 words += seen.total()
                 ids = model.encode([w.decode(errors="replace") for w in seen], num_threads=1)
                 flat = np.fromiter((i for x in ids for i in x), np.int64)
-                found += np.bincount(flat, minlength=len(found))
+                times = np.repeat(np.fromiter(seen.values(), np.int64), np.fromiter(map(len, ids), np.int64))
+                found += np.bincount(flat, times, len(found)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(-2, len(found))), pa.array([texts, words, *found])], ["piece", "n"])
 
     totals = dict(texts.mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n")).collect())

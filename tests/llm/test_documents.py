@@ -138,3 +138,21 @@ def test_base_scores_equal_word_counts(spark, rows, n):
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(ws), sum(w in counts for w in ws), total)
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0
     assert subword_lm.score(docs.select("*", F.lit(1).alias("score")).limit(0), vocabulary, fold(10) == 0).count() == 0
+
+
+def test_scores_do_not_depend_on_the_layout(spark):
+    from pathlib import Path
+    import os
+    vocabulary = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    texts = ["often often often seen", "often seen", "rarely often"] * 20 + ["oftentimes unseen rareness"]
+    docs = spark.createDataFrame([(i, t, "k", i) for i, t in enumerate(texts)], SCHEMA)
+    one, many = ({r.doc_id: r.score for r in subword_lm.score(docs.repartition(n, "doc_id"), vocabulary, F.col("doc_id") == 60).collect()}
+                 for n in (1, 16))
+    assert one == pytest.approx(many)
+
+    model = subword_lm.SentencePieceProcessor(model_proto=vocabulary)
+    counts = np.ones(model.get_piece_size())
+    for word in " ".join(texts).split():
+        np.add.at(counts, model.encode(word), 1)
+    logs, ends, words = subword_lm._weights(docs.select("text").coalesce(1), vocabulary)
+    assert logs == pytest.approx(np.log(counts / counts.sum())) and (ends, words) == (61, 163)
