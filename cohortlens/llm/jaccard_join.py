@@ -157,15 +157,18 @@ def _shared(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _search(percent: int):
-    """The search of one tile: links of each set with sets of the other side, or of the same if there is one side."""
-    def search(table: pa.Table) -> pa.Table:
+    """The search of one tile: links of each set with sets of the other side, or of the same if the tile pairs a side with itself."""
+    def search(tile: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        _, low, high = (x.as_py() for x in tile)
+        one_side = low == high
         table = table.combine_chunks()
         keys, sizes, copies, side = (table[c].to_numpy() for c in ("key", "size", "copies", "side"))
+        if not one_side and side.min() == side.max():  # the other side is empty; the tile of this side has its links
+            return pa.table([pa.array([], pa.int64())] * 3, ["key", "tied", "links"])
         lengths = table["grams"].combine_chunks().value_lengths().to_numpy()
         _, grams = np.unique(table["grams"].combine_chunks().flatten().to_numpy(), return_inverse=True)
         owner = np.repeat(np.arange(len(keys)), lengths)
-        one_side = side.min() == side.max()
-        listed = np.ones(len(grams), bool) if one_side else side[owner] == side.min()
+        listed = np.ones(len(grams), bool) if one_side else side[owner] == low
         places = np.sort(grams[listed] * len(keys) + owner[listed])  # all inverted lists in a row
         begins = np.searchsorted(places, np.arange(grams.max() + 2) * len(keys))
         spread = np.diff(begins)
@@ -177,7 +180,7 @@ def _search(percent: int):
             return i
 
         for i, own in enumerate(np.split(grams, np.cumsum(lengths)[:-1])):
-            if not one_side and side[i] == side.min():
+            if not one_side and side[i] == low:
                 continue
             own = own[spread[own] > 0]
             own = own[np.argsort(spread[own], kind="stable")]

@@ -68,6 +68,14 @@ def test_large_blocks_are_split(spark, monkeypatch):
     assert {tuple(r) for r in jaccard_join.similar_documents(docs, 4, 85).collect()} == whole
 
 
+def test_links_in_blocks_with_an_empty_part_count_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE", 80)
+    texts = [[f"w{pair}x{i}" for i in range(100)] + [f"end{pair}x{copy}"] for pair in range(12) for copy in range(2)]
+    docs = spark.createDataFrame([(i, " ".join(t), "", 0) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: (r.component_id, r.n_links) for r in jaccard_join.similar_documents(docs).collect()}
+    assert got == {i: (i - i % 2, 1) for i in range(24)}
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 200), (3, 2)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
