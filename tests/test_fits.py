@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import longitudinal as L
 from cohortlens.operators import mixture as M
 from cohortlens.operators import prototypes as P
+from cohortlens.plans import mixtures
 
 ITEMS = ["q1", "q2", "q3"]
 CATS = ["g1", "g2"]
@@ -101,6 +103,26 @@ def test_mixture_posteriors_and_likelihood(spark, table):
     assert idx["bic"] == pytest.approx(-2 * m.ll + M.n_params(3, 3, "full") * math.log(m.n))
 
 
+def test_ratio_test_reaches_the_largest_k_with_equal_starts(spark, monkeypatch):
+    rng = random.Random(1)
+    z = spark.createDataFrame([[rng.gauss(0, 1) for _ in mixtures.ZCOLS] for _ in range(30)], mixtures.ZCOLS)
+    starts = Counter()
+
+    def fitted(vectors, cols, models, *limits):
+        """Likelihoods that support every K; the fits of the first sample do not converge."""
+        for m in models:
+            starts[m.rep is None, m.rep, m.k] += 1
+            m.ll, m.converged = (1000.0 if m.rep is None else 1.0) * m.k, m.rep != 0
+        return models
+
+    monkeypatch.setattr(mixtures, "baseline_z", lambda *_: z)
+    monkeypatch.setattr(M, "fit_mixtures", fitted)
+    got = mixtures.likelihood_ratio_test(spark, "").collect()
+    assert [(r.k, r.replicates, r.failed, r.p, r.k_supported) for r in got] == [(k, 99, 1, 0.0, True) for k in mixtures.KS]
+    # Each K from 2 to 5 is refitted twice to the samples: against K - 1 and against K + 1.
+    assert {n // (1 if real or k in (1, 6) else 2) for (real, _, k), n in starts.items()} == {20}
+
+
 def test_ks_statistic_matches_brute_force(spark):
     rng = random.Random(5)
     rows = [(1, rng.randint(1, 5)) for _ in range(200)] + [(2, rng.randint(2, 5)) for _ in range(150)] + [(2, None)]
