@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import codec, fingerprints, jaccard_join, language_id, packing, quality, subword_lm, topk_search, toxicity
+from cohortlens.llm import (codec, fingerprints, jaccard_join, language_id, minhash, packing, quality, subword_lm, topk_search,
+                            toxicity)
 from cohortlens.llm import token_counts as counts
 from cohortlens.sources.tables import read_table
 
@@ -72,6 +73,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"), width=4, percent=85)
 
 
+def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents to keep so that no two sets of five-word n-grams overlap by 85% or more."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), width=5, percent=85)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is toxic, learned from four fifths of the labels."""
     docs = read_table(spark, data_dir, "documents")

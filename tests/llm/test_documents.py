@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.llm import fingerprints, jaccard_join, subword_lm, topk_search
+from cohortlens.llm import fingerprints, jaccard_join, minhash, subword_lm, topk_search
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.jobs import fold
 
@@ -34,9 +34,8 @@ def rows():
     return made_up()
 
 
-@pytest.mark.parametrize("width, percent", [(4, 85), (5, 80), (2, 50)])
-def test_near_duplicates_equal_brute_force(spark, rows, width, percent):
-    got = {r.doc_id: r for r in jaccard_join.similar_documents(spark.createDataFrame(rows, SCHEMA), width, percent).collect()}
+def linked_by_hand(rows, width, percent):
+    """For each id: its n-grams, smallest id in its group, and links."""
     sets = {}
     for i, text, *_ in rows:
         words = (text or "").lower().split()
@@ -45,8 +44,41 @@ def test_near_duplicates_equal_brute_force(spark, rows, width, percent):
     lowest = dict(zip(sets, sets))
     for _ in sets:
         lowest = {i: min(lowest[i], *(lowest[j] for j in links[i])) if links[i] else i for i in sets}
-    assert {i: (r.n_shingles, r.component_id, r.n_links) for i, r in got.items()} == \
-           {i: (len(sets[i]), lowest[i], len(links[i])) for i in sets}
+    return {i: (len(sets[i]), lowest[i], len(links[i])) for i in sets}
+
+
+@pytest.mark.parametrize("width, percent", [(4, 85), (5, 80), (2, 50)])
+def test_near_duplicates_equal_brute_force(spark, rows, width, percent):
+    got = jaccard_join.similar_documents(spark.createDataFrame(rows, SCHEMA), width, percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in got} == linked_by_hand(rows, width, percent)
+
+
+@pytest.mark.parametrize("width, percent", [(5, 85), (5, 80)])
+def test_minhash_groups_equal_brute_force(spark, rows, width, percent):
+    got = minhash.near_duplicates(spark.createDataFrame(rows, SCHEMA), width, percent).collect()
+    want = linked_by_hand(rows, width, percent)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (n, low, i == low) for i, (n, low, _) in want.items()}
+    assert minhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_minhash_compares_all_parts_of_a_large_block(spark, monkeypatch):
+    """A chain in which only neighbours link, between many copies of its first text."""
+    words = [f"w{i}" for i in range(260)]
+    chain = [" ".join(words[i * 8:i * 8 + 100]) for i in range(20)]
+    copies = [" ".join([*words[:99], f"end{i}"]) for i in range(40)]
+    rows = [(i, t, "", 0) for i, t in enumerate([*chain, *copies, None, "", chain[3]])] + [(7, chain[7], "", 0), (None, "of its own", "", 0)]
+    monkeypatch.setattr(minhash, "TILE", 3000)
+    got = minhash.near_duplicates(spark.createDataFrame(rows, SCHEMA), 5, 80).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: 0 for i in (*range(60), 62)} | {60: 60, 61: 61, None: None}
+    assert sum(r.kept for r in got) == 4
+
+
+def test_register_estimates_are_close():
+    numbers = np.random.default_rng(1).integers(-2**63, 2**63 - 1, 9000)
+    one = minhash.registers(numbers[:4000])
+    others = np.stack([minhash.registers(numbers[a:b]) for a, b in ((0, 4000), (400, 4400), (4000, 9000))])
+    found, used = minhash.estimates(one, others, 4000, np.array([4000, 4000, 5000]))
+    assert found == pytest.approx([1, 3600 / 4400, 0], abs=0.08) and (used == minhash.BUCKETS).all()
 
 
 def test_one_document_of_each_group_stays(spark, rows):
