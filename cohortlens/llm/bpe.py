@@ -11,13 +11,16 @@ import json
 import re
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from sys import getsizeof
 
 from tokenizers import Tokenizer
 
-#: Chunks a worker remembers before it starts afresh; bounds its memory.
-REMEMBERED = 600_000
-#: The same for chunks, whose merges take longer to work out again.
-CHUNKS = 1_500_000
+#: Bytes that a worker may fill with what it remembers before it starts afresh.
+MEMORY = 50_000_000
+#: Bytes that a remembered entry takes besides its key and value.
+ENTRY = 100
+#: Longer chunks, such as texts without spaces, are rare and not remembered.
+LONGEST = 100
 #: White space as Unicode defines it (Python's own class also takes four control characters).
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
@@ -103,28 +106,36 @@ class MergeRules:
         return merges
 
 
-_in_use: dict = {}
+class Remembered(dict):
+    """Results by chunk, worked out by ``find`` when a chunk is new.
 
+    Only one operator keeps such results in a worker; the next one to use it clears them.
+    """
 
-def only(memory: dict, limit: int = REMEMBERED) -> None:
-    """Keep no more than ``limit`` entries in ``memory``, and none in what another operator has left in this worker."""
-    global _in_use
-    if _in_use is not memory:
-        _in_use.clear()
-        _in_use = memory
-    if len(memory) >= limit:
-        memory.clear()
+    _in_use: Remembered | None = None
 
+    def __init__(self, find=None):
+        self.find, self.held = find, 0
 
-class Remembered(dict):
-    """Results by chunk, worked out by ``find`` when a chunk is new."""
+    def clear(self) -> None:
+        super().clear()
+        self.held = 0
 
-    def __init__(self, find, limit: int = REMEMBERED):
-        self.find, self.limit = find, limit
+    def make_room(self, n_bytes: int = 0) -> None:
+        """Note that ``n_bytes`` are about to be filled, and forget everything if that is too much."""
+        if Remembered._in_use is not self:
+            if Remembered._in_use is not None:
+                Remembered._in_use.clear()
+            Remembered._in_use = self
+        self.held += n_bytes
+        if self.held > MEMORY:
+            self.clear()
 
     def __missing__(self, key):
-        only(self, self.limit)
-        value = self[key] = self.find(key)
+        value = self.find(key)
+        if len(key) <= LONGEST:
+            self.make_room(getsizeof(key) + getsizeof(value) + ENTRY)
+            self[key] = value
         return value
 
 

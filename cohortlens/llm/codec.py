@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlens.llm.bpe import CHUNK, CHUNKS, MergeRules, Remembered, ends_in_stop, merge_rules
+from cohortlens.llm.bpe import CHUNK, MergeRules, Remembered, ends_in_stop, merge_rules
 
 
 def _byte_letters() -> dict[str, int]:
@@ -25,10 +26,11 @@ def _byte_letters() -> dict[str, int]:
 
 
 @lru_cache(maxsize=4)
-def _chunk_ids(tokenizer_json: str) -> Remembered:
+def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
+    """A function that gives the token ids of one text as 32-bit integers in a row."""
     rules: MergeRules = merge_rules(tokenizer_json)
 
-    def ids(chunk: str) -> bytes:
+    def chunk_ids(chunk: str) -> bytes:
         if ends_in_stop(chunk):
             return known[chunk[:-1]] + known[chunk[-1]]
         found = []
@@ -37,28 +39,25 @@ def _chunk_ids(tokenizer_json: str) -> Remembered:
             found += [s for s in word if s >= 0]
         return np.array(found, np.int32).tobytes()
 
-    known = Remembered(ids, CHUNKS)
-    return known
-
+    def ids(text: str) -> bytes:
+        found = []
+        for i, part in enumerate(rules.parts(text)):
+            if i % 2:
+                found.append(np.int32(rules.special[part]).tobytes())
+            else:
+                found += map(known.__getitem__, CHUNK.findall(part))
+        return b"".join(found)
 
-def encode_text(text: str, tokenizer_json: str) -> bytes:
-    """Token ids of one text as 32-bit integers in a row."""
-    rules, ids = merge_rules(tokenizer_json), _chunk_ids(tokenizer_json)
-    found = []
-    for i, part in enumerate(rules.parts(text)):
-        if i % 2:
-            found.append(np.int32(rules.special[part]).tobytes())
-        else:
-            found += map(ids.__getitem__, CHUNK.findall(part))
-    return b"".join(found)
+    known = Remembered(chunk_ids)
+    return ids
 
 
 @lru_cache(maxsize=4)
 def _vocabulary(tokenizer_json: str) -> pa.Array:
     """The bytes of each token id."""
-    rules, byte = merge_rules(tokenizer_json), _byte_letters()
-    strings = {i: bytes(map(byte.__getitem__, s)) for s, i in rules.vocab.items()}
-    strings |= {i: s.encode() for s, i in rules.special.items()}
+    spec, byte = json.loads(tokenizer_json), _byte_letters()
+    strings = {i: bytes(map(byte.__getitem__, s)) for s, i in spec["model"]["vocab"].items()}
+    strings |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
     return pa.array([strings.get(i, b"") for i in range(max(strings) + 1)], pa.binary())
 
 
@@ -68,8 +67,9 @@ def encode(text: Column | str, tokenizer_json: str) -> Column:
     """
     @F.arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = encoder(tokenizer_json)  # looked up once a task, as the key is long
         for batch in texts:
-            rows = [encode_text(t.as_py(), tokenizer_json) for t in batch]
+            rows = [tokens(t.as_py()) for t in batch]
             ends = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(rows), np.int32))
 

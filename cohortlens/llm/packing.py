@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortlens.llm.batches import groups
-from cohortlens.llm.bpe import ends_in_stop, only
+from cohortlens.llm.bpe import ENTRY, LONGEST, Remembered, ends_in_stop
 from cohortlens.session import stable
 
 DIMENSIONS, BITS = 3, 16
@@ -67,7 +67,7 @@ class _Encoder:
         #: Ids are stored in two bytes where the vocabulary allows it.
         self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.by_word = self._ids(f" a {self.CUT}").tolist() == [*self._ids("a"), *self._ids(self.CUT)]
-        self.known: dict[str, bytes] = {}
+        self.known = Remembered(lambda word: self._ids(word).tobytes())
         self.is_cut = np.arange(size) == self._ids(self.CUT)[0]
         self.word_ends = np.zeros(size, bool)
         if suffix := self.library.model.end_of_word_suffix:
@@ -111,15 +111,20 @@ class _Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words, known = [*map(self._words, texts)], self.known
-        only(known, limit=800_000)
+        known.make_room()
         new = {w for w in set().union(*filter(None, words)) if w not in known}
         # A full stop or comma after letters is a word of its own, so only the letters need encoding.
         stopped = {w for w in new if ends_in_stop(w) and w[:-1].isalpha()}
         self._learn_all((new - stopped).union(w for s in stopped for w in (s[:-1], s[-1]) if w not in known))
         for w in stopped:
             known[w] = known[w[:-1]] + known[w[-1]]
-        return [self._ids(t).tobytes() if w is None else b"".join(map(known.__getitem__, w))
-                for t, w in zip(texts, words)]
+        found = [self._ids(t).tobytes() if w is None else b"".join(map(known.__getitem__, w)) for t, w in zip(texts, words)]
+        for w in new:
+            if len(w) > LONGEST:
+                known.pop(w, None)
+        # A key, its ids and the entry itself take about this much.
+        known.make_room(len(new) * (2 * ENTRY) + 2 * sum(len(w) for w in new if len(w) <= LONGEST))
+        return found
 
     def curve_keys(self, rows: list[bytes]) -> np.ndarray:
         """Curve position of documents given as ids, of which each has one or more."""

@@ -7,7 +7,6 @@ labels, which cover other languages and inflected forms.
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,7 +20,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.bpe import Remembered, only
+from cohortlens.llm.bpe import Remembered
 from cohortlens.session import stable
 
 #: Insults, looked for in any inflected text once digits and signs that stand for letters are undone.
@@ -110,7 +109,7 @@ def learn_stems(rows: DataFrame, most: int = 5000) -> frozenset[str]:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Counter(), Counter()
-        only(found[0], limit=sys.maxsize)
+        Remembered().make_room()
         for batch in batches:
             for text, label in zip(batch["text"].cast(pa.binary()), batch["label"].to_pylist()):
                 found[label].update(set().union(*map(_stems, map(_plain, set(text.as_py().split())))))
