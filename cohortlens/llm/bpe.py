@@ -17,6 +17,8 @@ from tokenizers import Tokenizer
 
 #: Bytes that a worker may fill with what it remembers before it starts afresh.
 MEMORY = 50_000_000
+#: The same for what takes long to work out again.
+MORE_MEMORY = 150_000_000
 #: Bytes that a remembered entry takes besides its key and value.
 ENTRY = 100
 #: Longer chunks, such as texts without spaces, are rare and not remembered.
@@ -114,8 +116,8 @@ class Remembered(dict):
 
     _in_use: Remembered | None = None
 
-    def __init__(self, find=None):
-        self.find, self.held = find, 0
+    def __init__(self, find=None, limit: int = MEMORY):
+        self.find, self.limit, self.held = find, limit, 0
 
     def clear(self) -> None:
         super().clear()
@@ -128,7 +130,7 @@ class Remembered(dict):
                 Remembered._in_use.clear()
             Remembered._in_use = self
         self.held += n_bytes
-        if self.held > MEMORY:
+        if self.held > self.limit:
             self.clear()
 
     def __missing__(self, key):

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.bpe import CHUNK, Remembered, ends_in_stop, merge_rules
+from cohortlens.llm.bpe import CHUNK, MORE_MEMORY, Remembered, ends_in_stop, merge_rules
 
 
 @lru_cache(maxsize=4)
@@ -26,7 +26,7 @@ def counter(tokenizer_json: str) -> Callable[[str], int]:
         parts = rules.parts(text)
         return len(parts) // 2 + sum(sum(map(counts.__getitem__, CHUNK.findall(part))) for part in parts[::2])
 
-    counts = Remembered(count_chunk)
+    counts = Remembered(count_chunk, MORE_MEMORY)
     return count
 
 
