@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import longitudinal as L
 from cohortlens.operators import mixture as M
 from cohortlens.operators import prototypes as P
-from cohortlens.plans import mixtures
+from cohortlens.operators.profile_test import Patterns, Profiles, profile_test
 
 ITEMS = ["q1", "q2", "q3"]
 CATS = ["g1", "g2"]
@@ -103,24 +101,76 @@ def test_mixture_posteriors_and_likelihood(spark, table):
     assert idx["bic"] == pytest.approx(-2 * m.ll + M.n_params(3, 3, "full") * math.log(m.n))
 
 
-def test_ratio_test_reaches_the_largest_k_with_equal_starts(spark, monkeypatch):
-    rng = random.Random(1)
-    z = spark.createDataFrame([[rng.gauss(0, 1) for _ in mixtures.ZCOLS] for _ in range(30)], mixtures.ZCOLS)
-    starts = Counter()
-
-    def fitted(vectors, cols, models, *limits):
-        """Likelihoods that support every K; the fits of the first sample do not converge."""
-        for m in models:
-            starts[m.rep is None, m.rep, m.k] += 1
-            m.ll, m.converged = (1000.0 if m.rep is None else 1.0) * m.k, m.rep != 0
-        return models
-
-    monkeypatch.setattr(mixtures, "baseline_z", lambda *_: z)
-    monkeypatch.setattr(M, "fit_mixtures", fitted)
-    got = mixtures.likelihood_ratio_test(spark, "").collect()
-    assert [(r.k, r.replicates, r.failed, r.p, r.k_supported) for r in got] == [(k, 99, 1, 0.0, True) for k in mixtures.KS]
-    # Each K from 2 to 5 is refitted twice to the samples: against K - 1 and against K + 1.
-    assert {n // (1 if real or k in (1, 6) else 2) for (real, _, k), n in starts.items()} == {20}
+def _fitted_by_hand(x, w, means, cov, rounds, ridge=1e-6):
+    """EM for a mixture with one type of covariance, from unit covariances and equal weights."""
+    n, p = x.shape
+    k = len(means)
+    shares, covs = np.full(k, 1 / k), np.array([np.eye(p)] * k)
+    for step in range(rounds + 1):
+        dens = np.stack([s * np.exp(-0.5 * np.einsum("ni,ij,nj->n", x - m, np.linalg.inv(c), x - m)) / np.sqrt(np.linalg.det(2 * np.pi * c))
+                         for s, m, c in zip(shares, means, covs)], axis=1)
+        if step == rounds:
+            return means, covs, float(w @ np.log(dens.sum(axis=1)))
+        r = dens / dens.sum(axis=1, keepdims=True) * w[:, None]
+        means = r.T @ x / r.sum(axis=0)[:, None]
+        scatter = np.stack([(r[:, j, None] * (x - means[j])).T @ (x - means[j]) for j in range(k)])
+        shares = r.sum(axis=0) / w.sum()
+        if cov == "tied":
+            covs = np.array([scatter.sum(axis=0) / w.sum()] * k)
+        else:
+            covs = scatter / r.sum(axis=0)[:, None, None]
+        if cov == "diag":
+            covs = np.array([np.diag(np.diag(c)) for c in covs])
+        if cov == "spherical":
+            covs = np.array([np.eye(p) * np.trace(c) / p for c in covs])
+        covs = covs + ridge * np.eye(p)
+
+
+@pytest.mark.parametrize("cov", ["full", "tied", "diag", "spherical"])
+def test_every_covariance_type_matches_a_small_numpy_fit(spark, table, cov):
+    vec = table.select(*[F.col(c).cast("double").alias(c) for c in ITEMS]).groupBy(*ITEMS).agg(
+        F.count(F.lit(1)).cast("double").alias("_w"))
+    start = M.initial_mixtures(vec, ITEMS, 3, cov, 1, 0)
+    first = start[0].means.copy()
+    (m,) = M.fit_mixtures(vec, ITEMS, start, max_iter=4, tol=0)
+    local = vec.toPandas()
+    means, covs, likelihood = _fitted_by_hand(local[ITEMS].to_numpy(), local["_w"].to_numpy(), first, cov, 4)
+    assert np.allclose(m.means, means) and np.allclose(m.covs, covs) and m.ll == pytest.approx(likelihood)
+
+
+def test_the_smallest_k_near_the_lowest_bic_is_chosen():
+    def model(i, k, ll, converged=True):
+        return M.Mixture(i, k, "diag", np.full(k, 1 / k), np.zeros((k, 1)), np.ones((k, 1, 1)), ll=ll, converged=converged, n=math.e ** 2)
+    # BIC is -2 LL + 2 (3 K - 1): 1010, 1006, 996 and, not converged, 0.
+    models = [model(0, 2, -500), model(1, 3, -495), model(2, 4, -487), model(3, 5, 14, converged=False)]
+    assert M.select(models, 1).k == 2
+    assert M.select(models, 1, within=0.012).k == 3
+    assert M.select(models, 1, within=0).k == 4
+
+
+def _answers(spark, n=1500, seed=4):
+    """Made-up respondents of two kinds, with some missing answers."""
+    rng = random.Random(seed)
+    rows = [[min(5, max(1, round(rng.gauss(2 + 2 * (i % 3 == 0), 0.7)))) for _ in ITEMS] for i in range(n)]
+    return spark.createDataFrame([*rows, [None, 1, 1], [None] * 3], ", ".join(f"{c} int" for c in ITEMS))
+
+
+def test_two_kinds_of_respondents_are_two_profiles(spark):
+    got = profile_test(_answers(spark), ITEMS, max_k=4, replicates=39).collect()
+    assert [(r.k, r.k_supported) for r in got] == [(2, True), (3, False)]
+    assert all(r.replicates + r.failed == 39 for r in got) and got[0].p == pytest.approx(1 / 40, abs=0.003) and got[1].p > 0.05
+    assert profile_test(_answers(spark).limit(0), ITEMS).count() == 0
+
+
+def test_profile_fits_recover_what_the_answers_were_drawn_from():
+    patterns = Patterns(2)
+    truth = Profiles(np.array([0.3, 0.7]), np.array([[1.5, 4.5], [4.0, 2.0]]), np.array([[0.8, 0.9], [0.7, 1.1]]), 0.0, True)
+    chances = patterns.chances(truth)
+    assert chances.sum() == pytest.approx(1)
+    got = patterns.fit(chances * 1e6, 2, 5, seed=1, tol=1e-10)
+    order = np.argsort(got.shares)
+    assert got.shares[order] == pytest.approx(truth.shares, abs=0.01)
+    assert np.allclose(got.means[order], truth.means, atol=0.05) and np.allclose(got.spreads[order], truth.spreads, atol=0.05)
 
 
 def test_ks_statistic_matches_brute_force(spark):
