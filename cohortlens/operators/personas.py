@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from cohortlens.operators.retrieval import ENGLISH_STOP_WORDS, tokens
 
 INTEGRAL = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
+WHITE_SPACE = " \t\n\r\f\v"
+
+
+def written(text: Column) -> Column:
+    """A comment without white space around it; NULL if nothing else is in it."""
+    return F.nullif(F.trim(text, F.lit(WHITE_SPACE)), F.lit(""))
 
 
 def _kind(v: Column, path: str) -> Column:
@@ -85,18 +91,18 @@ def comment_codes(df: DataFrame, label: str, key: str, text: str, min_comments:
                   n_quotes: int = 3, stop_words: frozenset[str] = ENGLISH_STOP_WORDS) -> DataFrame:
     """Recurring tokens of each segment's comments with mentions, support and the earliest quotes.
 
-    Quotes come from a per-(segment, code) top-k, so no group's comments are
-    gathered whole.
+    White space around a comment is removed, and one of white space alone does
+    not count.  ``key`` is unique.  Quotes come from a per-(segment, code) top-k of
+    keys, so no group's comments are gathered whole or copied to every token.
     """
-    c = df.select(label, key, F.trim(F.col(text)).alias("_t")).filter(F.col("_t").isNotNull() & (F.col("_t") != ""))
+    c = df.select(label, key, written(F.col(text)).alias("_t")).filter(F.col("_t").isNotNull())
     sizes = c.groupBy(label).agg(F.count(F.lit(1)).alias("_nc")).filter(F.col("_nc") >= min_comments)
-    c = c.join(F.broadcast(sizes), label)
-    codes = c.select(label, key, "_t", "_nc", F.explode(F.array_distinct(tokens(F.col("_t"), stop_words))).alias("code"))
-    counts = codes.groupBy(label, "code").agg(F.count(F.lit(1)).alias("mentions"), F.first("_nc").alias("_nc"))
+    codes = c.select(label, key, F.explode(F.array_distinct(tokens(F.col("_t"), stop_words))).alias("code"))
+    counts = codes.groupBy(label, "code").agg(F.count(F.lit(1)).alias("mentions")).join(sizes, label)
     counts = counts.filter(F.col("mentions") >= min_mentions)
     w = Window.partitionBy(label, "code").orderBy(key)
-    first = codes.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n_quotes)
-    quotes = first.groupBy(label, "code").agg(
+    first = codes.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n_quotes).join(counts.select(label, "code"), [label, "code"])
+    quotes = first.join(c.select(key, "_t"), key).groupBy(label, "code").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("_r", "_t"))), lambda e: e["_t"]).alias("quotes"))
     out = counts.join(quotes, [label, "code"])
     return out.select(F.col(label).cast("int").alias("segment"), "code", F.col("mentions").cast("bigint").alias("mentions"),
@@ -113,3 +119,17 @@ def representative_quotes(pool: DataFrame, label: str, key: str, person: str, te
     p = p.withColumn("_first", F.row_number().over(wp.orderBy("_pos"))).filter(F.col("_first") == 1)
     p = p.withColumn("rank", F.row_number().over(Window.partitionBy(label).orderBy("_pos"))).filter(F.col("rank") <= n)
     return p.select(F.col(label).alias("segment"), F.col("rank").cast("int").alias("rank"), key, F.col(text).alias("quote"))
+
+
+def sentiment_gaps(passages: DataFrame, scores: DataFrame, high: float = 0.6, low: float = 0.4,
+                   low_mean: float = 2.5, high_mean: float = 3.5) -> DataFrame:
+    """Constructs whose policy passages sound positive while the segment scores low, or the reverse.
+
+    ``passages`` holds (construct_id, sentiment from 0 to 1, null if never scored);
+    ``scores`` holds (segment, construct_id, mean) with the raw mean of the
+    construct's primary item.  ``gap`` is null where the two agree.
+    """
+    policy = passages.groupBy("construct_id").agg(F.avg("sentiment").alias("policy_sentiment"), F.count("sentiment").alias("n_passages"))
+    gap = (F.when((F.col("policy_sentiment") > high) & (F.col("mean") < low_mean), "POSITIVE_POLICY_LOW_EXPERIENCE")
+           .when((F.col("policy_sentiment") < low) & (F.col("mean") > high_mean), "NEGATIVE_POLICY_HIGH_EXPERIENCE"))
+    return scores.join(policy, "construct_id").select("segment", "construct_id", "mean", "policy_sentiment", "n_passages", gap.alias("gap"))

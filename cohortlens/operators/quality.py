@@ -139,11 +139,15 @@ def impute(df: DataFrame, items: list[str], cats: list[str], by: str | None = "w
 
 def variance_gate(df: DataFrame, items: list[str], by: str = "wave",
                   min_sd: float = DEFAULT_THRESHOLDS.variance_min_sd) -> DataFrame:
-    """Sample SD, range and distinct count per item; exclude when SD (4 places) < min_sd."""
-    st = histogram_stats(item_histogram(df, items, [by]), [by])
+    """Sample SD, range and distinct count per item; exclude when SD (4 places) < min_sd.
+
+    An item that nobody answered in a wave has no SD and is excluded, too.
+    """
+    every = df.select(by).distinct().select(by, F.explode(F.array(*map(F.lit, items))).alias("item"))
+    st = every.join(histogram_stats(item_histogram(df, items, [by]), [by]), [by, "item"], "left")
     return st.select(
         by, "item", "sd", F.col("min").cast("int").alias("min"), F.col("max").cast("int").alias("max"),
-        F.col("distinct_values"),
+        F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
         F.coalesce(F.round("sd", 4) < min_sd, F.lit(True)).alias("excluded"))
 
 

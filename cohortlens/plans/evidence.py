@@ -141,27 +141,36 @@ def ground_constructs(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages
 
 
+def segment_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic queries to ask for each segment of the saved model: ``segment, query_id``.
+
+    These are the queries on constructs whose primary item lies clearly above or
+    below the average in the segment, and those on no construct, which concern all.
+    """
+    saved = read_table(spark, data_dir, "prototypes")
+    model = saved.join(saved.agg(F.max("saved_at").alias("saved_at")), "saved_at").dropDuplicates(["segment"])
+    marked = model.unpivot(["segment"], ITEMS, "item", "z").filter((F.col("z") > HIGH) | (F.col("z") < LOW))
+    primary = read_table(spark, data_dir, "codebook").filter("is_primary").select("construct_id", "item").distinct()
+    queries = read_table(spark, data_dir, "topic_queries").select("query_id", "construct_id")
+    on_construct = marked.join(primary, "item").join(queries, "construct_id").select("segment", "query_id")
+    return on_construct.union(model.select("segment").join(queries.filter("construct_id IS NULL").select("query_id"))).distinct()
+
+
 def segment_passages(spark: SparkSession, data_dir: str, per_segment: int = 6, best: int = 3) -> DataFrame:
-    """Each construct-linked segment query's sparse hits merged: six distinct chunks per construct, best three flagged.
+    """The hits of all of a segment's queries merged: its first six distinct passages, the best three marked for personas.
 
-    Topic queries tied to a codebook construct stand for the segments that score
-    on it; a chunk keeps its first hit in (query, rank) order.
+    A passage keeps its first hit in (query, rank) order.
     """
     chunks = document_chunks(spark, data_dir)
     vocab = vocabulary(spark, data_dir, chunks)
-    index = RT.build_index(chunks, vocab)
-    queries = read_table(spark, data_dir, "topic_queries").filter(F.col("construct_id").isNotNull())
-    hits = RT.search_sparse(index, queries, vocab, 3, "query_id", "topic")
-    hits = hits.join(F.broadcast(queries.select("query_id", "construct_id")), "query_id")
-    first = hits.groupBy("construct_id", "chunk_id").agg(
+    hits = RT.search_sparse(RT.build_index(chunks, vocab), read_table(spark, data_dir, "topic_queries"), vocab, 3, "query_id", "topic")
+    first = hits.join(segment_queries(spark, data_dir), "query_id").groupBy("segment", "chunk_id").agg(
         F.min(F.struct("query_id", "rank", "score")).alias("_h"))
-    w = Window.partitionBy("construct_id")
-    ordered = first.withColumn("_pos", F.row_number().over(w.orderBy(F.col("_h.query_id"), F.col("_h.rank"))))
-    ordered = ordered.filter(F.col("_pos") <= per_segment)
-    ordered = ordered.withColumn("_best", F.row_number().over(w.orderBy(F.col("_h.score").desc(), "chunk_id")))
-    return ordered.select("construct_id", F.col("_pos").cast("int").alias("position"), "chunk_id",
-                          F.col("_h.query_id").alias("query_id"), F.col("_h.score").alias("score"),
-                          (F.col("_best") <= best).alias("for_persona"))
+    w = Window.partitionBy("segment")
+    kept = first.withColumn("_pos", F.row_number().over(w.orderBy("_h.query_id", "_h.rank"))).filter(F.col("_pos") <= per_segment)
+    place = F.row_number().over(w.orderBy(F.col("_h.score").desc(), "chunk_id"))
+    return kept.select("segment", F.col("_pos").cast("int").alias("position"), "chunk_id", "_h.query_id", "_h.score",
+                       (place <= best).alias("for_persona"))
 
 
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:

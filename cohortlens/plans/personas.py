@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.operators import meaning as ME
 from cohortlens.operators import personas as PE
-from cohortlens.operators import retrieval as RT
 from cohortlens.operators import validation as V
 from cohortlens.plans.alignment import CATS, ITEMS, ZCOLS, baseline_assigned, saved_model
 from cohortlens.plans.evidence import ground_constructs, parse_model_replies
-from cohortlens.plans.retrieval import document_chunks
+from cohortlens.plans.retrieval import document_chunks, search_dense
 from cohortlens.plans.segmentation import fingerprints, segment_profiles
 from cohortlens.plans.validation import _pilot_labelled
-from cohortlens.sources.tables import read_table
+from cohortlens.session import stable
+from cohortlens.sources.tables import read_table, responses
 
 PERSONA_MODES = ["business_unit", "job_level"]
 
@@ -48,8 +49,7 @@ def persona_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     sil = V.euclidean_silhouette(df, "segment", ITEMS, ["response_id"]).agg(F.avg("s").alias("overall_s"))
     outl = V.flag_outliers(V.centroid_distance(df, "segment", ITEMS), "distance", 0.90, 9)
     core = outl.groupBy("segment").agg(F.count_if(~F.col("outlier")).alias("_c")).agg(F.min("_c").alias("min_core"))
-    t = F.trim(F.col("comments"))
-    chars = df.agg(F.avg(F.when(t.isNotNull() & (t != ""), F.length(t))).alias("mean_comment_chars"))
+    chars = df.agg(F.avg(F.length(PE.written(F.col("comments")))).alias("mean_comment_chars"))
     ari = V.adjusted_rand(_pilot_labelled(spark, data_dir), "segment", "pilot_segment").select("ari")
     k = F.lit(1)
     j = sil.withColumn("_k", k).join(core.withColumn("_k", k), "_k").join(chars.withColumn("_k", k), "_k") \
@@ -100,42 +100,27 @@ def theme_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
                                                        F.count(F.lit(1)).alias("sources"))
 
 
-def classify_themes(spark: SparkSession, data_dir: str, variant_min: float = 0.80, min_support: int = 10,
-                    min_sources: int = 2) -> DataFrame:
+def classify_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate theme as a VARIANT of a codebook construct, a NEW theme or NOISE, with class counts.
 
-    Similarity is the tf-idf cosine between the theme's terms and each
-    construct's name and definition, with idf over the constructs.
+    Words are compared by their neighbours in all comments and policy documents.
     """
-    cands = theme_candidates(spark, data_dir)
-    cb = read_table(spark, data_dir, "codebook").groupBy("construct_id").agg(
-        F.concat(F.first("construct_name"), F.lit(" "), F.first("definition")).alias("text"))
-    vocab = RT.build_vocabulary(cb.withColumnRenamed("construct_id", "chunk_id"), 5000)
-    idx = RT.build_index(cb.withColumnRenamed("construct_id", "chunk_id"), vocab)
-    hits = RT.search_sparse(idx, cands.withColumnRenamed("theme", "query_id"), vocab, 1, "query_id", "query_id")
-    best = hits.select(F.col("query_id").alias("theme"), F.col("chunk_id").alias("construct_id"),
-                       F.col("score").alias("similarity"))
-    j = cands.join(best, "theme", "left")
-    sim = F.coalesce(F.col("similarity"), F.lit(0.0))
-    cls = (F.when(sim > variant_min, "VARIANT")
-           .when((F.col("support") < min_support) | (F.col("sources") < min_sources), "NOISE").otherwise("NEW"))
-    out = j.select("theme", "support", "sources", F.when(sim > variant_min, F.col("construct_id")).alias("construct_id"),
-                   sim.alias("similarity"), cls.alias("class"))
-    out = out.withColumn("theme_id", F.when(F.col("class") == "NEW",
-                                            F.concat(F.lit("EMR-"), F.upper(F.substring("theme", 1, 3)))))
-    return out.withColumn("class_count", F.count(F.lit(1)).over(Window.partitionBy("class")))
-
-
-def sentiment_gaps(passages: DataFrame, scores: DataFrame, high: float = 0.6, low: float = 0.4,
-                   low_mean: float = 2.5, high_mean: float = 3.5) -> DataFrame:
-    """Constructs whose policy passages sound positive while the segment scores low, or the reverse.
-
-    ``passages`` holds (construct_id, sentiment in [0, 1]); ``scores`` holds
-    (segment, construct_id, mean) with the raw mean of the construct's primary item.
+    texts = responses(spark, data_dir).select("comments").union(read_table(spark, data_dir, "policy_docs").select("body"))
+    constructs = read_table(spark, data_dir, "codebook").groupBy("construct_id").agg(
+        F.concat_ws(" ", F.first("construct_name"), F.first("definition")).alias("text"))
+    themes = stable(theme_candidates(spark, data_dir))
+    closest = ME.closest_construct(themes, constructs, stable(ME.word_vectors(texts, "comments")))
+    return ME.classify_themes(themes, closest)
+
+
+def sentiment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Constructs on which the tone of policy passages and a segment's answers contradict each other.
+
+    A construct's passages are the best hits of the topic queries written for it.
     """
-    pol = passages.groupBy("construct_id").agg(F.avg("sentiment").alias("policy_sentiment"),
-                                               F.count(F.lit(1)).alias("n_passages"))
-    j = scores.join(F.broadcast(pol), "construct_id")
-    gap = (F.when((F.col("policy_sentiment") > high) & (F.col("mean") < low_mean), "POSITIVE_POLICY_LOW_EXPERIENCE")
-           .when((F.col("policy_sentiment") < low) & (F.col("mean") > high_mean), "NEGATIVE_POLICY_HIGH_EXPERIENCE"))
-    return j.select("segment", "construct_id", "mean", "policy_sentiment", "n_passages", gap.alias("gap"))
+    topics = read_table(spark, data_dir, "topic_queries").filter("construct_id IS NOT NULL").select("query_id", "construct_id")
+    tone = read_table(spark, data_dir, "passage_sentiment").select("vec_id", "sentiment")
+    passages = search_dense(spark, data_dir).join(topics, "query_id").select("construct_id", "vec_id").distinct().join(tone, "vec_id")
+    primary = read_table(spark, data_dir, "codebook").filter("is_primary").select("construct_id", "item").distinct()
+    means = baseline_assigned(spark, data_dir).groupBy("segment").agg(*(F.avg(c).alias(c) for c in ITEMS)).unpivot(["segment"], ITEMS, "item", "mean")
+    return PE.sentiment_gaps(passages, means.join(primary, "item"))

@@ -3,7 +3,7 @@ WITH
 ,
 -- include stop_words
 ,
-c AS (SELECT segment, response_id, trim(comments) AS t FROM asg WHERE comments IS NOT NULL AND trim(comments) <> ''),
+c AS (SELECT segment, response_id, trim(comments, E' \t\n\r\f\x0b') AS t FROM asg WHERE comments IS NOT NULL AND trim(comments, E' \t\n\r\f\x0b') <> ''),
 sz AS (SELECT segment, count(*) AS nc FROM c GROUP BY segment HAVING count(*) >= 10),
 tok AS (SELECT DISTINCT c.segment, c.response_id, c.t, unnest(regexp_extract_all(lower(c.t), '[\p{L}\p{N}_]{2,}')) AS code
         FROM c JOIN sz USING (segment)),

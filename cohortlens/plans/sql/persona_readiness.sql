@@ -13,7 +13,7 @@ ari AS (SELECT CASE WHEN (sa + sb) / 2 - sa * sb / (n * (n - 1) / 2) = 0 THEN 1.
                     ELSE (ix - sa * sb / (n * (n - 1) / 2)) / ((sa + sb) / 2 - sa * sb / (n * (n - 1) / 2)) END AS ari FROM ar),
 core AS (SELECT min(c) AS min_core FROM (SELECT asg.segment, count(*) FILTER (WHERE NOT outlier) AS c
                                          FROM asg JOIN outl USING (response_id) GROUP BY asg.segment)),
-chars AS (SELECT avg(length(trim(comments))) FILTER (WHERE comments IS NOT NULL AND trim(comments) <> '') AS mean_comment_chars FROM asg),
+chars AS (SELECT avg(length(trim(comments, E' \t\n\r\f\x0b'))) FILTER (WHERE comments IS NOT NULL AND trim(comments, E' \t\n\r\f\x0b') <> '') AS mean_comment_chars FROM asg),
 o AS (SELECT (SELECT avg(s) FROM sil) AS overall_s, min_core, mean_comment_chars, ari FROM core, chars, ari)
 SELECT overall_s, min_core, mean_comment_chars, ari,
        CASE WHEN overall_s < -0.2 OR min_core < 5 OR coalesce(mean_comment_chars <= 50, true) THEN 'FAIL'

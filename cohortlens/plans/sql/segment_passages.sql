@@ -9,12 +9,16 @@ qw AS (SELECT query_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY query_id))
 sc AS (SELECT qw.query_id, post.chunk_id, sum(qw.weight * post.weight) AS score FROM qw JOIN post USING (term) GROUP BY ALL),
 top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, chunk_id) AS rank FROM sc WHERE score > 0)
         WHERE rank <= 3),
-hits AS (SELECT top.query_id, top.rank, top.chunk_id, top.score, q.construct_id FROM top JOIN topic_queries q USING (query_id)
-         WHERE q.construct_id IS NOT NULL),
-first AS (SELECT construct_id, chunk_id, arg_min(query_id, (query_id, rank)) AS query_id, arg_min(rank, (query_id, rank)) AS rank,
+model AS (SELECT DISTINCT ON (segment) * FROM prototypes WHERE saved_at = (SELECT max(saved_at) FROM prototypes) ORDER BY segment),
+marked AS (SELECT segment, item FROM (UNPIVOT (SELECT segment, cared_about, excited, helpful_info, trust_leadership, morale FROM model)
+           ON cared_about, excited, helpful_info, trust_leadership, morale INTO NAME item VALUE z) WHERE z > 0.5 OR z < -0.5),
+asked AS (SELECT segment, query_id FROM marked JOIN codebook c USING (item) JOIN topic_queries USING (construct_id) WHERE c.is_primary
+          UNION SELECT segment, query_id FROM model, topic_queries WHERE construct_id IS NULL),
+hits AS (SELECT segment, top.query_id, top.rank, top.chunk_id, top.score FROM top JOIN asked USING (query_id)),
+first AS (SELECT segment, chunk_id, arg_min(query_id, (query_id, rank)) AS query_id, arg_min(rank, (query_id, rank)) AS rank,
                  arg_min(score, (query_id, rank)) AS score FROM hits GROUP BY ALL),
-pos AS (SELECT *, row_number() OVER (PARTITION BY construct_id ORDER BY query_id, rank) AS position FROM first),
+pos AS (SELECT *, row_number() OVER (PARTITION BY segment ORDER BY query_id, rank) AS position FROM first),
 kept AS (SELECT * FROM pos WHERE position <= 6)
-SELECT construct_id, position::INT AS position, chunk_id, query_id, score,
-       row_number() OVER (PARTITION BY construct_id ORDER BY score DESC, chunk_id) <= 3 AS for_persona
+SELECT segment, position::INT AS position, chunk_id, query_id, score,
+       row_number() OVER (PARTITION BY segment ORDER BY score DESC, chunk_id) <= 3 AS for_persona
 FROM kept
