@@ -23,6 +23,8 @@ from cohortlens.session import stable
 
 #: Characters of a turn's id in a path.
 WIDTH = 32
+#: Parts in which the sequences below one head are looked up.
+PARTS = 64
 #: Rows that a task hands over at a time.
 TOGETHER = 10_000
 NODES = ("node binary, parent binary, conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, n_leaves long, "
@@ -198,7 +200,10 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, contai
     distinct = stable(first.join(_joined_ids(sequences), "key").drop("key"))
 
     heads = _prefixes(distinct).groupBy("node").agg(F.count("*").alias("n"), F.min("low").alias("owner")).filter(F.col("n") > container)
-    on_path = (_prefixes(distinct).join(heads.select("node", "owner"), "node").groupBy("low")
+    # All sequences pass the root, so each head is joined in parts.
+    part = F.pmod(F.xxhash64("low"), F.lit(PARTS)).cast("int")
+    owners = heads.select("node", "owner", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    on_path = (_prefixes(distinct).withColumn("part", part).join(owners, ["node", "part"]).groupBy("low")
                .agg(F.count("*").cast("int").alias("heads"), F.min(F.when(F.col("owner") == F.col("low"), F.col("depth"))).cast("int").alias("owned")))
     placed = distinct.join(on_path, "low", "left").withColumn("heads", F.coalesce("heads", F.lit(0)))
     home = F.xxhash64(F.substring("path", F.lit(1), F.col("heads") * WIDTH))
