@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -70,3 +71,15 @@ def unused_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def class_sample(rows: DataFrame, label: str, most: int, key: str = "doc_id") -> DataFrame:
+    """About ``most`` / 2 rows of each of two classes, chosen by a hash of ``key``; all, if a class has fewer.
+
+    The new column ``weight`` says how many rows of its class a chosen row stands for.
+    """
+    counts = dict(rows.groupBy(label).count().collect())
+    shares = {value: min(1.0, most / 2 / n) for value, n in counts.items()}
+    share = F.coalesce(*(F.when(F.col(label) == value, F.lit(s)) for value, s in shares.items()), F.lit(1.0))
+    return (rows.filter(F.pmod(F.xxhash64(key, F.lit(0)), F.lit(1_000_000)) < 1_000_000 * share)
+            .withColumn("weight", 1 / share))

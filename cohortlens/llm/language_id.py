@@ -73,8 +73,8 @@ def fit(docs: DataFrame, clusters: int = 4, per_language: int = 2000) -> Languag
     """Learn a model from ``text`` and ``lang``; rows where either is null are left out.
 
     The weights of the n-grams come from all rows.  The centroids of a language
-    come from a bounded sample, about ``per_language`` of its rows, chosen by a
-    hash of the text.  The model holds every language, so there are few enough
+    come from a bounded sample, about ``per_language`` of its different texts,
+    chosen by hash.  The model holds every language, so there are few enough
     to send their counts to all tasks.
     """
     docs = docs.select("text", F.col("lang").alias("language")).filter(F.col("text").isNotNull() & F.col("language").isNotNull())
@@ -96,9 +96,12 @@ def fit(docs: DataFrame, clusters: int = 4, per_language: int = 2000) -> Languag
         found = _cluster(vectors, clusters)
         return pd.DataFrame({"language": rows["language"].iloc[0], "centroid": [c.tobytes() for c in found]})
 
-    shares = docs.groupBy("language").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
-    hashed = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = docs.join(F.broadcast(shares), "language").filter(hashed < F.col("share"))
+    # Copies of a text count once, so that a language of few texts keeps them all.
+    docs = docs.withColumn("hash", F.xxhash64("text"))
+    shares = (docs.select("language", "hash").distinct().groupBy("language")
+              .agg((F.lit(float(per_language)) / F.count("*")).alias("share")))
+    sample = (docs.join(F.broadcast(shares), "language").filter(F.pmod("hash", F.lit(1_000_000)) / 1_000_000 < F.col("share"))
+              .groupBy("language", "hash").agg(F.first("text").alias("text")).drop("hash"))
     found = sorted(map(tuple, sample.groupBy("language").applyInPandas(centroids, "language string, centroid binary").collect()))
     return LanguageModel(weights, np.array([np.frombuffer(c, np.float32) for _, c in found]).reshape(-1, GRAMS),
                          [language for language, _ in found])

@@ -19,6 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.batches import class_sample
 from cohortlens.session import stable
 
 #: Columns that describe the page; those that a table lacks count as empty.
@@ -93,40 +94,43 @@ def _odds(rows: DataFrame, views: tuple[LogisticRegressionModel, ...]) -> DataFr
 def fit(docs: DataFrame, labels: DataFrame, rounds: int = 3, sure: float = 0.98, most: int = 20_000) -> QualityModel:
     """Learn from ``docs`` and the ``label`` (1 good, 0 poor) that ``labels`` gives for a ``doc_id``.
 
-    The classifiers are fitted to two bounded samples chosen by hash, of about
-    ``most`` documents each: one of labelled documents, one of all.  Rows with a
-    null text, id or label are left out.  A pseudo-label needs a probability of
-    ``sure`` or more.
+    Of each class, a sample of about ``most`` / 2 labelled documents is used,
+    chosen by hash and weighted for its class.  All documents without a label take
+    part in every round: each classifier scores them all, and of those it is sure of
+    (a probability of ``sure`` or more), about ``most`` / 2 of each class teach the
+    other.  Rows with a null text, id or label are left out.
     """
-    hashed = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     labels = labels.select("doc_id", F.col("label").cast("double").alias("y")).filter("doc_id is not null and y in (0, 1)")
-    part, pool = most / max(labels.count(), most), most / max(docs.count(), most)
-    sample = labels.filter(hashed < part).groupBy("doc_id").agg(F.min("y").alias("y"))
+    sample = class_sample(labels, "y", most).groupBy("doc_id").agg(F.min("y").alias("y"), F.max("weight").alias("weight"))
     docs = docs.filter("text is not null and doc_id is not null")
     content, page = _views(docs)
-    rows = (docs.join(F.broadcast(sample), "doc_id", "left").filter(F.col("y").isNotNull() | (hashed < pool))
-            .select(F.pmod(F.xxhash64("text"), F.lit(5)).alias("part"), "y", content.alias("view_0"), page.alias("view_1")))
-    rows = stable(rows.repartition(6)).cache()
-    unseen, known = (F.col("part") == 0) & F.col("y").isNotNull(), (F.col("part") > 0) & F.col("y").isNotNull()
-    n, good, checked, checked_good = rows.agg(F.count("y"), F.coalesce(F.sum("y"), F.lit(0.0)), F.count_if(unseen),
-                                              F.coalesce(F.sum(F.when(unseen, F.col("y"))), F.lit(0.0))).first()
+    # The sample is bounded by ``most``, so it can go to all tasks.
+    rows = stable(docs.join(F.broadcast(sample), "doc_id", "left")
+                  .select(F.xxhash64("text").alias("chosen"), "y", "weight", content.alias("view_0"), page.alias("view_1")))
+    part = F.pmod("chosen", F.lit(5))
+    labelled = rows.filter("y is not null").withColumn("unseen", part == 0).repartition(6).cache()
+    n, good, checked, checked_good = labelled.agg(F.count("y"), F.coalesce(F.sum("y"), F.lit(0.0)), F.count_if("unseen"),
+                                                  F.coalesce(F.sum(F.when(F.col("unseen"), F.col("y"))), F.lit(0.0))).first()
     if min(good - checked_good, n - checked - good + checked_good, checked_good, checked - checked_good) < 3:
+        labelled.unpersist()
         return QualityModel(good / n if n else 1.0)
 
     def learned(i: int, more: DataFrame | None) -> LogisticRegressionModel:
-        labelled = rows.filter(known).select(F.col(f"view_{i}").alias("x"), "y")
-        return (LogisticRegression(featuresCol="x", labelCol="y", regParam=1e-4, maxIter=50)
-                .fit(labelled.union(more) if more else labelled).setFeaturesCol(f"view_{i}"))
+        known = labelled.filter("not unseen").select(F.col(f"view_{i}").alias("x"), "y", "weight")
+        return (LogisticRegression(featuresCol="x", labelCol="y", weightCol="weight", regParam=1e-4, maxIter=50)
+                .fit(known.union(more) if more else known).setFeaturesCol(f"view_{i}"))
 
     views = learned(0, None), learned(1, None)
     bound = float(np.log(sure / (1 - sure)))
     for _ in range(rounds - 1):
         guessed = _odds(rows.filter("y is null"), views)
-        views = tuple(learned(i, guessed.filter(F.abs(f"odds_{1 - i}") >= bound)
-                              .select(f"view_{i}", (F.col(f"odds_{1 - i}") > 0).cast("double"))) for i in (0, 1))
-    both = _odds(rows.filter(unseen), views).select(array_to_vector(F.array("odds_0", "odds_1")).alias("x"), "y")
-    joint = LogisticRegression(featuresCol="x", labelCol="y", regParam=1e-3, maxIter=50).fit(both)
-    rows.unpersist()
+        taught = [stable(class_sample(guessed.filter(F.abs(f"odds_{1 - i}") >= bound)
+                                      .select(F.col(f"view_{i}").alias("x"), (F.col(f"odds_{1 - i}") > 0).cast("double").alias("y"), "chosen"),
+                                      "y", most, "chosen").select("x", "y", F.lit(1.0).alias("weight"))) for i in (0, 1)]
+        views = learned(0, taught[0]), learned(1, taught[1])
+    both = _odds(labelled.filter("unseen"), views).select(array_to_vector(F.array("odds_0", "odds_1")).alias("x"), "y", "weight")
+    joint = LogisticRegression(featuresCol="x", labelCol="y", weightCol="weight", regParam=1e-3, maxIter=50).fit(both)
+    labelled.unpersist()
     return QualityModel(good / n, views, joint)
 
 

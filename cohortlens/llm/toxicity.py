@@ -20,6 +20,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.batches import class_sample
 from cohortlens.llm.bpe import Remembered
 from cohortlens.session import stable
 
@@ -100,12 +101,13 @@ def features(text: Column | str, learned: frozenset[str]) -> Column:
     return found(F.coalesce(text, F.lit("")))
 
 
-def learn_stems(rows: DataFrame, most: int = 5000) -> frozenset[str]:
-    """Words and beginnings of words that mark toxic texts among ``text, label``, the ``most`` telling ones.
+def learn_stems(rows: DataFrame) -> frozenset[str]:
+    """Words and beginnings of words that mark toxic texts among ``text, label``.
 
     A stem counts once a text.  It is taken if at least four in five texts that
     hold it are toxic, and if chance would not give any stem at all so many toxic
-    texts (by Chernoff's bound on the binomial tail).
+    texts (by Chernoff's bound on the binomial tail).  ``rows`` is a sample of
+    bounded size, and so are the stems.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Counter(), Counter()
@@ -125,7 +127,7 @@ def learn_stems(rows: DataFrame, most: int = 5000) -> frozenset[str]:
     share, held = F.lit(toxic / n), F.col("toxic") / F.col("texts")
     surprise = F.col("toxic") * F.log(held / share) + F.when(held < 1, (F.col("texts") - F.col("toxic")) * F.log((1 - held) / (1 - share))).otherwise(0)
     telling = counts.filter((held >= 0.8) & (held > share)).withColumn("surprise", surprise)
-    best = telling.filter(F.col("surprise") > float(np.log(max(counts.count(), 1)))).orderBy(F.desc("surprise"), "stem").limit(most)
+    best = telling.filter(F.col("surprise") > float(np.log(max(counts.count(), 1))))
     return frozenset(r.stem for r in best.select("stem").collect())
 
 
@@ -143,24 +145,24 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> ToxicityModel
     """Learn from the ``text`` of ``docs`` and the ``label`` (0 or 1) that ``labels`` gives for a ``doc_id``.
 
     Rows with a null in either are left out, and equal texts count once.  The
-    model is fitted to a bounded sample of about ``most`` labelled documents,
-    chosen by hash.  A fifth of them is kept for the calibration.
+    model is fitted to a bounded sample of about ``most`` / 2 labelled documents of
+    each class, chosen by hash and weighted for its class.  A fifth of them is kept
+    for the calibration.
     """
     labels = labels.select("doc_id", F.col("label").cast("long").alias("label")).filter("doc_id is not null and label in (0, 1)")
-    part = most / max(labels.count(), most)
-    sample = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * part).groupBy("doc_id").agg(F.max("label").alias("label"))
+    sample = class_sample(labels, "label", most).groupBy("doc_id").agg(F.max("label").alias("label"), F.max("weight").alias("weight"))
     rows = stable(docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(sample), "doc_id")
-                  .groupBy(F.xxhash64("text").alias("chosen")).agg(F.first("text").alias("text"), F.max("label").alias("label")))
+                  .groupBy(F.xxhash64("text").alias("chosen")).agg(F.first("text").alias("text"), F.max("label").alias("label"), F.max("weight").alias("weight")))
     n, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if min(toxic, n - toxic) < 10:
         return ToxicityModel(toxic / n if n else 0.0)
     unseen = F.pmod("chosen", F.lit(5)) == 0
     learned = learn_stems(rows.filter(~unseen).select("text", "label"))
-    rows = stable(rows.select("chosen", features("text", learned).alias("features"), F.col("label").cast("double").alias("y"))
+    rows = stable(rows.select("chosen", features("text", learned).alias("features"), F.col("label").cast("double").alias("y"), "weight")
                   .repartition(6)).withColumn("x", array_to_vector("features")).cache()
-    trees = GBTClassifier(featuresCol="x", labelCol="y", maxIter=15, maxDepth=4, stepSize=0.3, seed=7).fit(rows.filter(~unseen))
-    checked = trees.transform(rows.filter(unseen)).select(vector_to_array("probability")[1].alias("p"), "y")
-    calibration = IsotonicRegression(featuresCol="p", labelCol="y").fit(checked)
+    trees = GBTClassifier(featuresCol="x", labelCol="y", weightCol="weight", maxIter=15, maxDepth=4, stepSize=0.3, seed=7).fit(rows.filter(~unseen))
+    checked = trees.transform(rows.filter(unseen)).select(vector_to_array("probability")[1].alias("p"), "y", "weight")
+    calibration = IsotonicRegression(featuresCol="p", labelCol="y", weightCol="weight").fit(checked)
     rows.unpersist()
     return ToxicityModel(toxic / n, learned, trees, calibration)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortlens.llm import language_id, quality, toxicity
+from cohortlens.llm.batches import class_sample
 
 SYLLABLES = {"aa": "ka lo mi ren tu sha".split(), "bb": "zow prk qui fyn dex vum".split()}
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, toxic int, quality int, score double"
@@ -73,3 +74,25 @@ def test_pipeline_keeps_clean_documents(spark, docs, tmp_path):
     kept = packed.select("doc_id").distinct()
     assert kept.join(clean, "doc_id").count() > 0.95 * clean.count()
     assert kept.filter("doc_id < 600").join(clean, "doc_id", "left_anti").count() < 0.05 * clean.count()
+
+
+def test_stages_without_enough_labels_keep_every_document(spark, docs, tmp_path):
+    docs.filter("doc_id in (0, 1, 2)").select("doc_id", "quality", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    for stage in (corpus_pipeline.without_toxic, corpus_pipeline.of_good_quality):
+        assert stage(spark, docs, str(tmp_path)).count() == docs.count()
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_a_language_of_few_copied_texts_is_learned(spark):
+    choose = random.Random(9)
+    texts = {lang: [" ".join("".join(choose.choices(s, k=3)) for _ in range(30)) for _ in range(4)] for lang, s in SYLLABLES.items()}
+    rows = [(texts["aa"][i % 4], "aa") for i in range(4000)] + [(t, "bb") for t in texts["bb"]]
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"), per_language=40)
+    assert sorted(set(model.languages)) == ["aa", "bb"]
+
+
+def test_samples_hold_both_classes(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), (F.col("id") % 1000 == 0).cast("int").alias("label"))
+    got = {r.label: (r.n, r.stands_for) for r in class_sample(rows, "label", 1000).groupBy("label").agg(
+        F.count("*").alias("n"), F.sum("weight").alias("stands_for")).collect()}
+    assert got[1] == (20, 20) and 400 < got[0][0] < 600 and got[0][1] == pytest.approx(19_980, rel=0.2)
