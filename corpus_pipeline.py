@@ -2,6 +2,10 @@
 
 Toxic documents go first, then those of poor quality; one document of each group
 of near duplicates stays; and the rest is packed into sequences.
+
+Every stage takes a null text as empty, treats repeated rows alike, and returns an
+empty table for an empty one.  Columns other than those of documents are kept,
+whatever their names, up to the last stage.
 """
 
 from __future__ import annotations
@@ -23,17 +27,17 @@ def _keep(docs: DataFrame, scored: DataFrame, condition: str) -> DataFrame:
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are less likely toxic than not."""
+    """Documents that are less likely toxic than not; all of them if there are too few labels to tell."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    name = unused_name(docs, "toxicity")
-    return _keep(docs, toxicity.score(docs, toxicity.fit(docs, labels), name), f"{name} < 0.5")
+    model, name = toxicity.fit(docs, labels), unused_name(docs, "toxicity")
+    return _keep(docs, toxicity.score(docs, model, name), f"{name} < 0.5") if model.trees else docs
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are at least as likely good as poor."""
+    """Documents that are at least as likely good as poor; all of them if there are too few labels to tell."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    name = unused_name(docs, "quality")
-    return _keep(docs, quality.score(docs, quality.fit(docs, labels), name), f"{name} >= 0.5")
+    model, name = quality.fit(docs, labels), unused_name(docs, "quality")
+    return _keep(docs, quality.score(docs, model, name), f"{name} >= 0.5") if model.views else docs
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
