@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,22 @@ from pyspark.sql import functions as F
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.  Workers outlive their tasks, and other processes share the machine."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller ones, so that less is held at a time; memory is given back at the end."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+    release_memory()
+
+
 def groups(texts: list[str], size: int) -> Iterator[list[str]]:
     """Runs of texts of about ``size`` characters each; a longer text has a run of its own."""
     group, total = [], 0

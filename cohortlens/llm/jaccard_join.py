@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import MIX, dealt, entries, hash_ranges, mixed, starts, unused_name
+from cohortlens.llm.batches import MIX, dealt, entries, hash_ranges, mixed, release_memory, starts, unused_name
 from cohortlens.llm.bpe import Remembered
 from cohortlens.llm.components import connected_components
 from cohortlens.session import stable
@@ -59,6 +59,7 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.nd
         keys, texts = batch["key"].to_numpy(), batch["text"].cast(pa.binary())
         for at in range(0, len(keys), TOGETHER):
             yield keys[at:at + TOGETHER], [shingles(t.as_py(), width) for t in texts[at:at + TOGETHER]]
+    release_memory()
 
 
 def _entries(keys: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortlens.llm.batches import groups
+from cohortlens.llm.batches import groups, sliced
 from cohortlens.llm.bpe import ENTRY, LONGEST, Remembered, ends_in_stop
 from cohortlens.session import stable
 
 DIMENSIONS, BITS = 3, 16
 #: Characters whose tokens are worked out together.
-TOGETHER = 1_000_000
+TOGETHER = 200_000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
@@ -208,7 +208,7 @@ def pack(docs: DataFrame, tokenizer_json: str, length: int = 2048, end_id: int =
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json)
         end = np.array(end_id, encoder.kind).tobytes()
-        for batch in batches:
+        for batch in sliced(batches):
             ids, keys = [], []
             for group in groups(batch["text"].to_pylist(), TOGETHER):
                 rows = [r + end for r in encoder.encode(group)]

@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import class_sample
+from cohortlens.llm.batches import class_sample, release_memory
 from cohortlens.session import stable
 
 #: Columns that describe the page; those that a table lacks count as empty.
@@ -63,12 +63,14 @@ def _views(docs: DataFrame) -> tuple[Column, Column]:
     def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array([content_features(t.as_py()) for t in batch.cast(pa.binary())], pa.list_(pa.float64()))
+        release_memory()
 
     @F.arrow_udf("array<double>")
     def page(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for text, *about in batches:
             rows = zip(text.cast(pa.binary()), *(a.to_pylist() for a in about))
             yield pa.array([page_features(t.as_py(), a) for t, *a in rows], pa.list_(pa.float64()))
+        release_memory()
 
     text = F.coalesce("text", F.lit(""))
     return array_to_vector(content(text)), array_to_vector(page(text, *about))

@@ -20,7 +20,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import class_sample
+from cohortlens.llm.batches import class_sample, release_memory
 from cohortlens.llm.bpe import Remembered
 from cohortlens.session import stable
 
@@ -97,6 +97,7 @@ def features(text: Column | str, learned: frozenset[str]) -> Column:
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array([text_features(t.as_py(), learned) for t in batch.cast(pa.binary())], pa.list_(pa.float64()))
+        release_memory()
 
     return found(F.coalesce(text, F.lit("")))
 
