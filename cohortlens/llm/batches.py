@@ -22,7 +22,8 @@ def release_memory() -> None:
 
 
 def sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The batches in smaller ones, so that less is held at a time; memory is given back at the end."""
+    """The batches in smaller ones, so that less is held at a time; memory is given back before and after."""
+    release_memory()
     for batch in batches:
         for at in range(0, len(batch), rows):
             yield batch.slice(at, rows)

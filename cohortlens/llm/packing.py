@@ -26,6 +26,8 @@ from cohortlens.session import stable
 DIMENSIONS, BITS = 3, 16
 #: Characters whose tokens are worked out together.
 TOGETHER = 200_000
+#: Bytes of words that a worker remembers.
+MEMORY = 30_000_000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
@@ -67,7 +69,7 @@ class _Encoder:
         #: Ids are stored in two bytes where the vocabulary allows it.
         self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.by_word = self._ids(f" a {self.CUT}").tolist() == [*self._ids("a"), *self._ids(self.CUT)]
-        self.known = Remembered(lambda word: self._ids(word).tobytes())
+        self.known = Remembered(lambda word: self._ids(word).tobytes(), MEMORY)
         self.is_cut = np.arange(size) == self._ids(self.CUT)[0]
         self.word_ends = np.zeros(size, bool)
         if suffix := self.library.model.end_of_word_suffix:
