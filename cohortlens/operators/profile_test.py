@@ -17,7 +17,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 #: Patterns of answers that fit a task and the driver.
 MOST_PATTERNS = 1_000_000

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import meaning as ME
 from cohortlens.operators import personas as PE
 from cohortlens.operators import validation as V
-from cohortlens.plans.alignment import CATS, ITEMS, ZCOLS, baseline_assigned, saved_model
+from cohortlens.plans.alignment import ITEMS, ZCOLS, baseline_assigned
 from cohortlens.plans.evidence import ground_constructs, parse_model_replies
 from cohortlens.plans.retrieval import document_chunks, search_dense
 from cohortlens.plans.segmentation import fingerprints, segment_profiles
