@@ -7,7 +7,8 @@ rows is one local score list.  Three phases find the best k rows of a query:
    cutoff that the final result cannot fall below.
 2. With the cutoffs known, every list gives the entries that reach a uniform
    share of the cutoff.  A row that reaches it in no slice cannot reach the sum.
-3. The rows found get their exact scores, and the best k of each query stay.
+3. The rows found, and no others, get their exact scores, and the best k of each
+   query stay.
 """
 
 from __future__ import annotations
@@ -69,6 +70,11 @@ def _first_entries(lists: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarr
     return query, rows[query, place]
 
 
+def _reaching(lists: np.ndarray, own: np.ndarray, cutoffs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(query, row) of the entries that reach a uniform share of the query's cutoff in some slice's list."""
+    return np.nonzero((lists.max(axis=0) * len(lists) >= cutoffs[:, None]) & ~own)
+
+
 def _best(found: list[tuple], k: int) -> list[np.ndarray]:
     """The k best of each query among (query, row id, score) arrays, ties to the smaller id."""
     query, row, score = (np.concatenate(c) for c in zip(*found))
@@ -91,9 +97,9 @@ def _entries(pairs: DataFrame, k: int, choose: Callable) -> DataFrame:
                         lists = _slice_scores(queries[a:a + STEP], rows[b:b + STEP])
                         own = query_ids[a:a + STEP, None] == row_ids[b:b + STEP]
                         q, r = choose(lists, own, cutoffs[a:a + STEP])
-                        keep = ~own[q, r]
-                        q, r = q[keep], r[keep]
                         exact = lists[:, q, r].sum(axis=0).astype(np.int64)
+                        keep = ~own[q, r] & (exact >= cutoffs[a + q])
+                        q, r, exact = q[keep], r[keep], exact[keep]
                         found = [_best([*found, (query_ids[a + q], row_ids[b + r], exact)], k)]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in found[0]], ["query_id", "vec_id", "score"])
 
@@ -130,9 +136,6 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 5) -> DataFrame:
     cutoffs = (first.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") == k)
                .select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("cutoff")))
 
-    def reach(lists: np.ndarray, own: np.ndarray, cutoff: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.nonzero((lists.max(axis=0) * SLICES >= cutoff[:, None]) & (lists.sum(axis=0) >= cutoff[:, None]))
-
     known = queries.join(cutoffs, "id", "left").select("id", "vector", F.coalesce("cutoff", none).alias("cutoff"))
-    return (_entries(pairs(known), k, reach).withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= k)
+    return (_entries(pairs(known), k, _reaching).withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

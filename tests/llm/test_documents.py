@@ -130,6 +130,18 @@ def test_search_equals_brute_force(spark):
     assert topk_search.top_k(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_search_resolves_few_rows_and_misses_none():
+    random_numbers = np.random.default_rng(5)
+    vectors = random_numbers.integers(-128, 128, (2000, 32))
+    lists = topk_search._slice_scores(vectors[:20], vectors)
+    own = np.arange(20)[:, None] == np.arange(2000)
+    scores = np.where(own, -np.inf, lists.sum(axis=0))
+    cutoffs = np.sort(scores, axis=1)[:, -5]
+    found = np.zeros(scores.shape, bool)
+    found[topk_search._reaching(lists, own, cutoffs)] = True
+    assert found[scores >= cutoffs[:, None]].all() and found.mean() < 0.5
+
+
 def test_fingerprints_follow_edits(spark, rows):
     got = {r.doc_id: r for r in fingerprints.edit_sensitivity(spark.createDataFrame(rows, SCHEMA)).collect()}
     order = sorted(((i, t or "") for i, t, *_ in rows), reverse=True)
