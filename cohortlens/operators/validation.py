@@ -3,15 +3,14 @@
 Silhouettes are exact.  Respondents with the same answers and segment are
 collapsed to one weighted row first, so the pairwise work is over distinct
 answer vectors, not respondents (five 5-point items allow at most 3,125 of
-them per segment).  The Euclidean silhouette sends the weighted vectors to the
-workers in blocks of bounded size; the Gower silhouette needs no pairs at all,
-because Gower distance is a sum over features and each feature's total
-distance to a segment follows from that segment's value counts.
+them per segment).  The Gower silhouette needs no pairs at all, because each
+feature's total distance to a segment follows from that segment's value counts.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from functools import reduce
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.functions import rowstats as R
-from cohortlens.session import stable
+from cohortlens.session import stable, written
 
 
 def _sum(cols: list[Column]) -> Column:
@@ -72,195 +71,118 @@ def gower_to_point(num: list[tuple[str, Column, float]], cats: list[tuple[str, C
     return _sum(terms) / F.lit(float(len(num) + len(cats)))
 
 
-_NULL_KEY = "\u0000"
+# --- Silhouettes ---------------------------------------------------------------------------
 
+def _silhouettes(sums: DataFrame, label: str, sizes: dict[int, int]) -> DataFrame:
+    """Add a, b and s to rows whose ``_sums`` holds the total distance to every segment, in the order of ``sizes``."""
+    segments = F.array(*[F.lit(s) for s in sizes])
+    counts = F.array(*[F.lit(float(n)) for n in sizes.values()])
+    own = F.array_position(segments, F.col(label)).cast("int")
+    others = F.filter(F.arrays_zip(segments.alias("seg"), counts.alias("n"), F.col("_sums").alias("t")),
+                      lambda e: e["seg"] != F.col(label))
+    alone = F.element_at(counts, own) <= 1
+    scored = sums.withColumns({
+        "a": F.when(alone, 0.0).otherwise(F.element_at("_sums", own) / (F.element_at(counts, own) - 1)),
+        "b": F.array_min(F.transform(others, lambda e: e["t"] / e["n"]))})
+    larger = F.greatest("a", "b")
+    return scored.withColumn("s", F.when(alone | F.col("b").isNull() | (larger == 0), 0.0)
+                             .otherwise((F.col("b") - F.col("a")) / larger)).drop("_sums")
 
-# --- Euclidean silhouette -----------------------------------------------------------------
 
-def _weighted_vectors(df: DataFrame, label: str, items: list[str]) -> DataFrame:
-    """(label, item values..., w): one row per distinct answer vector within a segment."""
-    return df.groupBy(label, *[F.col(c).cast("double").alias(c) for c in items]).agg(
-        F.count(F.lit(1)).cast("double").alias("_w"))
+def _segment_sizes(df: DataFrame, label: str) -> dict[int, int]:
+    return dict(sorted(map(tuple, df.groupBy(label).count().collect())))
 
 
-def _segment_sums(vectors: DataFrame, block: pd.DataFrame, label: str, items: list[str],
-                  segments: list[int]) -> DataFrame:
-    """For every weighted vector: total distance to each segment's members within ``block``."""
-    spark = vectors.sparkSession
-    pts = block[items].to_numpy(dtype="float64")
-    wts = block["_w"].to_numpy(dtype="float64")
-    seg_index = {s: i for i, s in enumerate(segments)}
-    onehot = np.zeros((len(block), len(segments)))
-    for r, s in enumerate(block[label].tolist()):
-        onehot[r, seg_index[int(s)]] = wts[r]
-    bc = spark.sparkContext.broadcast((pts, onehot))
-    out_schema = T.StructType([*[vectors.schema[label], *[vectors.schema[c] for c in items]],
-                               T.StructField("_sums", T.ArrayType(T.DoubleType()))])
-    k_seg = len(segments)
-
-    def run(batches):
-        p, oh = bc.value
-        step = max(1, 4_000_000 // max(1, len(p)))
-        for pdf in batches:
-            x = pdf[items].to_numpy(dtype="float64")
-            sums = np.zeros((len(x), k_seg))
-            for lo in range(0, len(x), step):
-                d = np.sqrt(((x[lo:lo + step, None, :] - p[None, :, :]) ** 2).sum(axis=2))
-                sums[lo:lo + step] = d @ oh
-            out = pdf[[label, *items]].copy()
-            out["_sums"] = list(sums)
-            yield out
-
-    return vectors.select(label, *items).mapInPandas(run, out_schema)
-
-
-def euclidean_silhouette(df: DataFrame, label: str, items: list[str], keys: list[str],
-                         max_block: int = 100_000) -> DataFrame:
+def euclidean_silhouette(df: DataFrame, label: str, items: list[str], keys: list[str], block: int = 5_000) -> DataFrame:
     """Exact Euclidean silhouette of every row: (keys..., label, a, b, s).
 
-    The weighted vectors are processed in blocks of at most ``max_block`` rows;
-    each block is broadcast and every vector's distance sums to it are computed
-    on the workers, then the blocks' partial sums are added.  With Likert items
-    there is one block.
+    Rows with equal answers and segment become one weighted vector.  The vectors
+    are dealt into blocks of about ``block`` by hash, and a task adds up the
+    distances between two blocks.  Rows that lack an item or the label take no part.
     """
-    df = stable(df.select(*keys, label, *items))
-    vec = stable(_weighted_vectors(df, label, items))
-    sizes = {int(r[0]): int(r[1]) for r in df.groupBy(label).count().collect()}
-    segments = sorted(sizes)
-    n_vec = vec.count()
-    n_blocks = max(1, math.ceil(n_vec / max_block))
-    parts = []
-    for b in range(n_blocks):
-        part = vec if n_blocks == 1 else vec.filter(F.pmod(F.hash(*items, label), F.lit(n_blocks)) == b)
-        block = part.toPandas()
-        if len(block):
-            parts.append(_segment_sums(vec, block, label, items, segments))
-    sums = parts[0]
-    if len(parts) > 1:
-        sums = reduce(lambda a, c: a.unionByName(c), parts).groupBy(label, *items).agg(
-            F.array(*[F.sum(F.col("_sums")[i]) for i in range(len(segments))]).alias("_sums"))
-    size_arr = F.array(*[F.lit(float(sizes[s])) for s in segments])
-    seg_arr = F.array(*[F.lit(s) for s in segments])
-    own_idx = F.array_position(seg_arr, F.col(label)).cast("int")
-    own_n = F.element_at(size_arr, own_idx)
-    a = F.when(own_n > 1, F.element_at(F.col("_sums"), own_idx) / (own_n - 1)).otherwise(F.lit(0.0))
-    others = F.filter(F.arrays_zip(seg_arr.alias("seg"), size_arr.alias("n"), F.col("_sums").alias("t")),
-                      lambda e: (e["seg"] != F.col(label)) & (e["n"] > 0))
-    b = F.array_min(F.transform(others, lambda e: e["t"] / e["n"]))
-    scored = sums.select(label, *items, a.alias("a"), b.alias("b"), own_n.alias("_own"))
-    s = (F.when((F.col("_own") <= 1) | F.col("b").isNull(), F.lit(0.0))
-         .when(F.greatest("a", "b") == 0, F.lit(0.0))
-         .otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b")))
-    scored = scored.withColumn("s", s).drop("_own")
-    rows = df.select(*keys, label, *[F.col(c).cast("double").alias(c) for c in items])
-    # One row per distinct vector and segment: bounded by the block check above.
-    return rows.join(F.broadcast(scored) if n_vec <= max_block else scored, [label, *items]).select(
-        *keys, label, "a", "b", "s")
-
-
-# --- Gower silhouette ----------------------------------------------------------------------
-
-def gower_silhouette(df: DataFrame, label: str, zcols: list[str], cats: list[str], keys: list[str],
-                     max_lookup: int = 200_000) -> DataFrame:
+    df = stable(df.select(*keys, label, *[F.col(c).cast("double").alias(c) for c in items]).dropna(subset=[label, *items]))
+    sizes = _segment_sizes(df, label)
+    vectors = stable(df.groupBy(label, *items).agg(F.count(F.lit(1)).alias("_w")))
+    blocks = math.ceil(vectors.count() / block) or 1
+    own, each = F.pmod(F.xxhash64(label, *items), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    place = {s: i for i, s in enumerate(sizes)}
+
+    def add_up(rows: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        x, y = rows[items].to_numpy(), others[items].to_numpy()
+        weights = np.zeros((len(y), len(place)))
+        weights[np.arange(len(y)), others[label].map(place).to_numpy(int)] = others["_w"]
+        sums, step = np.zeros((len(x), len(place))), max(1, 2_000_000 // max(1, len(y)))
+        for at in range(0, len(x), step):
+            squares = sum((x[at:at + step, i, None] - y[:, i]) ** 2 for i in range(len(items)))
+            sums[at:at + step] = np.sqrt(squares) @ weights
+        return rows[[label, *items]].assign(_sums=pd.Series(list(sums), rows.index, object))
+
+    rows = vectors.select("*", own.cast("int").alias("_row"), each.alias("_column")).groupBy("_row", "_column")
+    others = vectors.select("*", own.cast("int").alias("_column"), each.alias("_row")).groupBy("_row", "_column")
+    schema = T.StructType([*vectors.select(label, *items).schema, T.StructField("_sums", T.ArrayType(T.DoubleType()))])
+    sums = rows.cogroup(others).applyInPandas(add_up, schema).groupBy(label, *items).agg(
+        F.array(*[F.sum(F.col("_sums")[i]) for i in range(len(sizes))]).alias("_sums"))
+    scored = written(_silhouettes(sums, label, sizes), "silhouettes")
+    return df.join(scored, [label, *items]).select(*keys, label, "a", "b", "s")
+
+
+def gower_silhouette(df: DataFrame, label: str, zcols: list[str], cats: list[str], keys: list[str]) -> DataFrame:
     """Exact silhouette under Gower distance with table-wide z ranges: (keys..., label, a, b, s).
 
-    Per feature, the total distance from a value to each segment's members is
-    computed from that segment's value counts; a row's total to a segment is
-    the sum of its features' totals.  No pairs of rows are formed.  When the
-    totals have at most ``max_lookup`` entries (Likert items and levels give a
-    few dozen) they are applied as literal lookups; otherwise by joins.
+    Gower distance is a sum over features, so a row's total distance to a segment
+    is the sum of its features' totals.  Those follow from the segment's value
+    counts; no pairs of rows are formed.  A missing number adds no distance, and
+    missing levels equal each other.
     """
-    df = stable(df.select(*keys, label, *zcols, *cats))
-    sizes = {int(r[0]): int(r[1]) for r in df.groupBy(label).count().collect()}
-    segments = sorted(sizes)
-    ranges = item_ranges(df, zcols)
-    nf = float(len(zcols) + len(cats))
-    seg_arr = F.array(*[F.lit(s) for s in segments])
-    base = df.select(*keys, label, *zcols, *[R.norm_level(c, None).alias(c) for c in cats])
-    feats = [*zcols, *cats]
-    per_feature = [(_numeric_totals(df, label, c, ranges[c], segments) if c in zcols
-                    else _categorical_totals(df, label, c, segments))
-                   .select(F.lit(i).alias("_f"), F.coalesce(F.col("v").cast("string"), F.lit(_NULL_KEY)).alias("_v"),
-                           F.col(label).alias("_seg"), "_t")
-                   for i, c in enumerate(feats)]
-    totals = stable(reduce(lambda x, y: x.unionByName(y), per_feature))
-    # At most max_lookup + 1 rows reach the Spark driver, whatever the data.
-    head = totals.limit(max_lookup + 1).collect()
-    if len(head) <= max_lookup:
-        # Few distinct values per feature: the totals become literal lookups, one projection, no join.
-        table: dict[int, dict[str, list[float]]] = {}
-        pos = {s: j for j, s in enumerate(segments)}
-        for r in head:
-            table.setdefault(r["_f"], {}).setdefault(r["_v"], [0.0] * len(segments))[pos[r["_seg"]]] = float(r["_t"])
-        zero = F.array(*[F.lit(0.0)] * len(segments))
-        cols = {}
-        for i, c in enumerate(feats):
-            entries = []
-            for key, vals in table.get(i, {}).items():
-                entries += [F.lit(key), F.array(*[F.lit(v) for v in vals])]
-            m = F.create_map(*entries) if entries else None
-            key = F.coalesce(F.col(c).cast("string"), F.lit(_NULL_KEY))
-            cols[f"_t{i}"] = F.coalesce(m[key], zero) if m is not None else zero
-        out = base.withColumns(cols)
-    else:
-        out = base
-        for i, c in enumerate(feats):
-            arr = totals.filter(F.col("_f") == i).groupBy("_v").agg(
-                F.map_from_entries(F.collect_list(F.struct("_seg", "_t"))).alias("_m"))
-            arr = arr.select("_v", F.transform(seg_arr, lambda s: F.coalesce(F.col("_m")[s], F.lit(0.0))).alias(f"_t{i}"))
-            out = out.join(arr, F.coalesce(out[c].cast("string"), F.lit(_NULL_KEY)) == arr["_v"], "left").drop("_v")
-    tcols = [f"_t{i}" for i in range(len(zcols) + len(cats))]
-    totals = F.zip_with(F.col(tcols[0]), F.col(tcols[1]), lambda x, y: x + y)
-    out = out.withColumn("_sum", totals)
-    for t in tcols[2:]:
-        out = out.withColumn("_sum", F.zip_with(F.col("_sum"), F.col(t), lambda x, y: x + y))
-    size_arr = F.array(*[F.lit(float(sizes[s])) for s in segments])
-    own_idx = F.array_position(seg_arr, F.col(label)).cast("int")
-    own_n = F.element_at(size_arr, own_idx)
-    a = F.when(own_n > 1, F.element_at(F.col("_sum"), own_idx) / nf / (own_n - 1)).otherwise(F.lit(0.0))
-    others = F.filter(F.arrays_zip(seg_arr.alias("seg"), size_arr.alias("n"), F.col("_sum").alias("t")),
-                      lambda e: (e["seg"] != F.col(label)) & (e["n"] > 0))
-    b = F.array_min(F.transform(others, lambda e: e["t"] / F.lit(nf) / e["n"]))
-    out = out.select(*keys, label, a.alias("a"), b.alias("b"), own_n.alias("_own"))
-    s = (F.when((F.col("_own") <= 1) | F.col("b").isNull(), F.lit(0.0))
-         .when(F.greatest("a", "b") == 0, F.lit(0.0))
-         .otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b")))
-    return out.withColumn("s", s).drop("_own")
-
-
-def _numeric_totals(df: DataFrame, label: str, col: str, rng: float, seg_list: list[int]) -> DataFrame:
-    """(v, label, _t): sum over the segment's members of |v - x| / range, for each value v of ``col``.
-
-    Uses prefix counts and sums over the sorted distinct values of each segment,
-    so it is linear in the number of distinct values.
+    df = stable(df.select(*keys, label, *[F.col(c).cast("double").alias(c) for c in zcols],
+                          *[R.norm_level(c, None).alias(c) for c in cats]))
+    sizes, ranges = _segment_sizes(df, label), item_ranges(df, zcols)
+    totals = [_numeric_totals(df, label, c, ranges[c], sizes) for c in zcols] + [
+        _categorical_totals(df, label, c, sizes) for c in cats]
+    features = [*zcols, *cats]
+    totals = written(reduce(DataFrame.unionByName, [t.withColumn("_f", F.lit(i)) for i, t in enumerate(totals)]), "silhouettes")
+    for i, c in enumerate(features):
+        one = totals.filter(F.col("_f") == i).select(F.col("_x" if c in zcols else "_v").alias("_key"), F.col("_t").alias(f"_t{i}"))
+        df = df.join(one, F.col(c).eqNullSafe(F.col("_key")), "left").drop("_key")
+    sums = F.array(*[_sum([F.coalesce(F.col(f"_t{i}")[s], F.lit(0.0)) for i in range(len(features))]) / float(len(features))
+                     for s in range(len(sizes))])
+    return _silhouettes(df.select(*keys, label, sums.alias("_sums")), label, sizes)
+
+
+def _value_counts(df: DataFrame, label: str, col: str, segments: Iterable[int]) -> DataFrame:
+    """(v, _n0, _n1, ...): how often each value occurs in each segment."""
+    return df.groupBy(F.col(col).alias("v")).agg(
+        *[F.count_if(F.col(label) == s).alias(f"_n{i}") for i, s in enumerate(segments)])
+
+
+def _numeric_totals(df: DataFrame, label: str, col: str, span: float, sizes: dict[int, int], bins: int = 1_000) -> DataFrame:
+    """(_x, _v, _t): for each value of ``col``, the sum of |value - x| / span over each segment's members.
+
+    Running counts and sums over the sorted values give the totals.  They run
+    within ``bins`` equal intervals and start from the sums of the intervals before.
     """
-    h = df.groupBy(F.col(col).alias("_x"), label).agg(F.count(F.lit(1)).alias("_n"))
-    vals = df.select(F.col(col).alias("v")).distinct()
-    tot = h.groupBy(label).agg(F.sum("_n").alias("_tn"), F.sum(F.col("_n") * F.col("_x")).alias("_ts"))
-    # Union the members' values (with counts) and the query values (count 0) per segment.
-    q = vals.withColumn(label, F.explode(F.array(*[F.lit(s) for s in seg_list]))).select(
-        F.col("v").alias("_x"), label, F.lit(0).cast("bigint").alias("_n"), F.lit(1).alias("_q"))
-    m = h.select("_x", label, "_n", F.lit(0).alias("_q"))
-    u = m.unionByName(q)
-    w = (Window.partitionBy(label).orderBy("_x", "_q")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    u = u.select("_x", label, "_q", F.sum("_n").over(w).alias("_cn"),
-                 F.sum(F.col("_n") * F.col("_x")).over(w).alias("_cs"))
-    u = u.filter(F.col("_q") == 1).join(F.broadcast(tot), label)
-    total = (F.col("_x") * F.col("_cn") - F.col("_cs")) + ((F.col("_ts") - F.col("_cs"))
-                                                          - F.col("_x") * (F.col("_tn") - F.col("_cn")))
-    t = total / F.lit(rng) if rng > 0 else F.lit(0.0)
-    return u.select(F.col("_x").alias("v"), label, t.cast("double").alias("_t"))
-
-
-def _categorical_totals(df: DataFrame, label: str, col: str, seg_list: list[int]) -> DataFrame:
-    """(v, label, _t): members of the segment whose level differs from v, for each level v."""
-    h = df.groupBy(R.norm_level(col, None).alias("v"), label).agg(F.count(F.lit(1)).alias("_n"))
-    tot = h.groupBy(label).agg(F.sum("_n").alias("_tn"))
-    levels = h.select("v").distinct()
-    grid = levels.withColumn(label, F.explode(F.array(*[F.lit(s) for s in seg_list])))
-    g = grid.join(h, ["v", label], "left").join(F.broadcast(tot), label)
-    return g.select("v", label, (F.col("_tn") - F.coalesce(F.col("_n"), F.lit(0))).cast("double").alias("_t"))
+    values = _value_counts(df.dropna(subset=[col]), label, col, sizes)
+    low = values.agg(F.min("v")).first()[0] or 0.0
+    parts = {f"_n{i}": F.col(f"_n{i}") for i in range(len(sizes))} | {f"_s{i}": F.col(f"_n{i}") * F.col("v") for i in range(len(sizes))}
+    values = values.withColumns(parts | {"_bin": F.floor((F.col("v") - low) / (span or 1.0) * bins)})
+    before, everything = Window.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
+    intervals = values.groupBy("_bin").agg(*[F.sum(p).alias(p) for p in parts]).select(
+        "_bin", *[F.coalesce(F.sum(p).over(before), F.lit(0)).alias(f"{p}_before") for p in parts],
+        *[F.sum(p).over(everything).alias(f"{p}_all") for p in parts])
+    within = Window.partitionBy("_bin").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = values.select("v", "_bin", *[F.sum(p).over(within).alias(p) for p in parts]).join(F.broadcast(intervals), "_bin")
+
+    def total(i: int) -> Column:
+        n, s = (F.col(f"{p}{i}") + F.col(f"{p}{i}_before") for p in ("_n", "_s"))
+        return (F.col("v") * (2 * n - F.col(f"_n{i}_all")) + F.col(f"_s{i}_all") - 2 * s) / (span or 1.0)
+
+    return running.select(F.col("v").alias("_x"), F.lit(None).cast("string").alias("_v"), F.array(*map(total, range(len(sizes)))).alias("_t"))
+
+
+def _categorical_totals(df: DataFrame, label: str, col: str, sizes: dict[int, int]) -> DataFrame:
+    """(_x, _v, _t): for each level of ``col``, the members of each segment that have another level."""
+    others = F.array(*[(F.lit(n) - F.col(f"_n{i}")).cast("double") for i, n in enumerate(sizes.values())])
+    return _value_counts(df, label, col, sizes).select(F.lit(None).cast("double").alias("_x"), F.col("v").alias("_v"), others.alias("_t"))
 
 
 def silhouette_band(mean_s: Column) -> Column:

@@ -58,3 +58,13 @@ def stable(df: DataFrame) -> DataFrame:
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write a table to a fresh folder and read it back.
+
+    Spark then knows its size, so it broadcasts the table in a join only if it is small.
+    """
+    folder = new_run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -52,7 +52,7 @@ def test_euclidean_silhouette_matches_brute_force(spark):
 def test_euclidean_silhouette_blocks_agree_with_one_block(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     one = {r["id"]: r["s"] for r in V.euclidean_silhouette(df, "seg", ITEMS, ["id"]).collect()}
-    many = {r["id"]: r["s"] for r in V.euclidean_silhouette(df, "seg", ITEMS, ["id"], max_block=2).collect()}
+    many = {r["id"]: r["s"] for r in V.euclidean_silhouette(df, "seg", ITEMS, ["id"], block=2).collect()}
     assert one.keys() == many.keys()
     assert all(one[k] == pytest.approx(many[k], abs=1e-12) for k in one)
 
@@ -145,9 +145,22 @@ def test_score_histogram_puts_maximum_in_last_bin(spark):
     assert h[(2, 1)] == 2 and all(h[(2, b)] == 0 for b in range(2, 11))
 
 
-def test_gower_silhouette_join_path_agrees_with_lookup_path(spark):
-    df = spark.createDataFrame(ROWS, SCHEMA)
-    small = {r["id"]: r["s"] for r in V.gower_silhouette(df, "seg", ITEMS, CATS, ["id"]).collect()}
-    joined = {r["id"]: r["s"] for r in V.gower_silhouette(df, "seg", ITEMS, CATS, ["id"], max_lookup=2).collect()}
-    assert small.keys() == joined.keys()
-    assert all(small[k] == pytest.approx(joined[k], abs=1e-12) for k in small)
+def test_silhouettes_of_continuous_columns(spark):
+    random_numbers = np.random.default_rng(4)
+    x = np.round(random_numbers.normal(size=(150, 2)) ** 3, 3)
+    x[20:40] = x[:20]
+    labels = random_numbers.integers(0, 3, 150).tolist()
+    df = spark.createDataFrame([(i, labels[i], *map(float, v), "a") for i, v in enumerate(x)], "id long, seg int, u double, v double, c string")
+    span = np.ptp(x, axis=0)
+    gower = _brute_silhouette(lambda i, j: (np.abs(x[i] - x[j]) / span).sum() / 3, labels)
+    euclidean = _brute_silhouette(lambda i, j: float(np.linalg.norm(x[i] - x[j])), labels)
+    for got, want in ((V.gower_silhouette(df, "seg", ["u", "v"], ["c"], ["id"]), gower),
+                      (V.euclidean_silhouette(df, "seg", ["u", "v"], ["id"], block=40), euclidean)):
+        assert {r["id"]: r["s"] for r in got.collect()} == pytest.approx(dict(enumerate(want)), abs=1e-9)
+
+
+def test_silhouettes_leave_missing_answers_out(spark):
+    df = spark.createDataFrame([*ROWS, (10, 1, None, 5, 5, None, "x")], SCHEMA)
+    without = {r["id"]: r["s"] for r in V.euclidean_silhouette(df.filter("id < 10"), "seg", ITEMS, ["id"]).collect()}
+    assert {r["id"]: r["s"] for r in V.euclidean_silhouette(df, "seg", ITEMS, ["id"]).collect()} == without
+    assert V.gower_silhouette(df, "seg", ITEMS, CATS, ["id"]).filter("s between -1 and 1").count() == 10
