@@ -22,6 +22,8 @@ from cohortlens.operators.prepare import Scaler, apply_scaler, fit_scaler
 from cohortlens.session import new_run_folder
 from cohortlens.spec import DEFAULT_SPEC, DEFAULT_THRESHOLDS, SurveySpec, Thresholds
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class FrozenBaseline:
@@ -85,10 +87,20 @@ def aligned_stream(stream: DataFrame, frozen: FrozenBaseline, wave: int = 2,
 
 
 def run_available(df: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet") -> None:
-    """Process everything available now into an append-only sink, resuming from the checkpoint."""
-    q = (df.writeStream.format(fmt).outputMode("append").option("path", sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    """Process everything available now into an append-only sink, resuming from the checkpoint.
+
+    A new stream keeps its state on disk (RocksDB), so that it may outgrow the
+    executors' memory.  A resumed one keeps the store it began with.
+    """
+    conf, store = df.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(store)
+    conf.set(store, ROCKSDB)
+    try:
+        q = (df.writeStream.format(fmt).outputMode("append").option("path", sink)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        q.awaitTermination()
+    finally:
+        conf.set(store, before)
 
 
 def daily_share_counts(aligned: DataFrame, segments: list[int], delay: str = "21 days",

@@ -42,6 +42,7 @@ def test_stream_alignment_equals_batch_rule_after_restart(spark, in_order):
     ST.run_available(ST.aligned_stream(stream, frozen), sink, ck)
     # A second run over the same checkpoint adds nothing (resume without repeats).
     ST.run_available(ST.aligned_stream(stream, frozen), sink, ck)
+    assert spark.read.text(f"{ck}/offsets").filter(F.col("value").contains("RocksDBStateStoreProvider")).count() > 0
     got = {r["response_id"]: (r["segment"], r["distance"], r["weak_fit"]) for r in spark.read.parquet(sink).collect()}
     batch = ST.align_rows(spark.read.parquet(f"{src}/responses.parquet").filter("wave = 2").dropDuplicates(["response_id"]),
                           frozen)
