@@ -253,3 +253,37 @@ def score_histogram(df: DataFrame, col: str, by: str, bins: int = 10) -> DataFra
                     (F.col("_lo") + (F.col("bin") - 1) * width).alias("lower"),
                     (F.col("_lo") + F.col("bin") * width).alias("upper"),
                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+
+
+def closest_overlaps(df: DataFrame, group: str, other: str) -> DataFrame:
+    """(group, overlap): the highest Jaccard overlap of each group's rows with those of any group of ``other``.
+
+    A row may lack either label.  A group without shared rows has an overlap of 0.
+    """
+    pairs = df.groupBy(group, other).agg(F.count(F.lit(1)).alias("_n"))
+    own, others = (F.sum("_n").over(Window.partitionBy(c)) for c in (group, other))
+    share = F.when(F.col(other).isNull(), 0.0).otherwise(F.col("_n") / (F.col("_own") + F.col("_others") - F.col("_n")))
+    return (pairs.withColumns({"_own": own, "_others": others}).filter(F.col(group).isNotNull())
+            .groupBy(group).agg(F.max(share).alias("overlap")))
+
+
+def contradictions(silhouette: float | None, ari: float | None, ambiguous_pct: float | None, new_overlap: float | None,
+                   weak_overlap: float | None) -> list[tuple]:
+    """(severity, check, value, other value, fired) for each way in which segments and mixture profiles can disagree.
+
+    ``new_overlap`` is the closest overlap of a new segment with a profile, and
+    ``weak_overlap`` that of weak fits with ambiguous respondents.  A check
+    without its figures does not fire.
+    """
+    def under(x: float | None, limit: float) -> bool:
+        return x is not None and x < limit
+
+    def over(x: float | None, limit: float) -> bool:
+        return x is not None and x > limit
+
+    return [
+        ("HIGH", "silhouette above 0.50 with ARI under 0.30", silhouette, ari, over(silhouette, 0.50) and under(ari, 0.30)),
+        ("MEDIUM", "ARI under 0.40 with over 20% ambiguous", ari, ambiguous_pct, under(ari, 0.40) and over(ambiguous_pct, 20)),
+        ("MEDIUM", "a new segment overlaps every profile by under 0.30", new_overlap, None, under(new_overlap, 0.30)),
+        ("LOW", "weak-fit and ambiguous sets overlap under 0.20", weak_overlap, None, under(weak_overlap, 0.20)),
+    ]

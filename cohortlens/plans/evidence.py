@@ -81,8 +81,7 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_source_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topics whose five strongest passages (cosine >= 0.40) span two or more documents."""
-    top = RT.top_k(_scores(spark, data_dir, None), "query_id", [F.col("score").desc(), F.col("vec_id")], 5)
-    top = top.filter(F.col("score") >= 0.40)
+    top = RT.top_k(_scores(spark, data_dir, 0.40), "query_id", [F.col("score").desc(), F.col("vec_id")], 5)
     g = top.groupBy("query_id").agg(F.count(F.lit(1)).cast("int").alias("n_hits"),
                                     F.sort_array(F.collect_set("doc_id")).alias("doc_ids"))
     q = read_table(spark, data_dir, "topic_queries").select("query_id")

@@ -13,6 +13,8 @@ from cohortlens.operators import longitudinal as L
 from cohortlens.operators import mixture as M
 from cohortlens.operators import prototypes as P
 from cohortlens.operators.profile_test import Patterns, Profiles, profile_test
+from cohortlens.plans import alignment, discovery, mixtures
+from tests.helpers import data_root
 
 ITEMS = ["q1", "q2", "q3"]
 CATS = ["g1", "g2"]
@@ -182,3 +184,11 @@ def test_ks_statistic_matches_brute_force(spark):
     b = [v for w, v in rows if w == 2 and v is not None]
     d = max(abs(sum(x <= t for x in a) / len(a) - sum(x <= t for x in b) / len(b)) for t in set(a + b))
     assert got["n1"] == len(a) and got["n2"] == len(b) and got["d"] == pytest.approx(d)
+
+
+def test_new_segments_are_compared_with_profiles(spark):
+    folder = str(data_root() / "sf0.001")
+    mixture = mixtures.fit_grid(mixtures.baseline_z(spark, folder), (2,), ("full",), restarts=1)[0]
+    followup, baseline = alignment.followup_aligned(spark, folder).persist(), alignment.baseline_scope(spark, folder)
+    assert 0 < discovery.new_segment_overlap(followup, baseline, mixture, min_size=5, min_sil=-1.0) < 1
+    assert discovery.new_segment_overlap(followup, baseline, mixture, min_sil=1.1) is None

@@ -164,3 +164,20 @@ def test_silhouettes_leave_missing_answers_out(spark):
     without = {r["id"]: r["s"] for r in V.euclidean_silhouette(df.filter("id < 10"), "seg", ITEMS, ["id"]).collect()}
     assert {r["id"]: r["s"] for r in V.euclidean_silhouette(df, "seg", ITEMS, ["id"]).collect()} == without
     assert V.gower_silhouette(df, "seg", ITEMS, CATS, ["id"]).filter("s between -1 and 1").count() == 10
+
+
+def test_closest_overlaps(spark):
+    rows = [(1, 1)] * 3 + [(1, 2)] + [(2, 2)] * 2 + [(None, 1)] * 2 + [(3, None)] + [(2, None)]
+    got = dict(V.closest_overlaps(spark.createDataFrame(rows, "a int, b int"), "a", "b").collect())
+    assert got == pytest.approx({1: 3 / 6, 2: 2 / 4, 3: 0.0})
+
+
+@pytest.mark.parametrize("figures, fired", [
+    ((0.51, 0.29, 20.0, 0.30, 0.20), [True, False, False, False]),
+    ((0.50, 0.39, 20.1, 0.30, 0.20), [False, True, False, False]),
+    ((0.51, 0.40, 50.0, 0.29, 0.20), [False, False, True, False]),
+    ((0.51, 0.40, 50.0, 0.30, 0.19), [False, False, False, True]),
+    ((None, None, None, None, None), [False] * 4),
+])
+def test_contradictions_fire_only_past_their_limits(figures, fired):
+    assert [r[-1] for r in V.contradictions(*figures)] == fired
