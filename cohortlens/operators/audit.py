@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 AUDIT_SCHEMA = ("entry_id bigint, logged_at timestamp, run_id string, phase string, agent string, "
@@ -66,3 +66,39 @@ def audit_wide(log: DataFrame, keys: list[str] | None = None) -> DataFrame:
         keys = [k for k in DETAIL_KEYS if k in found] + sorted(found - set(DETAIL_KEYS))
     base = ["entry_id", "logged_at", "run_id", "phase", "agent", "action"]
     return log.select(*base, *[F.col("details").getItem(k).alias(f"detail_{k}") for k in keys])
+
+
+# The phases of a run, in order; a person has to approve each one before the next begins.
+PHASES = ("ingest", "discover", "ground", "narrate")
+DECISIONS = ("approved", "rejected", "halted")
+
+
+def gate_compliance(log: DataFrame, phases: tuple[str, ...] = PHASES) -> DataFrame:
+    """Per run and gated phase: entries logged while the phase before it was not approved.
+
+    What counts for an entry is the latest earlier decision on the phase before
+    its own.  The first phase has no gate.  Entries are compared within an hour
+    of their run, and each hour starts from the decisions that stood before it,
+    so one long run is shared out over many tasks.
+    """
+    phase, hour = F.lower("phase"), F.date_trunc("hour", "logged_at")
+    log = (log.select("entry_id", "logged_at", "run_id", phase.alias("phase"), "action", hour.alias("_hour"))
+           .filter(F.col("phase").isin(*phases)).repartition("run_id", "_hour").dropDuplicates(["run_id", "_hour", "entry_id"]))
+    decided = {p: F.when((F.col("phase") == p) & F.col("action").isin(*DECISIONS), F.col("action")) for p in phases[:-1]}
+    place = F.struct("logged_at", "entry_id", "action")
+    hours = log.groupBy("run_id", "_hour").agg(*[F.max(F.when(d.isNotNull(), place))["action"].alias(p) for p, d in decided.items()])
+
+    def latest(value: F.Column, window: Window) -> F.Column:
+        return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    before = hours.select("run_id", "_hour", *[latest(F.col(p), Window.partitionBy("run_id").orderBy("_hour")).alias(f"_before_{p}")
+                                               for p in decided])
+    within = Window.partitionBy("run_id", "_hour").orderBy("logged_at", "entry_id")
+    entries = log.withColumns({f"_{p}": latest(d, within) for p, d in decided.items()}).join(before, ["run_id", "_hour"], "left")
+    gate = F.coalesce(*[F.when(F.col("phase") == after, F.coalesce(f"_{p}", f"_before_{p}", F.lit("none")))
+                        for p, after in zip(phases, phases[1:])])
+    uncovered = gate != "approved"
+    return entries.filter(gate.isNotNull()).groupBy("run_id", "phase").agg(
+        F.count(F.lit(1)).alias("n_entries"), F.count_if(uncovered).alias("n_uncovered"),
+        F.min(F.when(uncovered, F.col("logged_at"))).alias("first_uncovered_at")).withColumn(
+        "status", F.when(F.col("n_uncovered") == 0, "OK").otherwise("VIOLATION"))

@@ -51,3 +51,8 @@ def audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log with one detail_<key> column per details key."""
     return AU.audit_wide(read_table(spark, data_dir, "audit_log"))
+
+
+def gate_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phases of each run that went ahead without the approval that the gate before them asks for."""
+    return AU.gate_compliance(read_table(spark, data_dir, "audit_log"))
