@@ -97,10 +97,12 @@ def prepare_profiles(df: DataFrame, items: list[str], cats: list[str], ddof: int
     """
     sc = fit_scaler(df, items, ddof)
     z = apply_scaler(df, sc, "z_", "zero")
-    zcols = [f"z_{c}" for c in items]
-    prof = z.groupBy(*zcols, *[R.norm_level(c, None).alias(c) for c in cats]).agg(
-        F.count(F.lit(1)).cast("double").alias("_w"))
-    return stable(prof), sc
+    return weighted_profiles(z.withColumns({c: R.norm_level(c, None) for c in cats}), [f"z_{c}" for c in items], cats), sc
+
+
+def weighted_profiles(z: DataFrame, zcols: list[str], cats: list[str]) -> DataFrame:
+    """The distinct combinations of z-scores and levels, persisted, with their number of rows as ``_w``."""
+    return stable(z.groupBy(*zcols, *cats).agg(F.count(F.lit(1)).cast("double").alias("_w")))
 
 
 def weighted_gamma(prof: DataFrame, zcols: list[str]) -> float:

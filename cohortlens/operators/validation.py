@@ -89,8 +89,8 @@ def _silhouettes(sums: DataFrame, label: str, sizes: dict[int, int]) -> DataFram
                              .otherwise((F.col("b") - F.col("a")) / larger)).drop("_sums")
 
 
-def _segment_sizes(df: DataFrame, label: str) -> dict[int, int]:
-    return dict(sorted(map(tuple, df.groupBy(label).count().collect())))
+def _segment_sizes(df: DataFrame, label: str, weight: str = "1") -> dict[int, int]:
+    return dict(sorted(map(tuple, df.groupBy(label).agg(F.sum(F.expr(weight))).collect())))
 
 
 def euclidean_silhouette(df: DataFrame, label: str, items: list[str], keys: list[str], block: int = 5_000) -> DataFrame:
@@ -101,8 +101,21 @@ def euclidean_silhouette(df: DataFrame, label: str, items: list[str], keys: list
     distances between two blocks.  Rows that lack an item or the label take no part.
     """
     df = stable(df.select(*keys, label, *[F.col(c).cast("double").alias(c) for c in items]).dropna(subset=[label, *items]))
-    sizes = _segment_sizes(df, label)
     vectors = stable(df.groupBy(label, *items).agg(F.count(F.lit(1)).alias("_w")))
+    scored = written(_vector_silhouettes(vectors, label, items, block), "silhouettes")
+    return df.join(scored, [label, *items]).select(*keys, label, "a", "b", "s")
+
+
+def mean_silhouette(profiles: DataFrame, label: str, items: list[str], weight: str, block: int = 5_000) -> float | None:
+    """Mean Euclidean silhouette of the rows behind a table of profiles, each of which stands for ``weight`` rows."""
+    vectors = stable(profiles.groupBy(label, *items).agg(F.sum(weight).alias("_w")))
+    scored = _vector_silhouettes(vectors, label, items, block).join(vectors, [label, *items])
+    return scored.agg(F.try_divide(F.sum(F.col("s") * F.col("_w")), F.sum("_w"))).first()[0]
+
+
+def _vector_silhouettes(vectors: DataFrame, label: str, items: list[str], block: int) -> DataFrame:
+    """(label, items..., a, b, s) of distinct vectors that stand for ``_w`` rows each."""
+    sizes = _segment_sizes(vectors, label, "_w")
     blocks = math.ceil(vectors.count() / block) or 1
     own, each = F.pmod(F.xxhash64(label, *items), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     place = {s: i for i, s in enumerate(sizes)}
@@ -122,8 +135,7 @@ def euclidean_silhouette(df: DataFrame, label: str, items: list[str], keys: list
     schema = T.StructType([*vectors.select(label, *items).schema, T.StructField("_sums", T.ArrayType(T.DoubleType()))])
     sums = rows.cogroup(others).applyInPandas(add_up, schema).groupBy(label, *items).agg(
         F.array(*[F.sum(F.col("_sums")[i]) for i in range(len(sizes))]).alias("_sums"))
-    scored = written(_silhouettes(sums, label, sizes), "silhouettes")
-    return df.join(scored, [label, *items]).select(*keys, label, "a", "b", "s")
+    return _silhouettes(sums, label, sizes)
 
 
 def gower_silhouette(df: DataFrame, label: str, zcols: list[str], cats: list[str], keys: list[str]) -> DataFrame:

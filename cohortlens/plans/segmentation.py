@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import rowstats as R
 from cohortlens.operators import prototypes as P
+from cohortlens.operators import segments as SG
 from cohortlens.operators import validation as V
+from cohortlens.operators.prepare import Scaler
 from cohortlens.plans.alignment import CATS, ITEMS, ZCOLS, baseline_assigned, baseline_scope, saved_model
 from cohortlens.session import new_run_folder
 from cohortlens.sources.outputs import write_outputs
@@ -41,26 +43,35 @@ def fit_prototypes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.to_frame(spark).select("segment", "n", *ITEMS, *CATS, "total_cost")
 
 
-def sweep_k(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (2, 3, 4, 5, 6, 7)) -> DataFrame:
-    """Prototype fits for each K in one set of shared scans: cost, z silhouette, sizes, elbow and choice."""
-    scope = baseline_scope(spark, data_dir)
-    prof, sc = P.prepare_profiles(scope, ITEMS, CATS)
+def swept(prof: DataFrame, scaler: Scaler, ks: tuple[int, ...], name: str) -> dict[int, tuple[P.PrototypeFit, float]]:
+    """The best fit of every K to a table of weighted profiles, and its mean silhouette on the z-scores."""
     gamma = P.weighted_gamma(prof, ZCOLS)
     best = P.sweep(prof, ITEMS, CATS, [(k, gamma) for k in ks], restarts=10)
-    rows = []
+    found = {}
     for k in ks:
-        c = best[(k, gamma)]
-        model, sizes = P.to_model(c, ITEMS, CATS, f"sweep-k{k}")
-        fit = P.PrototypeFit(model, sc, sizes, c.cost, c.iterations, c.converged)
-        labelled = P.label_rows(scope, fit)
-        sil = V.euclidean_silhouette(labelled, "segment", ZCOLS, ["response_id"])
-        mean_s = sil.agg(F.avg("s")).first()[0]
-        rows.append((k, float(c.cost), float(mean_s if len(sizes) > 1 else -1.0),
-                     [sizes[s] for s in sorted(sizes)], c.iterations, c.converged))
+        c = best.get((k, gamma))
+        if c is None:  # fewer distinct profiles than segments
+            continue
+        model, sizes = P.to_model(c, ITEMS, CATS, f"{name}-k{k}")
+        labelled = SG.assign_by_cost(prof, ZCOLS, model)
+        found[k] = (P.PrototypeFit(model, scaler, sizes, c.cost, c.iterations, c.converged),
+                    V.mean_silhouette(labelled, "segment", ZCOLS, "_w"))
+    return found
+
+
+def choose_k(found: dict[int, tuple[P.PrototypeFit, float]]) -> int:
+    """The K with the highest silhouette, ties to the lower."""
+    return max(found, key=lambda k: (found[k][1], -k))
+
+
+def sweep_k(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (2, 3, 4, 5, 6, 7)) -> DataFrame:
+    """Prototype fits for each K in one set of shared scans: cost, z silhouette, sizes, elbow and choice."""
+    prof, sc = P.prepare_profiles(baseline_scope(spark, data_dir), ITEMS, CATS)
+    found = swept(prof, sc, ks, "sweep")
     prof.unpersist()
-    el = P.elbow([r[0] for r in rows], [r[1] for r in rows])
-    chosen = max(rows, key=lambda r: (r[2], -r[0]))[0]
-    out = [(*r, r[0] == el, r[0] == chosen) for r in rows]
+    el, chosen = P.elbow(list(found), [fit.total_cost for fit, _ in found.values()]), choose_k(found)
+    out = [(k, float(fit.total_cost), float(s), [fit.sizes[j] for j in sorted(fit.sizes)], fit.iterations, fit.converged,
+            k == el, k == chosen) for k, (fit, s) in found.items()]
     return spark.createDataFrame(out, "k int, cost double, silhouette double, sizes array<bigint>, iterations int, "
                                       "converged boolean, elbow boolean, chosen boolean")
 

@@ -13,11 +13,12 @@ from cohortlens.operators import longitudinal as L
 from cohortlens.operators import mixture as M
 from cohortlens.operators import prototypes as P
 from cohortlens.operators.profile_test import Patterns, Profiles, profile_test
-from cohortlens.plans import alignment, discovery, mixtures
+from cohortlens.plans import alignment, discovery, mixtures, segmentation
 from tests.helpers import data_root
 
 ITEMS = ["q1", "q2", "q3"]
 CATS = ["g1", "g2"]
+DATA = str(data_root() / "sf0.001")
 
 
 def _made_up_rows(n=240, seed=3):
@@ -192,3 +193,31 @@ def test_new_segments_are_compared_with_profiles(spark):
     followup, baseline = alignment.followup_aligned(spark, folder).persist(), alignment.baseline_scope(spark, folder)
     assert 0 < discovery.new_segment_overlap(followup, baseline, mixture, min_size=5, min_sil=-1.0) < 1
     assert discovery.new_segment_overlap(followup, baseline, mixture, min_sil=1.1) is None
+
+
+def test_saved_segments_live_on_are_lost_or_are_new(spark):
+    counts = {(1, 1): 6, (1, 2): 2, (2, 1): 3, (2, 2): 3, (3, 3): 2, (3, 2): 2, (3, 1): 1}
+    rows = [(new, old, new == 1) for (new, old), n in counts.items() for _ in range(n)]
+    labels = spark.createDataFrame(rows, "segment int, saved_segment int, weak_fit boolean")
+    got = sorted((tuple(r) for r in discovery.segments_continued(labels, (1, 2, 3)).collect()), key=str)
+    assert got == [(1, 8, 8 / 19, 1, 0.75, "CONTINUED", True), (2, 6, 6 / 19, 1, 0.5, "CONTINUED", True),
+                   (3, 5, 5 / 19, 2, 0.4, "NEW", True), (None, None, None, 2, None, "LOST", True), (None, None, None, 3, None, "LOST", True)]
+
+
+def test_followup_is_segmented_afresh_beside_the_saved_model(spark):
+    rows = discovery.recluster_followup(spark, DATA, ks=(2, 3)).collect()
+    new = [r for r in rows if r["status"] != "LOST"]
+    assert [r["segment"] for r in sorted(new, key=lambda r: (-r["n"], r["segment"]))] == list(range(1, len(new) + 1))
+    assert sum(r["share"] for r in new) == pytest.approx(1)
+    kept = spark.sparkContext.getCheckpointDir() + "/recluster_followup/*"
+    assert spark.read.parquet(f"{kept}/model").count() == len(new)
+    labels = spark.read.parquet(f"{kept}/labels").groupBy("segment").count().collect()
+    assert {tuple(r) for r in labels} == {(r["segment"], r["n"]) for r in new}
+
+
+def test_k_sweep_chooses_the_highest_silhouette(spark):
+    rows = segmentation.sweep_k(spark, DATA, ks=(2, 3, 4)).collect()
+    best = max(rows, key=lambda r: (r["silhouette"], -r["k"]))
+    assert [r["k"] for r in rows if r["chosen"]] == [best["k"]]
+    n = {sum(r["sizes"]) for r in rows}
+    assert len(n) == 1 and all(len(r["sizes"]) == r["k"] and r["sizes"] == sorted(r["sizes"], reverse=True) for r in rows)

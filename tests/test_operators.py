@@ -181,3 +181,12 @@ def test_closest_overlaps(spark):
 ])
 def test_contradictions_fire_only_past_their_limits(figures, fired):
     assert [r[-1] for r in V.contradictions(*figures)] == fired
+
+
+def test_mean_silhouette_of_profiles_counts_their_rows(spark):
+    rows = [(1, 0.0, 0.0), (1, 0.0, 0.0), (1, 1.0, 0.5), (2, 4.0, 4.0), (2, 4.0, 5.0), (2, 4.0, 5.0), (2, 0.5, 0.0), (3, 9.0, 9.0)]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id int, seg int, u double, v double")
+    profiles = df.groupBy("seg", "u", "v").count()
+    want = [r["s"] for r in V.euclidean_silhouette(df, "seg", ["u", "v"], ["id"]).collect()]
+    assert V.mean_silhouette(profiles, "seg", ["u", "v"], "count") == pytest.approx(sum(want) / len(rows))
+    assert V.mean_silhouette(profiles, "seg", ["u", "v"], "count", block=2) == pytest.approx(sum(want) / len(rows))
