@@ -4,7 +4,7 @@ Models run inside Arrow-batched Python tasks.  A text model is called once per
 distinct prompt (the prompts are de-duplicated by a shuffle first) and the
 replies are joined back; an encoder is built once per task and applied in
 batches.  Callers should persist or write the result, because a retried task
-calls its model again.
+calls its model again.  Replies of a text model can also be kept in a store.
 """
 
 from __future__ import annotations
@@ -24,8 +24,15 @@ REPLY_SCHEMA = T.StructType([T.StructField("_prompt_key", T.StringType()), T.Str
                              T.StructField("error", T.StringType())])
 
 
-def annotate(df: DataFrame, prompt_col: str, model: Callable[[str], str], out: str = "reply") -> DataFrame:
-    """Call ``model`` once per distinct prompt; add its reply (or NULL) and the error text (or NULL)."""
+def annotate(df: DataFrame, prompt_col: str, model: Callable[[str], str], out: str = "reply", store: str | None = None) -> DataFrame:
+    """Call ``model`` once per distinct prompt; add its reply (or NULL) and the error text (or NULL).
+
+    ``store`` is the path of a Parquet table that keeps replies by the hash of
+    their prompt.  With it the model is called at once, only for prompts that
+    the table has no reply to, and the result is read from the table, however
+    often it is computed.  Prompts that failed are tried again by the next call.
+    A store serves one model.
+    """
     prompts = df.select(F.sha2(F.col(prompt_col), 256).alias("_prompt_key"), F.col(prompt_col).alias("_prompt")) \
         .filter(F.col("_prompt").isNotNull()).dropDuplicates(["_prompt_key"])
 
@@ -41,7 +48,17 @@ def annotate(df: DataFrame, prompt_col: str, model: Callable[[str], str], out: s
                     errors.append(f"{type(e).__name__}: {e}")
             yield pd.DataFrame({"_prompt_key": pdf["_prompt_key"], "reply": replies, "error": errors})
 
-    answered = prompts.mapInPandas(run, REPLY_SCHEMA).withColumnRenamed("reply", out)
+    if store is None:
+        answered = prompts.mapInPandas(run, REPLY_SCHEMA)
+    else:
+        spark = df.sparkSession
+        spark.createDataFrame([], REPLY_SCHEMA).write.mode("append").parquet(store)  # a new store starts empty
+        known = spark.read.schema(REPLY_SCHEMA).parquet(store).filter("error is null")
+        prompts.join(known, "_prompt_key", "left_anti").mapInPandas(run, REPLY_SCHEMA).write.mode("append").parquet(store)
+        best = F.min(F.struct(F.col("error").isNotNull().alias("failed"), "reply", "error"))  # a reply goes before failures
+        answered = (spark.read.schema(REPLY_SCHEMA).parquet(store).groupBy("_prompt_key").agg(best.alias("_best"))
+                    .select("_prompt_key", "_best.reply", "_best.error"))
+    answered = answered.withColumnRenamed("reply", out)
     keyed = df.withColumn("_prompt_key", F.sha2(F.col(prompt_col), 256))
     return keyed.join(answered, "_prompt_key", "left").drop("_prompt_key")
 

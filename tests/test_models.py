@@ -27,6 +27,29 @@ def test_annotate_answers_each_distinct_prompt_and_joins_back(spark):
     assert out[5]["reply"] == "zyx" and len(out) == 5
 
 
+def test_stored_replies_are_not_asked_for_again(spark, tmp_path):
+    store, asked = str(tmp_path / "replies"), tmp_path / "asked"
+    asked.mkdir()
+
+    def ask(works: bool):
+        def model(prompt: str) -> str:
+            with open(asked / prompt, "a") as f:
+                f.write("x")
+            if prompt == "late" and not works:
+                raise RuntimeError("too busy")
+            return prompt.upper()
+        return model
+
+    def replies(rows, works):
+        out = MD.annotate(spark.createDataFrame(rows, "id long, prompt string"), "prompt", ask(works), "said", store)
+        out.count()  # computing the result again calls no model
+        return {r["id"]: (r["said"], r["error"]) for r in out.collect()}
+
+    assert replies([(1, "a"), (2, "late"), (3, None)], False) == {1: ("A", None), 2: (None, "RuntimeError: too busy"), 3: (None, None)}
+    assert replies([(1, "a"), (2, "late"), (4, "b")], True) == {1: ("A", None), 2: ("LATE", None), 4: ("B", None)}
+    assert {f.name: len(f.read_text()) for f in asked.iterdir()} == {"a": 1, "late": 2, "b": 1}
+
+
 def test_embed_builds_one_vector_per_row(spark):
     def make():
         return lambda texts: [[float(len(t)), 1.0] for t in texts]
