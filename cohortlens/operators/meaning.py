@@ -6,15 +6,41 @@ vector holds how much more often than by chance each other word stands near it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators.retrieval import ENGLISH_STOP_WORDS, tokens
+from cohortlens.session import stable
 
 #: Ends of sentences; words on either side are not neighbours.
 SENTENCE_END = r"[.!?;\n]+"
 
 
+def _neighbours(near: int):
+    """Counts the pairs of different words that stand within ``near`` words of each other, batch by batch."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sentence = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["words"]).to_numpy(zero_copy_only=False))
+            encoded = batch["words"].flatten().dictionary_encode()
+            codes, size = encoded.indices.to_numpy().astype(np.int64), max(1, len(encoded.dictionary))
+            found = []
+            for d in range(1, near + 1):
+                a, b = codes[:-d], codes[d:]
+                apart = (sentence[:-d] == sentence[d:]) & (a != b)
+                found.append((np.minimum(a, b) * size + np.maximum(a, b))[apart])
+            pairs, n = np.unique(np.concatenate(found), return_counts=True)
+            a, b = np.divmod(pairs, size)
+            words = [encoded.dictionary.take(pa.array(np.concatenate(c))) for c in ((a, b), (b, a))]
+            yield pa.RecordBatch.from_arrays([*words, pa.array(np.concatenate([n, n]), pa.int64())], ["word", "context", "n"])
+
+    return count
+
+
 def word_vectors(texts: DataFrame, column: str, near: int = 4, min_pairs: int = 5,
                  stop_words: frozenset[str] = ENGLISH_STOP_WORDS) -> DataFrame:
     """Unit vectors of words as ``word, context, weight``, from all texts in ``column``.
@@ -24,14 +50,10 @@ def word_vectors(texts: DataFrame, column: str, near: int = 4, min_pairs: int =
     information of word and context.  Words with fewer than ``min_pairs``
     neighbours in all, and texts that are null, have no part in it.
     """
-    sentences = texts.select(F.explode(F.split(column, SENTENCE_END)).alias("_s")).select(tokens(F.col("_s"), stop_words).alias("_t"))
-
-    def neighbours(word: Column, i: Column) -> Column:
-        around = F.concat(F.slice("_t", F.greatest(i - near + 1, F.lit(1)), F.least(i, F.lit(near))), F.slice("_t", i + 2, F.lit(near)))
-        return F.transform(around, lambda c: F.struct(word.alias("word"), c.alias("context")))
-
-    pairs = sentences.select(F.explode(F.flatten(F.transform("_t", neighbours))).alias("_p")).select("_p.*").filter("word != context")
-    counts = pairs.groupBy("word", "context").agg(F.count("*").alias("n"))
+    sentences = texts.select(F.explode(F.split(column, SENTENCE_END)).alias("_s")).select(tokens(F.col("_s"), stop_words).alias("words"))
+    pairs = sentences.mapInArrow(_neighbours(near), "word string, context string, n long")
+    # The counts are used four times below; the texts are read once.
+    counts = stable(pairs.groupBy("word", "context").agg(F.sum("n").alias("n")))
     # Pairs are symmetric, so one table holds the totals of both sides.
     totals = counts.groupBy("word").agg(F.sum("n").alias("total")).filter(F.col("total") >= min_pairs)
     everything = totals.agg(F.sum("total").alias("all"))

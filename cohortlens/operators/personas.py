@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlens.operators.retrieval import ENGLISH_STOP_WORDS, tokens
+from cohortlens.session import stable
 
 INTEGRAL = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 WHITE_SPACE = " \t\n\r\f\v"
@@ -87,6 +94,29 @@ def verify_claims(personas: DataFrame, segments: DataFrame, items: list[str], mo
                            .otherwise("CONTRADICTED")).drop("_known", "_tolerance")
 
 
+def _mentions(most: int):
+    """Counts how often each group mentions each code, batch by batch, and keeps the ``most`` smallest keys that do.
+
+    Columns are group, key and list of codes; the count stands in the row of the smallest key.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups, keys, codes = batch.columns
+            owner = np.repeat(np.arange(len(batch)), pc.list_value_length(codes).to_numpy(zero_copy_only=False))
+            words = codes.flatten().dictionary_encode()
+            group = groups.dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)[owner]
+            group = group * max(1, len(words.dictionary)) + words.indices.to_numpy()
+            order = np.lexsort((pc.rank(keys, null_placement="at_start", tiebreaker="first").to_numpy()[owner], group))
+            _, first, sizes = np.unique(group[order], return_index=True, return_counts=True)
+            place = np.arange(len(order)) - np.repeat(first, sizes)
+            n, kept = np.where(place == 0, np.repeat(sizes, sizes), 0)[place < most], order[place < most]
+            rows = pa.array(owner[kept])
+            yield pa.RecordBatch.from_arrays([groups.take(rows), keys.take(rows), words.dictionary.take(words.indices.take(pa.array(kept))),
+                                              pa.array(n, pa.int64())], [*batch.schema.names[:2], "code", "n"])
+
+    return count
+
+
 def comment_codes(df: DataFrame, label: str, key: str, text: str, min_comments: int = 10, min_mentions: int = 3,
                   n_quotes: int = 3, stop_words: frozenset[str] = ENGLISH_STOP_WORDS) -> DataFrame:
     """Recurring tokens of each segment's comments with mentions, support and the earliest quotes.
@@ -97,11 +127,13 @@ def comment_codes(df: DataFrame, label: str, key: str, text: str, min_comments:
     """
     c = df.select(label, key, written(F.col(text)).alias("_t")).filter(F.col("_t").isNotNull())
     sizes = c.groupBy(label).agg(F.count(F.lit(1)).alias("_nc")).filter(F.col("_nc") >= min_comments)
-    codes = c.select(label, key, F.explode(F.array_distinct(tokens(F.col("_t"), stop_words))).alias("code"))
-    counts = codes.groupBy(label, "code").agg(F.count(F.lit(1)).alias("mentions")).join(sizes, label)
+    schema = T.StructType([df.schema[label], df.schema[key], T.StructField("code", T.StringType()), T.StructField("n", T.LongType())])
+    codes = stable(c.select(label, key, F.array_distinct(tokens(F.col("_t"), stop_words)).alias("codes"))
+                   .mapInArrow(_mentions(n_quotes), schema))
+    counts = codes.groupBy(label, "code").agg(F.sum("n").alias("mentions")).join(sizes, label)
     counts = counts.filter(F.col("mentions") >= min_mentions)
     w = Window.partitionBy(label, "code").orderBy(key)
-    first = codes.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n_quotes).join(counts.select(label, "code"), [label, "code"])
+    first = codes.drop("n").withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n_quotes).join(counts.select(label, "code"), [label, "code"])
     quotes = first.join(c.select(key, "_t"), key).groupBy(label, "code").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("_r", "_t"))), lambda e: e["_t"]).alias("quotes"))
     out = counts.join(quotes, [label, "code"])
