@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 
 from cohortlens.operators import meaning as ME
+from cohortlens.operators import prototypes as P
 from cohortlens.plans import alignment, discovery, evidence, mixtures, personas
 from cohortlens.plans.alignment import CATS, ITEMS
 
@@ -43,7 +44,7 @@ def survey(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("job", [personas.comment_themes, personas.representative_quotes, evidence.persona_table])
+@pytest.mark.parametrize("job", [personas.comment_themes, personas.representative_quotes, evidence.persona_table, discovery.consistency_review])
 def test_baseline_rows_are_prepared_once(spark, survey, monkeypatch, job):
     rows = alignment.baseline_scope(spark, survey)
     table, seen = counted(rows)
@@ -60,3 +61,9 @@ def test_texts_are_read_once_for_word_vectors(spark):
     table, seen = counted(spark.createDataFrame([("red apple pie",), ("red car",), (None,)], "said string"))
     assert ME.word_vectors(table, "said", min_pairs=1).count() > 0
     assert seen.value == 3
+
+
+def test_picks_keep_as_many_rows_as_each_request_asks_for(spark):
+    picks = P.hash_picks(spark.range(50), ["id"], [(0, 7, 2), (1, 8, 5), (2, 8, 3)])
+    assert [len(picks[i]) for i in range(3)] == [2, 5, 3]
+    assert [r["id"] for r in picks[2]] == [r["id"] for r in picks[1]][:3]
