@@ -45,7 +45,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Every document packed into sequences of 2,048 tokens, similar documents side by side."""
-    return packing.pack(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers))
+    return packing.pack(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers), memory=180_000_000)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

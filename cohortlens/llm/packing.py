@@ -26,7 +26,7 @@ from cohortlens.session import stable
 DIMENSIONS, BITS = 3, 16
 #: Characters whose tokens are worked out together.
 TOGETHER = 200_000
-#: Bytes of words that a worker remembers.
+#: Bytes of words that a worker remembers unless told otherwise.
 MEMORY = 30_000_000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -59,7 +59,7 @@ class _Encoder:
     #: Stands between new words that are encoded as one text.
     CUT = "\x01"
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, memory: int = MEMORY):
         self.library = Tokenizer.from_str(tokenizer_json)
         self.library.no_truncation()
         self.library.no_padding()
@@ -69,7 +69,7 @@ class _Encoder:
         #: Ids are stored in two bytes where the vocabulary allows it.
         self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.by_word = self._ids(f" a {self.CUT}").tolist() == [*self._ids("a"), *self._ids(self.CUT)]
-        self.known = Remembered(lambda word: self._ids(word).tobytes(), MEMORY)
+        self.known = Remembered(lambda word: self._ids(word).tobytes(), memory)
         self.is_cut = np.arange(size) == self._ids(self.CUT)[0]
         self.word_ends = np.zeros(size, bool)
         if suffix := self.library.model.end_of_word_suffix:
@@ -137,8 +137,8 @@ class _Encoder:
 
 
 @lru_cache(maxsize=4)
-def _encoder(tokenizer_json: str) -> _Encoder:
-    return _Encoder(tokenizer_json)
+def _encoder(tokenizer_json: str, memory: int = MEMORY) -> _Encoder:
+    return _Encoder(tokenizer_json, memory)
 
 
 def _lay_out(batches: Iterator[pa.RecordBatch], length: int, kind: np.dtype) -> Iterator[pa.RecordBatch]:
@@ -190,7 +190,7 @@ def _lay_out(batches: Iterator[pa.RecordBatch], length: int, kind: np.dtype) ->
         yield written()
 
 
-def pack(docs: DataFrame, tokenizer_json: str, length: int = 2048, end_id: int = 1) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_json: str, length: int = 2048, end_id: int = 1, memory: int = MEMORY) -> DataFrame:
     """Pack every document, followed by ``end_id``, into sequences of ``length`` tokens (a power of two).
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  A null text
@@ -200,6 +200,9 @@ def pack(docs: DataFrame, tokenizer_json: str, length: int = 2048, end_id: int =
     (``sequence_id``, ``offset``), and the CRC-32 of its ids as little-endian
     32-bit integers.  Documents are cut where a sequence is full.
 
+    Each worker remembers the ids of words in up to ``memory`` bytes; with more, it
+    has to encode fewer words again.
+
     The token ids are written to the checkpoint folder once, then range-sorted by
     curve position.  Each task fills its own sequences; its last tokens go into
     sequences whose lengths are smaller powers of two, so nothing is padded.
@@ -208,7 +211,7 @@ def pack(docs: DataFrame, tokenizer_json: str, length: int = 2048, end_id: int =
     kind = _encoder(tokenizer_json).kind
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
+        encoder = _encoder(tokenizer_json, memory)
         end = np.array(end_id, encoder.kind).tobytes()
         for batch in sliced(batches):
             ids, keys = [], []
