@@ -12,7 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlens.llm.bpe import CHUNK, MORE_MEMORY, MergeRules, Remembered, ends_in_stop, merge_rules
+from cohortlens.llm.bpe import CHUNK, MergeRules, Remembered, ends_in_stop, merge_rules
+
+#: Bytes of chunks that a worker remembers.  A task that also decodes has two workers, and either may encode later.
+MEMORY = 60_000_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -48,7 +51,7 @@ def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
                 found += map(known.__getitem__, CHUNK.findall(part))
         return b"".join(found)
 
-    known = Remembered(chunk_ids, MORE_MEMORY)
+    known = Remembered(chunk_ids, MEMORY)
     return ids
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortlens.llm import codec, packing, token_counts
+from cohortlens.llm.bpe import Remembered
 from cohortlens.llm.jobs import tokenizer_file
 
 WORDS, BYTES = tokenizer_file("word_bpe_49k.json"), tokenizer_file("byte_bpe_50k.json")
@@ -89,3 +90,15 @@ def test_empty_tables(docs):
     assert token_counts.token_counts(none, WORDS).count() == 0
     assert packing.pack(none, WORDS).count() == 0
     assert none.select(F.sha2(codec.decode(codec.encode("text", BYTES), BYTES), 256)).count() == 0
+
+
+def test_what_workers_remember_stays_within_its_limit(monkeypatch):
+    words = [f"{a}{b}{c}" for a in "abcdefgh" for b in "aeiou" for c in "klmnprst"]
+    monkeypatch.setattr(codec, "MEMORY", 5_000)
+    forgetful = codec.encoder.__wrapped__(BYTES)
+    found = [forgetful(w) for w in words]
+    assert Remembered._in_use.held <= 5_000
+    assert found == [codec.encoder(BYTES)(w) for w in words]
+    small, large = packing._Encoder(WORDS, memory=5_000), packing._Encoder(WORDS, memory=1_000_000)
+    assert small.encode(words) == large.encode(words)
+    assert len(small.known) == 0 and len(large.known) == len(words)
