@@ -1,4 +1,4 @@
-"""Byte-pair merging shared by token counting and encoding.
+"""Byte-pair merging of one text at a time, for what cannot be encoded in bulk.
 
 A text is cut at white space into short chunks that no token can cross.  The
 same chunks come back again and again, so each Python worker remembers what it
@@ -17,8 +17,6 @@ from tokenizers import Tokenizer
 
 #: Bytes that a worker may fill with what it remembers before it starts afresh.
 MEMORY = 50_000_000
-#: The same for what takes long to work out again.
-MORE_MEMORY = 150_000_000
 #: Bytes that a remembered entry takes besides its key and value.
 ENTRY = 100
 #: Longer chunks, such as texts without spaces, are rare and not remembered.

@@ -13,21 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortlens.llm.bpe import CHUNK, MergeRules, Remembered, ends_in_stop, merge_rules
+from cohortlens.llm.bulk import BulkEncoder, byte_letters
 
 #: Bytes of chunks that a worker remembers.  A task that also decodes has two workers, and either may encode later.
 MEMORY = 60_000_000
 
 
-def _byte_letters() -> dict[str, int]:
-    """The printable letter that stands for each byte in byte-level vocabularies, as letter: byte.
-
-    Printable Latin-1 characters stand for themselves; the other bytes take the code points from 256 on.
-    """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-
-
 @lru_cache(maxsize=4)
 def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     """A function that gives the token ids of one text as 32-bit integers in a row."""
@@ -55,10 +46,17 @@ def encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     return ids
 
 
+@lru_cache(maxsize=4)
+def bulk_encoder(tokenizer_json: str) -> BulkEncoder:
+    """Encodes many texts at once; what needs the library's own rules is encoded one by one."""
+    one = encoder(tokenizer_json)
+    return BulkEncoder(tokenizer_json, lambda texts: [np.frombuffer(one(t), np.int32) for t in texts])
+
+
 @lru_cache(maxsize=4)
 def _vocabulary(tokenizer_json: str) -> pa.Array:
     """The bytes of each token id."""
-    spec, byte = json.loads(tokenizer_json), _byte_letters()
+    spec, byte = json.loads(tokenizer_json), byte_letters()
     strings = {i: bytes(map(byte.__getitem__, s)) for s, i in spec["model"]["vocab"].items()}
     strings |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
     return pa.array([strings.get(i, b"") for i in range(max(strings) + 1)], pa.binary())
@@ -70,11 +68,10 @@ def encode(text: Column | str, tokenizer_json: str) -> Column:
     """
     @F.arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = encoder(tokenizer_json)  # looked up once a task, as the key is long
+        tokens = bulk_encoder(tokenizer_json)  # looked up once a task, as the key is long
         for batch in texts:
-            rows = [tokens(t.as_py()) for t in batch]
-            ends = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(rows), np.int32))
+            for found, sizes in tokens.encode(batch.to_pylist()):
+                yield pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), found)
 
     return ids(F.coalesce(text, F.lit("")))
 

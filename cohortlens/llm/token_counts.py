@@ -1,33 +1,14 @@
-"""Count the tokens of each text without building its token ids."""
+"""Count the tokens of each text."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.bpe import CHUNK, MORE_MEMORY, Remembered, ends_in_stop, merge_rules
-
-
-@lru_cache(maxsize=4)
-def counter(tokenizer_json: str) -> Callable[[str], int]:
-    """A function that counts the tokens of one text: its initial symbols minus the merges they undergo."""
-    rules = merge_rules(tokenizer_json)
-
-    def count_chunk(chunk: str) -> int:
-        if ends_in_stop(chunk):
-            return counts[chunk[:-1]] + counts[chunk[-1]]
-        return sum([len(word) - rules.merge(word) for word in rules.pieces(chunk)])
-
-    def count(text: str) -> int:
-        parts = rules.parts(text)
-        return len(parts) // 2 + sum(sum(map(counts.__getitem__, CHUNK.findall(part))) for part in parts[::2])
-
-    counts = Remembered(count_chunk, MORE_MEMORY)
-    return count
+from cohortlens.llm.codec import bulk_encoder
 
 
 def token_counts(docs: DataFrame, tokenizer_json: str, limit: int = 2048) -> DataFrame:
@@ -42,9 +23,10 @@ def token_counts(docs: DataFrame, tokenizer_json: str, limit: int = 2048) -> Dat
     """
     @F.arrow_udf("long")
     def count(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = counter(tokenizer_json)  # looked up once a task, as the key is long
+        tokens = bulk_encoder(tokenizer_json)  # looked up once a task, as the key is long
         for batch in texts:
-            yield pa.array([tokens(t.as_py()) for t in batch], pa.int64())
+            for _, sizes in tokens.encode(batch.to_pylist()):
+                yield pa.array(sizes, pa.int64())
 
     text = F.coalesce("text", F.lit(""))
     return (docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), count(text).alias("n_tokens"))

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from cohortlens.llm import codec, packing, token_counts
 from cohortlens.llm.bpe import Remembered
+from cohortlens.llm.bulk import BulkEncoder
 from cohortlens.llm.jobs import tokenizer_file
 
 WORDS, BYTES = tokenizer_file("word_bpe_49k.json"), tokenizer_file("byte_bpe_50k.json")
@@ -102,3 +103,24 @@ def test_what_workers_remember_stays_within_its_limit(monkeypatch):
     small, large = packing._Encoder(WORDS, memory=5_000), packing._Encoder(WORDS, memory=1_000_000)
     assert small.encode(words) == large.encode(words)
     assert len(small.known) == 0 and len(large.known) == len(words)
+
+
+@pytest.mark.parametrize("model", [WORDS, BYTES])
+def test_rare_words_are_merged_together(texts, model):
+    """Only words that need the library's own rules may be encoded one by one, however rare the others are."""
+    library, alone = Tokenizer.from_str(model), []
+
+    def one_by_one(strings):
+        alone.extend(strings)
+        return [np.array(e.ids, np.int32) for e in library.encode_batch(strings, add_special_tokens=False)]
+
+    def same_as_library(made):
+        found = [list(x) for ids, sizes in encoder.encode(made) for x in np.split(ids, np.cumsum(sizes)[:-1])]
+        assert found == [e.ids for e in library.encode_batch(made, add_special_tokens=False)]
+
+    encoder, choose = BulkEncoder(model, one_by_one), random.Random(7)
+    rare = ["".join(choose.choices("aeinrstäéñß", k=choose.randint(1, 20))) + choose.choice([".", ",", "$$$", "12", ""]) for _ in range(5000)]
+    same_as_library([" ".join(rare[i:i + 50]).capitalize() + "\n" for i in range(0, 5000, 50)])
+    assert not alone
+    same_as_library([*texts, *(f"a{c}b A{c} {c}{c}1  {c}" for c in map(chr, [*range(0x3200), *range(0x4e00, 0xd7ff, 50), *range(0x1f600, 0x1f650)]))])
+    assert alone
