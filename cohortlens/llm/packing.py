@@ -21,10 +21,11 @@ from tokenizers import Tokenizer
 
 from cohortlens.llm.batches import groups, sliced
 from cohortlens.llm.bpe import ENTRY, LONGEST, Remembered, ends_in_stop
+from cohortlens.llm.bulk import BulkEncoder
 from cohortlens.session import stable
 
 DIMENSIONS, BITS = 3, 16
-#: Characters whose tokens are worked out together.
+#: Characters that the library encodes at a time.
 TOGETHER = 200_000
 #: Bytes of words that a worker remembers unless told otherwise.
 MEMORY = 30_000_000
@@ -76,6 +77,8 @@ class _Encoder:
             self.word_ends[[i for w, i in self.library.get_vocab().items() if w.endswith(suffix)]] = True
         hashed = np.arange(1, size * DIMENSIONS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         hashed = (hashed ^ hashed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(40)
+        self.bulk = BulkEncoder(tokenizer_json, lambda texts: [
+            np.frombuffer(r, self.kind).astype(np.int32) for group in groups(texts, TOGETHER) for r in self.encode(group)])
         self.directions = (hashed.astype(np.float32) / (1 << 23) - 1).reshape(size, DIMENSIONS)
 
     def _ids(self, text: str) -> np.ndarray:
@@ -128,11 +131,9 @@ class _Encoder:
         known.make_room(len(new) * (2 * ENTRY) + 2 * sum(len(w) for w in new if len(w) <= LONGEST))
         return found
 
-    def curve_keys(self, rows: list[bytes]) -> np.ndarray:
-        """Curve position of documents given as ids, of which each has one or more."""
-        sizes = np.array([len(r) for r in rows]) // self.kind.itemsize
-        vectors = self.directions[np.frombuffer(b"".join(rows), self.kind)]
-        middle = np.add.reduceat(vectors, np.cumsum(sizes) - sizes) / sizes[:, None]
+    def curve_keys(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Curve position of documents, given as all their ids in a row and how many each has: one or more."""
+        middle = np.add.reduceat(self.directions[ids], np.cumsum(sizes) - sizes) / sizes[:, None]
         return hilbert_keys(((middle + 1) * (1 << BITS - 1)).clip(0, (1 << BITS) - 1), BITS)
 
 
@@ -200,8 +201,8 @@ def pack(docs: DataFrame, tokenizer_json: str, length: int = 2048, end_id: int =
     (``sequence_id``, ``offset``), and the CRC-32 of its ids as little-endian
     32-bit integers.  Documents are cut where a sequence is full.
 
-    Each worker remembers the ids of words in up to ``memory`` bytes; with more, it
-    has to encode fewer words again.
+    Words are encoded in bulk.  Each worker remembers the ids of those that cannot be,
+    in up to ``memory`` bytes.
 
     The token ids are written to the checkpoint folder once, then range-sorted by
     curve position.  Each task fills its own sequences; its last tokens go into
@@ -212,16 +213,16 @@ def pack(docs: DataFrame, tokenizer_json: str, length: int = 2048, end_id: int =
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_json, memory)
-        end = np.array(end_id, encoder.kind).tobytes()
-        for batch in sliced(batches):
-            ids, keys = [], []
-            for group in groups(batch["text"].to_pylist(), TOGETHER):
-                rows = [r + end for r in encoder.encode(group)]
-                ids += rows
-                keys.append(encoder.curve_keys(rows))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.concatenate(keys) if keys else [], pa.int64()), pa.array(ids, pa.binary())],
-                ["doc_id", "place", "ids"])
+        for batch in sliced(batches, 1000):
+            at = 0
+            for ids, sizes in encoder.bulk.encode(batch["text"].to_pylist()):
+                ids, sizes = np.insert(ids, np.cumsum(sizes), end_id).astype(encoder.kind), sizes + 1
+                ends = np.cumsum([0, *sizes * encoder.kind.itemsize], dtype=np.int32)
+                stored = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(at, len(sizes)), pa.array(encoder.curve_keys(ids, sizes), pa.int64()), stored],
+                    ["doc_id", "place", "ids"])
+                at += len(sizes)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     tokens = stable(texts.mapInArrow(encoded, "doc_id long, place long, ids binary"))

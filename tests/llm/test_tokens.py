@@ -124,3 +124,11 @@ def test_rare_words_are_merged_together(texts, model):
     assert not alone
     same_as_library([*texts, *(f"a{c}b A{c} {c}{c}1  {c}" for c in map(chr, [*range(0x3200), *range(0x4e00, 0xd7ff, 50), *range(0x1f600, 0x1f650)]))])
     assert alone
+
+
+def test_packing_encodes_ordinary_words_in_bulk():
+    encoder = packing._Encoder(WORDS)
+    texts = [f"{a}{b}q{c}{a}, {c}zx{a}." for a in "abcdefgh" for b in "aeiou" for c in "klmnprst"]
+    (ids, sizes), = encoder.bulk.encode(texts)
+    assert not encoder.known
+    assert [x.astype(encoder.kind).tobytes() for x in np.split(ids, np.cumsum(sizes)[:-1])] == encoder.encode(texts)
