@@ -20,8 +20,8 @@ import pyarrow.compute as pc
 from cohortlens.llm.batches import groups
 from cohortlens.llm.bpe import SPACE
 
-#: Characters of the texts that are worked on together.
-TOGETHER = 3_000_000
+#: Characters of the texts that are worked on together.  A worker needs about 50 bytes for each.
+TOGETHER = 1_000_000
 #: Longer words, in bytes, are rare and left to ``others``.
 LONGEST = 64
 #: Rank of a pair that is never merged.

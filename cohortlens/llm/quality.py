@@ -56,24 +56,19 @@ def page_features(text: bytes, about: list[str]) -> list[float]:
 
 
 def _views(docs: DataFrame) -> tuple[Column, Column]:
-    """Both feature vectors of each row of ``docs``."""
+    """Both feature vectors of each row of ``docs``, worked out together so that a task needs one Python worker."""
     about = [F.coalesce(F.col(c).cast("string"), F.lit("")) if c in docs.columns else F.lit("") for c in PAGE_COLUMNS]
 
-    @F.arrow_udf("array<double>")
-    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([content_features(t.as_py()) for t in batch.cast(pa.binary())], pa.list_(pa.float64()))
-        release_memory()
-
-    @F.arrow_udf("array<double>")
-    def page(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    @F.arrow_udf("content array<double>, page array<double>")
+    def views(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for text, *about in batches:
-            rows = zip(text.cast(pa.binary()), *(a.to_pylist() for a in about))
-            yield pa.array([page_features(t.as_py(), a) for t, *a in rows], pa.list_(pa.float64()))
+            texts, about = text.cast(pa.binary()), zip(*(a.to_pylist() for a in about))
+            found = [(content_features(t := x.as_py()), page_features(t, a)) for x, a in zip(texts, about)]
+            yield pa.StructArray.from_arrays([pa.array([f[i] for f in found], pa.list_(pa.float64())) for i in (0, 1)], ["content", "page"])
         release_memory()
 
-    text = F.coalesce("text", F.lit(""))
-    return array_to_vector(content(text)), array_to_vector(page(text, *about))
+    both = views(F.coalesce("text", F.lit("")), *about)
+    return array_to_vector(both["content"]), array_to_vector(both["page"])
 
 
 @dataclass(frozen=True)

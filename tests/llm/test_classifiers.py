@@ -66,6 +66,11 @@ def test_quality(docs):
     assert quality.score(docs, quality.fit(docs, labels.limit(0)), "g").filter("g != 1").count() == 0
 
 
+def test_quality_features_take_one_python_worker_a_task(docs):
+    plan = docs.select(*quality._views(docs))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_pipeline_keeps_clean_documents(spark, docs, tmp_path):
     docs.select("doc_id", "text", "lang", "source", "n_chars", "score").write.parquet(f"{tmp_path}/documents.parquet")
     docs.select("doc_id", "quality", "toxic").write.parquet(f"{tmp_path}/labels.parquet")

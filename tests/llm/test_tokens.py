@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -132,3 +133,14 @@ def test_packing_encodes_ordinary_words_in_bulk():
     (ids, sizes), = encoder.bulk.encode(texts)
     assert not encoder.known
     assert [x.astype(encoder.kind).tobytes() for x in np.split(ids, np.cumsum(sizes)[:-1])] == encoder.encode(texts)
+
+
+def test_encoding_many_texts_takes_little_memory():
+    encoder, choose = packing._Encoder(WORDS), random.Random(9)
+    texts = [" ".join("".join(choose.choices("aeinrst", k=6)) for _ in range(500)) for _ in range(900)]
+    tracemalloc.start()
+    try:
+        assert sum(len(sizes) for _, sizes in encoder.bulk.encode(texts)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 40_000_000
+    finally:
+        tracemalloc.stop()
