@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.llm import fingerprints, jaccard_join, minhash, subword_lm, topk_search
+from cohortlens.llm import components, fingerprints, jaccard_join, minhash, subword_lm, topk_search
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.jobs import fold
 
@@ -114,6 +114,26 @@ def test_components_of_a_path_and_a_star(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
 
 
+def test_each_round_of_components_takes_one_shuffle(spark, monkeypatch):
+    plans, stable = [], components.stable
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stable(df)
+
+    monkeypatch.setattr(components, "stable", noted)
+    choose = random.Random(11)
+    links = [(choose.randrange(-500, 500), choose.randrange(-500, 500)) for _ in range(600)]
+    got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
+    lowest = {i: i for a, b in links if a != b for i in (a, b)}
+    for _ in lowest:
+        for a, b in links:
+            if a != b:
+                lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    assert got == lowest
+    assert {p.count("Exchange") for p in plans} == {1}
+
+
 def test_search_equals_brute_force(spark):
     random_numbers = np.random.default_rng(2)
     vectors = random_numbers.integers(-5, 6, (300, 7)).tolist()
