@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
+Batch = TypeVar("Batch", pa.RecordBatch, pa.Array)
 
 
 def release_memory() -> None:
@@ -21,7 +23,7 @@ def release_memory() -> None:
         trim(0)
 
 
-def sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterator[Batch], rows: int = 500) -> Iterator[Batch]:
     """The batches in smaller ones, so that less is held at a time; memory is given back before and after."""
     release_memory()
     for batch in batches:

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortlens.llm.batches import sliced
 from cohortlens.llm.bpe import CHUNK, MergeRules, Remembered, ends_in_stop, merge_rules
 from cohortlens.llm.bulk import BulkEncoder, byte_letters
 
@@ -62,16 +63,38 @@ def _vocabulary(tokenizer_json: str) -> pa.Array:
     return pa.array([strings.get(i, b"") for i in range(max(strings) + 1)], pa.binary())
 
 
+def _encoded(texts: Iterator[pa.Array], tokenizer_json: str) -> Iterator[pa.Array]:
+    """The token ids of each text, a few hundred texts at a time."""
+    tokens = bulk_encoder(tokenizer_json)  # looked up once a task, as the key is long
+    for batch in sliced(texts):
+        for found, sizes in tokens.encode(batch.to_pylist()):
+            yield pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), found)
+
+
+def _decoded(ids: Iterator[pa.Array], tokenizer_json: str) -> Iterator[pa.Array]:
+    """The text of each list of ids, a few hundred lists at a time."""
+    strings = _vocabulary(tokenizer_json)
+    for batch in sliced(ids):
+        values = batch.flatten()
+        known = pc.if_else(pc.and_(pc.greater_equal(values, 0), pc.less(values, len(strings))), values, None)
+        tokens = pc.fill_null(strings.take(known), b"")
+        lengths = pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum([0, *lengths], dtype=np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(ends, tokens), b"")
+        try:
+            joined = joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            joined = pa.array([b.as_py().decode(errors="replace") for b in joined], pa.string())
+        yield pc.if_else(batch.is_valid(), joined, None)
+
+
 def encode(text: Column | str, tokenizer_json: str) -> Column:
     """Token ids (array<int>) of a text column, as the ``tokenizers`` library gives them without added
     special tokens.  A null text counts as empty and gives an empty array.
     """
     @F.arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = bulk_encoder(tokenizer_json)  # looked up once a task, as the key is long
-        for batch in texts:
-            for found, sizes in tokens.encode(batch.to_pylist()):
-                yield pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), found)
+        return _encoded(texts, tokenizer_json)
 
     return ids(F.coalesce(text, F.lit("")))
 
@@ -84,18 +107,6 @@ def decode(ids: Column | str, tokenizer_json: str) -> Column:
     """
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        strings = _vocabulary(tokenizer_json)
-        for batch in batches:
-            values = batch.flatten()
-            known = pc.if_else(pc.and_(pc.greater_equal(values, 0), pc.less(values, len(strings))), values, None)
-            tokens = pc.fill_null(strings.take(known), b"")
-            lengths = pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False)
-            ends = np.cumsum([0, *lengths], dtype=np.int32)
-            joined = pc.binary_join(pa.ListArray.from_arrays(ends, tokens), b"")
-            try:
-                joined = joined.cast(pa.string())
-            except pa.ArrowInvalid:
-                joined = pa.array([b.as_py().decode(errors="replace") for b in joined], pa.string())
-            yield pc.if_else(batch.is_valid(), joined, None)
+        return _decoded(batches, tokenizer_json)
 
     return text(ids)

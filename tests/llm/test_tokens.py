@@ -6,6 +6,7 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -144,3 +145,12 @@ def test_encoding_many_texts_takes_little_memory():
         assert tracemalloc.get_traced_memory()[1] < 40_000_000
     finally:
         tracemalloc.stop()
+
+
+def test_codec_works_on_large_batches_in_parts():
+    """A worker must not hold the ids and strings of a whole batch at once."""
+    texts = pa.array([f"text {i}" for i in range(10_000)])
+    ids = [*codec._encoded(iter([texts]), BYTES)]
+    back = [*codec._decoded(iter([pa.concat_arrays(ids)]), BYTES)]
+    assert max(map(len, ids + back)) <= 500
+    assert pa.concat_arrays(back).equals(texts)
